@@ -54,13 +54,13 @@ def positions_within_groups(
     ranked = ranged.join(F.broadcast(offsets), "_pid").withColumn("_global", F.col("_offset") + F.col("_local"))
 
     if groups:
-        starts = ranked.groupBy(*groups).agg(F.min("_global").alias("_start"))
+        keyed = [F.col(g).alias(f"_key{i}") for i, g in enumerate(groups)]
+        starts = ranked.groupBy(*keyed).agg(F.min("_global").alias("_start"))
         cond = F.lit(True)
-        for g in groups:
-            cond = cond & ranked[g].eqNullSafe(starts[g])
-        ranked = ranked.join(starts, cond).select(
-            *[ranked[c] for c in ranked.columns], (F.col("_global") - F.col("_start") + 1).alias(name)
-        )
+        for i, g in enumerate(groups):
+            cond = cond & F.col(g).eqNullSafe(F.col(f"_key{i}"))
+        ranked = ranked.join(starts, cond).withColumn(name, F.col("_global") - F.col("_start") + 1)
+        ranked = ranked.drop("_start", *[f"_key{i}" for i in range(len(groups))])
     else:
         ranked = ranked.withColumn(name, F.col("_global") + 1)
     return ranked.drop("_mid", "_pid", "_local", "_offset", "_global")
