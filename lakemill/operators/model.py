@@ -9,6 +9,7 @@ class holding most rows is still spread over many tasks.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -70,10 +71,12 @@ def stratified_folds(rows: DataFrame, label: str, id_col: str, folds: int = 5, s
 @dataclass(frozen=True)
 class ForestSettings:
     trees: int = 100
-    max_depth: int = 10
+    max_depth: int = 8
     max_bins: int = 32
     subset: str = "sqrt"
     seed: int = 42
+    #: Executor memory for one level's split statistics; more nodes are split per pass.
+    max_memory_mb: int = 1024
 
 
 def with_features(df: DataFrame, features: list[str]) -> DataFrame:
@@ -97,6 +100,8 @@ def train_forest(
         maxBins=settings.max_bins,
         featureSubsetStrategy=settings.subset,
         seed=settings.seed,
+        maxMemoryInMB=settings.max_memory_mb,
+        cacheNodeIds=True,
     )
     data = with_features(df, features).withColumn("_label", F.col(label).cast("double"))
     return Pipeline(stages=[assembler, forest]).fit(data)
@@ -117,6 +122,24 @@ def accuracy(model: PipelineModel, test: DataFrame, features: list[str], label:
     return scored.agg(F.avg(hit.cast("double"))).first()[0]
 
 
+def fold_accuracies(
+    rows: DataFrame, features: list[str], label: str, folds: int, settings: ForestSettings = ForestSettings()
+) -> list[tuple[int, int, int, float]]:
+    """(fold, train rows, test rows, accuracy) of a forest fitted on the other folds.
+
+    The fits are independent Spark jobs and are submitted together, so the cluster
+    works on all folds at once; ``rows`` needs a ``fold`` column.
+    """
+    def one(k: int) -> tuple[int, int, int, float]:
+        train = rows.filter(F.col("fold") != k)
+        test = rows.filter(F.col("fold") == k)
+        model = train_forest(train, features, label, settings)
+        return k, train.count(), test.count(), accuracy(model, test, features, label)
+
+    with ThreadPoolExecutor(max_workers=folds) as pool:
+        return list(pool.map(one, range(folds)))
+
+
 def feature_importances(model: PipelineModel, features: list[str]) -> list[tuple[int, str, float]]:
     """Impurity-based importances (they sum to 1), largest first, ties by name."""
     values = model.stages[-1].featureImportances.toArray().tolist()

@@ -51,27 +51,28 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson correlation of every ordered pair of ``cols`` (booleans as 0/1).
 
     Each pair uses the rows where both are present; the result is null for fewer than
-    two such rows or a constant column.  All pairs come from one aggregation.
+    two such rows or a constant column.  Every row is spread into one row per
+    unordered pair, and a grouped aggregate (combined map-side) gives each pair's
+    co-moments; one wide aggregate of all pairs compiles far more slowly.
     """
     nums = df.select(*[_as_number(df, c).alias(c) for c in cols])
-    aggs = []
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            b = cols[j]
-            aggs += [
-                F.regr_sxy(F.col(b), F.col(a)).alias(f"sxy_{i}_{j}"),
-                F.regr_sxx(F.col(b), F.col(a)).alias(f"sxx_{i}_{j}"),
-                F.regr_syy(F.col(b), F.col(a)).alias(f"syy_{i}_{j}"),
-            ]
-    sums = nums.agg(*aggs)
-    cells = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            lo, hi = min(i, j), max(i, j)
-            sxy, sxx, syy = (F.col(f"{p}_{lo}_{hi}") for p in ("sxy", "sxx", "syy"))
-            corr = F.when((sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
-            cells.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), corr.alias("corr")))
-    return sums.select(F.explode(F.array(*cells)).alias("c")).select("c.col_a", "c.col_b", "c.corr")
+    pairs = [
+        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(a).alias("x"), F.col(cols[j]).alias("y"))
+        for i, a in enumerate(cols)
+        for j in range(i, len(cols))
+    ]
+    spread = nums.select(F.explode(F.array(*pairs)).alias("p")).select("p.*")
+    moments = spread.groupBy("i", "j").agg(
+        F.regr_sxy("y", "x").alias("sxy"), F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy")
+    )
+    corr = F.when((F.col("sxx") > 0) & (F.col("syy") > 0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
+    names = F.array(*[F.lit(c) for c in cols])
+    half = moments.select("i", "j", corr.alias("corr"))
+    both = half.unionByName(half.filter(F.col("i") != F.col("j")).select(
+        F.col("j").alias("i"), F.col("i").alias("j"), "corr"))
+    return both.select(
+        F.element_at(names, F.col("i") + 1).alias("col_a"), F.element_at(names, F.col("j") + 1).alias("col_b"), "corr"
+    )
 
 
 def label_correlations(matrix: DataFrame, label: str) -> DataFrame:

@@ -120,12 +120,7 @@ def survival_holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def survival_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
     """One forest per fold, trained on the other folds; the folds table is computed once."""
     rows = ml.stratified_folds(_model_rows(spark, data_dir), fx.LABEL, "PassengerId", folds)
-    results = []
-    for k in range(folds):
-        train = rows.filter(F.col("fold") != k)
-        test = rows.filter(F.col("fold") == k)
-        forest = ml.train_forest(train, fx.FEATURES, fx.LABEL)
-        results.append((k, train.count(), test.count(), ml.accuracy(forest, test, fx.FEATURES, fx.LABEL)))
+    results = ml.fold_accuracies(rows, fx.FEATURES, fx.LABEL, folds)
     return spark.createDataFrame(results, "fold int, train_rows bigint, test_rows bigint, accuracy double")
 
 
@@ -215,10 +210,7 @@ def passenger_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
                   f"{out}/feature_importances")
 
     folds = ml.stratified_folds(model_rows, fx.LABEL, "PassengerId", 5, 42)
-    cv = []
-    for k in range(5):
-        f_model = ml.train_forest(folds.filter(F.col("fold") != k), fx.FEATURES, fx.LABEL)
-        cv.append(ml.accuracy(f_model, folds.filter(F.col("fold") == k), fx.FEATURES, fx.LABEL))
+    cv = [acc for _, _, _, acc in ml.fold_accuracies(folds, fx.FEATURES, fx.LABEL, 5)]
     n, pos = model_rows.agg(F.count(F.lit(1)), F.count_if(F.col(fx.LABEL) == 1)).first()
     report = [(
         train.count(), test.count(), holdout, sum(cv) / len(cv), (n - pos) / n if n else None,
