@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 
 from lakemill.functions.draws import bernoulli, uniform, uniform_int
 from lakemill.operators.sequence import positions_within_groups
+from lakemill.sources.tables import copies_once
 
 SCORED_COLUMNS = ["reading_id", "device_id", "event_time", "received_at", "reading", "delay_minutes", "z_score"]
 MICROS_PER_MINUTE = 60_000_000.0
 
 
 def distinct_readings(df: DataFrame, id_col: str = "reading_id", value: str = "reading") -> DataFrame:
-    """One row per reading id (copies are identical); NaN readings become null."""
-    return df.dropDuplicates([id_col]).withColumn(value, F.nanvl(F.col(value), F.lit(None).cast("double")))
+    """One row per reading id (rows with one id are identical copies); NaN readings become null."""
+    return copies_once(df).withColumn(value, F.nanvl(F.col(value), F.lit(None).cast("double")))
 
 
 def arrival_delay(event_time: str = "event_time", received_at: str = "received_at") -> Column:
@@ -202,7 +203,7 @@ def inject_faults(
     rows report an event time 10-90 minutes early.  Draws hash the reading id, so the
     same seed gives the same rows on any partitioning.
     """
-    rows = df.dropDuplicates([id_col])
+    rows = copies_once(df)
     key = F.col(id_col)
     spiked = bernoulli(seed, "spike", spike, key)
     delayed = bernoulli(seed, "late", late_rate, key)

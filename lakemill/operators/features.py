@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakemill.sources.tables import copies_once
+
 #: Most levels a one-hot column may expand into; more is an error, not a truncation.
 MAX_LEVELS = 1000
 
@@ -29,9 +31,9 @@ def missing(col: str, dtype: T.DataType) -> F.Column:
     return c.isNull()
 
 
-def distinct_passengers(df: DataFrame, key: str = "PassengerId") -> DataFrame:
+def distinct_passengers(df: DataFrame) -> DataFrame:
     """One row per passenger; NaN in floating-point columns becomes null."""
-    rows = df.dropDuplicates([key])
+    rows = copies_once(df)
     for f in rows.schema.fields:
         if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
             rows = rows.withColumn(f.name, F.nanvl(F.col(f.name), F.lit(None).cast(f.dataType)))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from lakemill.functions.text import blank_to_null, strip_space
 from lakemill.sources.csv_bodies import csv_records
+from lakemill.sources.tables import copies_once
 
 CSV_SUFFIX = ".csv"
 OUTPUT_ROOT = "processed/"
@@ -199,7 +200,7 @@ def manifest(objects: DataFrame, records: DataFrame) -> DataFrame:
 def parse_events(events: DataFrame) -> DataFrame:
     """Distinct events with their parsed payload (``parsed`` is null when it does not
     parse or has no Records array)."""
-    ev = events.dropDuplicates(["event_id"])
+    ev = copies_once(events)
     parsed = F.from_json(F.col("payload"), EVENT_SCHEMA)
     return ev.withColumn("parsed", F.when(parsed.getField("Records").isNotNull(), parsed))
 

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from lakemill.functions.draws import uniform
 from lakemill.operators.joins import broadcast_if_small
+from lakemill.sources.tables import copies_once
 
 #: The sales table: one typed row per sale line.
 SALES_SCHEMA = T.StructType(
@@ -73,9 +74,9 @@ def flag_sale_lines(
 ) -> DataFrame:
     """Distinct order lines with their dimension columns and the reasons a line is unusable.
 
-    Repeated lines are identical, so they share a customer: the shuffle that joins
-    the customers also serves the de-duplication, and the fixed-size product and rep
-    dimensions are broadcast after a size check.
+    Repeated lines are identical, so they share a customer: when the customers are
+    shuffle-joined, the de-duplication reuses that partitioning.  The fixed-size
+    product and rep dimensions are broadcast after a size check.
     """
     customers = shoppers.select(
         "customer_id",
@@ -94,7 +95,7 @@ def flag_sale_lines(
     reps = broadcast_if_small(
         sales_reps.select("sales_rep_id", "sales_rep_name", "region", F.lit(True).alias("_rep_found"))
     )
-    lines = order_lines.join(customers, "customer_id", "left").dropDuplicates(["customer_id", "sale_id"])
+    lines = copies_once(order_lines.join(customers, "customer_id", "left"))
     lines = lines.join(prods, "product_id", "left").join(reps, "sales_rep_id", "left")
     reasons = F.array_compact(
         F.array(
@@ -104,12 +105,18 @@ def flag_sale_lines(
             F.when(F.col("quantity").isNull(), F.lit("missing quantity")),
         )
     )
-    return lines.withColumn("reasons", reasons).drop("_customer_found", "_product_found", "_rep_found")
+    usable = (
+        F.col("_customer_found").isNotNull() & F.col("_product_found").isNotNull()
+        & F.col("_rep_found").isNotNull() & F.col("quantity").isNotNull()
+    )
+    return lines.withColumn("usable", usable).withColumn("reasons", F.when(~usable, reasons)).drop(
+        "_customer_found", "_product_found", "_rep_found"
+    )
 
 
 def typed_sales(flagged: DataFrame) -> DataFrame:
     """The usable lines of :func:`flag_sale_lines`, cast to :data:`SALES_SCHEMA`."""
-    ok = flagged.filter(F.size("reasons") == 0)
+    ok = flagged.filter(F.col("usable"))
     discount = F.coalesce(F.col("discount_pct"), F.lit(0)).cast("decimal(5,4)")
     cols = {
         "discount_pct": discount,
@@ -125,7 +132,7 @@ def typed_sales(flagged: DataFrame) -> DataFrame:
 
 def rejected_lines(flagged: DataFrame) -> DataFrame:
     """The lines left out of the sales table, with their reasons."""
-    return flagged.filter(F.size("reasons") > 0).select(
+    return flagged.filter(~F.col("usable")).select(
         "sale_id", "order_id", "sale_date", "customer_id", "product_id", "sales_rep_id",
         "quantity", "discount_pct", "reasons",
     )
@@ -193,7 +200,7 @@ def reconcile_targets(sales: DataFrame, targets: DataFrame) -> DataFrame:
     goals = targets.select(
         "region", "category", F.col("target_month").alias("month"),
         F.col("target_revenue").cast("decimal(12,2)").alias("target_revenue"),
-    ).dropDuplicates(["region", "category", "month"])
+    ).distinct()
     return actual.join(goals, ["region", "category", "month"], "full").select(
         "region", "category", "month", "actual_revenue", "target_revenue"
     )

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemill.functions.text import strip_space
+from lakemill.sources.tables import copies_once
 
 
 def _decimal_digit_table() -> tuple[str, str]:
@@ -63,7 +64,7 @@ def validate_requests(
 ) -> DataFrame:
     """One row per distinct request: accepted, the failing fields in ``order``, and the
     parsed value of each field (null when it fails)."""
-    rows = df.dropDuplicates([id_col])
+    rows = copies_once(df)
     parsed = {}
     ok = {}
     for field, (low, high) in ranges.items():

@@ -10,11 +10,12 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def distinct_rows(df: DataFrame, key: str | list[str]) -> DataFrame:
+def copies_once(df: DataFrame) -> DataFrame:
     """One row per key, for tables whose rows with equal keys are identical copies.
 
-    A hash aggregate with map-side combine: copies collapse before the shuffle
-    where they share a partition.
+    Equal keys mean equal rows, so ``distinct()`` keeps exactly one row per key.  As
+    a grouping on every column it is a hash aggregate, combined map-side before the
+    shuffle; ``dropDuplicates(key)`` would carry the other columns through
+    ``first()``, which falls back to a sort-based aggregate for text columns.
     """
-    keys = [key] if isinstance(key, str) else list(key)
-    return df.dropDuplicates(keys)
+    return df.distinct()
