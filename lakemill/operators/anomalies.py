@@ -30,15 +30,19 @@ def arrival_delay(event_time: str = "event_time", received_at: str = "received_a
     return micros.cast("double") / F.lit(MICROS_PER_MINUTE)
 
 
-def device_stats(df: DataFrame, key: str = "device_id", value: str = "reading") -> DataFrame:
-    """Rows, mean and sample standard deviation (n - 1) per non-null device."""
-    return df.filter(F.col(key).isNotNull()).groupBy(key).agg(
+def _stats(df: DataFrame, key: str, value: str) -> DataFrame:
+    return df.groupBy(key).agg(
         F.count(F.lit(1)).alias("readings"),
         F.avg(value).alias("mean_reading"),
         F.stddev_samp(value).alias("std_reading"),
     )
 
 
+def device_stats(df: DataFrame, key: str = "device_id", value: str = "reading") -> DataFrame:
+    """Rows, mean and sample standard deviation (n - 1) per non-null device."""
+    return _stats(df.filter(F.col(key).isNotNull()), key, value)
+
+
 def score_readings(df: DataFrame, key: str = "device_id", value: str = "reading") -> DataFrame:
     """Distinct readings with ``delay_minutes`` and ``z_score`` against their device.
 
@@ -46,9 +50,17 @@ def score_readings(df: DataFrame, key: str = "device_id", value: str = "reading"
     fewer than two readings or no spread.
     """
     readings = distinct_readings(df, value=value)
-    stats = device_stats(readings, key, value).select(key, "mean_reading", "std_reading")
-    scored = readings.join(stats, key, "left")
-    z = F.when(F.col("std_reading") > 0, (F.col(value) - F.col("mean_reading")) / F.col("std_reading"))
+    # The statistics side must not be filtered: both sides then share one
+    # de-duplication shuffle.  A null-safe join keeps Catalyst from inferring a
+    # not-null filter from the join key; rows of a null device get no z below.
+    stats = _stats(readings, key, value).select(
+        F.col(key).alias("_device"), "mean_reading", "std_reading"
+    )
+    scored = readings.join(stats, readings[key].eqNullSafe(stats["_device"]), "left")
+    z = F.when(
+        F.col(key).isNotNull() & (F.col("std_reading") > 0),
+        (F.col(value) - F.col("mean_reading")) / F.col("std_reading"),
+    )
     return scored.select(
         "reading_id", key, "event_time", "received_at", value,
         arrival_delay().alias("delay_minutes"), z.alias("z_score"),
