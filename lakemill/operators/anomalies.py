@@ -181,6 +181,24 @@ def histogram(df: DataFrame, value: str, bins: int = 40) -> DataFrame:
     )
 
 
+def distinct_top(df: DataFrame, order: list[Column], k: int, key: str) -> DataFrame:
+    """The first ``k`` distinct rows in ``order``, for tables whose rows with equal
+    ``key`` are identical copies; ``order`` must end with ``key``.
+
+    Copies sort next to each other, so the first ``k`` distinct rows lie within the
+    first ``m`` rows once those hold ``k`` distinct keys.  Each try is a top-m (per
+    partition, then merged) and a count over at most ``m`` rows; ``m`` doubles until
+    it is enough or covers the table.  No shuffle of the whole table is needed.
+    """
+    m = 2 * k
+    while True:
+        head = df.orderBy(*order).limit(m)
+        counts = head.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(key).alias("keys")).first()
+        if counts["keys"] >= k or counts["rows"] < m:
+            return head.distinct()
+        m *= 2
+
+
 def ranked_top(df: DataFrame, order: list[Column], k: int, columns: list[str]) -> DataFrame:
     """The first ``k`` rows in ``order`` numbered by ``rnk`` (a top-k, not a full sort)."""
     top = df.orderBy(*order).limit(k)

@@ -70,8 +70,9 @@ def worst_delays(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 
 
 def arrival_preview(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    rows = an.distinct_readings(readings(spark, data_dir))
     order = [F.col("received_at").asc_nulls_last(), F.col("reading_id").asc()]
+    head = an.distinct_top(readings(spark, data_dir), order, limit, "reading_id")
+    rows = head.withColumn("reading", F.nanvl(F.col("reading"), F.lit(None).cast("double")))
     return an.ranked_top(rows, order, limit, ["reading_id", "device_id", "event_time", "received_at", "reading"])
 
 

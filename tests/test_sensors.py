@@ -112,3 +112,11 @@ def test_detection_finds_most_injected_delays(spark, sf001):
     rows = {r.fault: r for r in plans.fault_detection_check(spark, sf001).collect()}
     late = rows["late"]
     assert late.found + late.missed == late.injected and late.found == late.injected
+
+
+def test_distinct_top_skips_copies(spark):
+    rows = [(1, "a", T0, T0 + dt.timedelta(seconds=i), 1.0) for i in range(1)] * 7 + [
+        (i, "a", T0, T0 + dt.timedelta(seconds=i), 1.0) for i in range(2, 8)]
+    df = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    got = an.distinct_top(df, [F.col("received_at"), F.col("reading_id")], 3, "reading_id")
+    assert sorted(r.reading_id for r in got.collect())[:3] == [1, 2, 3]
