@@ -109,9 +109,13 @@ def session_zone(df: DataFrame) -> str:
 # --- records ------------------------------------------------------------------------------
 
 
-def parsed_versions(objects: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Every record of every CSV object version, header carried on each row."""
-    return csv_records(csv_versions(objects), "upload_id", "body", keep=keep)
+def parsed_versions(objects: DataFrame, keep: list[str] | None = None, first_only: bool = False) -> DataFrame:
+    """Every record of every CSV object version, with the file's header and its output
+    ``names`` (computed once per chunk of records) on each row."""
+    return csv_records(
+        csv_versions(objects), "upload_id", "body", keep=keep, first_only=first_only,
+        per_file={"names": normalise_names(F.col("header"))},
+    )
 
 
 def record_json(names: Column, fields: Column) -> Column:
@@ -124,14 +128,12 @@ def record_json(names: Column, fields: Column) -> Column:
 def converted_records(records: DataFrame) -> DataFrame:
     """Data records as JSON under their file's normalised names."""
     data = records.filter(F.col("record_no") > 0)
-    return data.withColumn("record", record_json(normalise_names(F.col("header")), F.col("fields")))
+    return data.withColumn("record", record_json(F.col("names"), F.col("fields")))
 
 
 def header_names(records: DataFrame) -> DataFrame:
     """One row per header field: position, raw name and output name."""
-    heads = records.filter(F.col("record_no") == 0).select(
-        "upload_id", "fields", normalise_names(F.col("fields")).alias("names")
-    )
+    heads = records.filter(F.col("record_no") == 0).select("upload_id", "fields", "names")
     return heads.select(
         "upload_id", F.posexplode(F.arrays_zip("fields", "names")).alias("position", "pair")
     ).select("upload_id", F.col("position").cast("int"), F.col("pair.fields").alias("raw_name"),
@@ -167,7 +169,7 @@ def ragged_rows(records: DataFrame) -> DataFrame:
 def schema_groups(records: DataFrame) -> DataFrame:
     """Files and data records per distinct list of output column names."""
     per_file = records.groupBy("upload_id").agg(
-        F.max(F.when(F.col("record_no") == 0, normalise_names(F.col("fields")))).alias("columns"),
+        F.max(F.when(F.col("record_no") == 0, F.col("names"))).alias("columns"),
         F.count_if(F.col("record_no") > 0).alias("rows"),
     )
     return per_file.groupBy("columns").agg(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemill.functions.text import blank_to_null
-from lakemill.operators.ingest import normalise_names, schema_groups
+from lakemill.operators.ingest import schema_groups
 
 #: Text read as missing: pandas' default missing-value markers.
 MISSING_TOKENS = [
@@ -41,7 +41,7 @@ def typed_table(records: DataFrame, columns: list[str] | None = None, timestamps
     if timestamps is None:
         timestamps = [c for c in columns if c.endswith(TIMESTAMP_ENDINGS)]
     rows = records.filter(
-        (F.col("record_no") > 0) & (normalise_names(F.col("header")) == F.array(*[F.lit(c) for c in columns]))
+        (F.col("record_no") > 0) & (F.col("names") == F.array(*[F.lit(c) for c in columns]))
     )
     values = rows.select("upload_id", "record_no", *[_value(i).alias(c) for i, c in enumerate(columns)])
     checks = []

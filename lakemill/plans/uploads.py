@@ -27,8 +27,7 @@ def csv_text_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def header_normalisation(spark: SparkSession, data_dir: str) -> DataFrame:
-    versions = ingest.csv_versions(objects(spark, data_dir))
-    return ingest.header_names(csv_records(versions, with_header=False, first_only=True))
+    return ingest.header_names(ingest.parsed_versions(objects(spark, data_dir), first_only=True))
 
 
 def ragged_row_report(spark: SparkSession, data_dir: str) -> DataFrame:

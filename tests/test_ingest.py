@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from lakemill.operators import ingest
 from lakemill.plans import streams, uploads
-from lakemill.sources.csv_bodies import csv_records
 from tests import brute_ingest as brute
 
 UTC = dt.timezone.utc
@@ -62,7 +61,7 @@ def test_records_and_names_match_the_rules(spark, odd_objects):
 
 
 def test_header_names(spark, odd_objects):
-    heads = ingest.header_names(csv_records(ingest.csv_versions(odd_objects), with_header=False, first_only=True))
+    heads = ingest.header_names(ingest.parsed_versions(odd_objects, first_only=True))
     got = {}
     for r in heads.collect():
         got.setdefault(r.upload_id, []).append((r.position, r.raw_name, r.name))
@@ -134,3 +133,15 @@ def test_stream_ingest_equals_replay(spark, sf001):
     counts = {r.output_key: r["count"] for r in stream.groupBy("output_key").count().collect()}
     assert {k: v for k, v in versions.items() if v} == counts
     assert stream.count() == stream.select("output_key", "record_no").distinct().count()
+
+
+def test_long_body_spans_several_chunks(spark):
+    # Made-up body for the test: more records than one parser chunk holds.
+    body = ("k,v\n" + "".join(f"{i},\"x\n{i}\"\n" for i in range(2500))).encode()
+    df = spark.createDataFrame([(1, "b", "in/long.csv", T0, len(body), body)],
+                               "upload_id long, bucket string, object_key string, uploaded_at timestamp, "
+                               "size long, body binary")
+    got = sorted((r.record_no, json.loads(r.record)) for r in
+                 ingest.converted_records(ingest.parsed_versions(df)).collect())
+    assert [n for n, _ in got] == list(range(1, 2501))
+    assert [rec for _, rec in got] == brute.convert(body)
