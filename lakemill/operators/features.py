@@ -90,15 +90,18 @@ class Imputation:
 def fit_imputation(rows: DataFrame) -> Imputation:
     """Fit the age medians per class and sex, the port mode and the port levels.
 
-    The mode and levels are a handful of values and come to the driver; a column
-    with more than :data:`MAX_LEVELS` levels is rejected.
+    The port counts (one row per level) come to the driver in one pass; a column
+    with more than :data:`MAX_LEVELS` levels is rejected, not truncated.
     """
     medians = group_medians(rows).select("Pclass", "Sex", "median_age")
-    port = mode_with_counts(rows).first()["port"]
-    found = rows.select("Embarked").filter(F.col("Embarked").isNotNull()).distinct().limit(MAX_LEVELS + 1).collect()
-    if len(found) > MAX_LEVELS:
+    counts = (
+        rows.filter(F.col("Embarked").isNotNull()).groupBy("Embarked").count().limit(MAX_LEVELS + 1).collect()
+    )
+    if len(counts) > MAX_LEVELS:
         raise ValueError(f"Embarked has more than {MAX_LEVELS} levels")
-    levels = sorted({r[0] for r in found} | ({port} if port is not None else set()))
+    # Most frequent port; among equal counts the smallest by code point.
+    port = min(counts, key=lambda r: (-r["count"], r["Embarked"]))["Embarked"] if counts else None
+    levels = sorted(r["Embarked"] for r in counts)
     return Imputation(medians, port, tuple(levels))
 
 

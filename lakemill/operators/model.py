@@ -44,18 +44,19 @@ def _class_positions(rows: DataFrame, label: str, id_col: str, seed: int) -> Dat
     return positions_within_groups(rows, [label], order, name="_pos")
 
 
-def _class_counts(rows: DataFrame, label: str) -> dict:
-    # One row per class: the label's levels, a handful of values.
-    return {r[0]: r[1] for r in rows.groupBy(label).count().collect()}
+def _class_counts(ranked: DataFrame, label: str) -> dict:
+    """Rows per class, read from numbered rows: a class's largest position is its size.
+    One row per class comes to the driver."""
+    return {r[0]: r[1] for r in ranked.groupBy(label).agg(F.max("_pos")).collect()}
 
 
 def stratified_split(rows: DataFrame, label: str, id_col: str, test: float = 0.25, seed: int = 42) -> DataFrame:
     """Add ``split`` ('train' or 'test') keeping the class proportions exactly."""
-    quotas = largest_remainder_quotas(_class_counts(rows, label), test)
+    ranked = _class_positions(rows, label, id_col, seed)
+    quotas = largest_remainder_quotas(_class_counts(ranked, label), test)
     spark = rows.sparkSession
     label_type = rows.schema[label].dataType.simpleString()
     quota_df = spark.createDataFrame(list(quotas.items()), f"_label {label_type}, _quota long")
-    ranked = _class_positions(rows, label, id_col, seed)
     joined = ranked.join(F.broadcast(quota_df), ranked[label].eqNullSafe(quota_df["_label"]))
     return joined.withColumn("split", F.when(F.col("_pos") <= F.col("_quota"), "test").otherwise("train")).drop(
         "_label", "_quota", "_pos"

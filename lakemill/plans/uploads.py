@@ -131,12 +131,17 @@ def csv_typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_replay_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The output versions that processing every arrival event yields, with rows each."""
+    """The output versions that processing every arrival event yields, with rows each.
+
+    Record counts come from parsing the objects where they are stored (only the
+    per-object counts are shuffled), rather than from moving the bodies of the
+    versions named by events to a join.
+    """
     objs = objects(spark, data_dir)
     recs = ingest.event_records(ingest.parse_events(events(spark, data_dir)))
     outputs = ingest.version_outputs(ingest.event_versions(recs, ingest.csv_versions(objs)))
-    counted = ingest.parsed_versions(objs.join(outputs.select("upload_id").distinct(), "upload_id", "left_semi"))
-    rows = counted.groupBy("upload_id").agg(F.count_if(F.col("record_no") > 0).alias("rows"))
+    parsed = csv_records(ingest.csv_versions(objs), with_header=False)
+    rows = parsed.groupBy("upload_id").agg(F.count_if(F.col("record_no") > 0).alias("rows"))
     return outputs.join(rows, "upload_id", "left").select(
         "output_key", "source_key", "stamp", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")
     )
