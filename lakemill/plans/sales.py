@@ -35,6 +35,11 @@ def sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def sales_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct order lines left out of the sales table, with the reasons."""
+    return sales.rejected_lines(_flagged(spark, data_dir))
+
+
 def sales_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the sales lines in two batches (lines before 2025, then all lines) into a
     table partitioned by sale month, merging by sale_id.  Returns the final table."""
@@ -144,6 +149,23 @@ WHERE l.quantity IS NOT NULL
 
 SALES_LOAD_SQL = SALES_LINES_SQL
 
+#: Distinct order lines that miss a dimension row or a quantity, with the reasons in order.
+SALES_REJECTED_LINES_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_lines),
+f AS (
+  SELECT l.*,
+         EXISTS (SELECT 1 FROM shoppers s WHERE s.customer_id = l.customer_id) AS c,
+         EXISTS (SELECT 1 FROM products p WHERE p.product_id = l.product_id) AS p,
+         EXISTS (SELECT 1 FROM sales_reps r WHERE r.sales_rep_id = l.sales_rep_id) AS r
+  FROM l)
+SELECT sale_id, order_id, sale_date, customer_id, product_id, sales_rep_id, quantity, discount_pct,
+       list_filter([CASE WHEN NOT c THEN 'unknown customer_id' END,
+                     CASE WHEN NOT p THEN 'unknown product_id' END,
+                     CASE WHEN NOT r THEN 'unknown sales_rep_id' END,
+                     CASE WHEN quantity IS NULL THEN 'missing quantity' END], lambda x: x IS NOT NULL) AS reasons
+FROM f WHERE NOT (c AND p AND r AND quantity IS NOT NULL)
+"""
+
 MONTHLY_TREND_SQL = f"""
 WITH sales AS ({SALES_LINES_SQL}),
 monthly AS (

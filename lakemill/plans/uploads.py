@@ -51,6 +51,12 @@ def object_event_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.event_records(ingest.parse_events(events(spark, data_dir)))
 
 
+def event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct event messages whose payload is not JSON or has no Records array."""
+    parsed = ingest.parse_events(events(spark, data_dir))
+    return parsed.filter(F.col("parsed").isNull()).select("event_id", "received_at", "payload")
+
+
 def output_key_names(spark: SparkSession, data_dir: str) -> DataFrame:
     recs = object_event_records(spark, data_dir).select("object_key", "event_time").distinct()
     zone = ingest.session_zone(recs)

@@ -145,3 +145,14 @@ def test_long_body_spans_several_chunks(spark):
                  ingest.converted_records(ingest.parsed_versions(df)).collect())
     assert [n for n, _ in got] == list(range(1, 2501))
     assert [rec for _, rec in got] == brute.convert(body)
+
+
+def test_event_quarantine_keeps_unparseable_messages(spark):
+    # Made-up arrival messages for the test: one good, one truncated, one without Records.
+    good = '{"Records":[{"eventTime":"2026-08-03T07:06:40.123Z","s3":{"bucket":{"name":"b"},"object":{"key":"a.csv"}}}]}'
+    rows = [(1, T0, good), (2, T0, good[:40]), (3, T0, '{"other": 1}'), (2, T0, good[:40])]
+    events = spark.createDataFrame(rows, "event_id long, received_at timestamp, payload string")
+    parsed = ingest.parse_events(events)
+    assert sorted(r.event_id for r in parsed.filter("parsed IS NULL").collect()) == [2, 3]
+    recs = ingest.event_records(parsed).collect()
+    assert [(r.event_id, r.record_no, r.object_key) for r in recs] == [(1, 0, "a.csv")]

@@ -15,6 +15,7 @@ from tests.oracle import assert_same, duck
 
 ORACLE_JOBS = [
     ("sales_load", plans.sales_load, plans.SALES_LOAD_SQL),
+    ("sales_rejected_lines", plans.sales_rejected_lines, plans.SALES_REJECTED_LINES_SQL),
     ("monthly_trend", plans.monthly_trend, plans.MONTHLY_TREND_SQL),
     ("top_products_per_category", plans.top_products_per_category, plans.TOP_PRODUCTS_PER_CATEGORY_SQL),
     ("region_category_monthly_revenue", plans.region_category_monthly_revenue,
@@ -45,6 +46,7 @@ def test_odd_tables(spark, data_root):
     assert_same(plans.reconcile_targets(spark, odd), con, plans.RECONCILE_TARGETS_SQL)
     assert_same(plans.monthly_trend(spark, odd), con, plans.MONTHLY_TREND_SQL)
     assert_same(plans.sales_constraint_check(spark, odd), con, plans.SALES_CONSTRAINT_CHECK_SQL)
+    assert_same(plans.sales_rejected_lines(spark, odd), con, plans.SALES_REJECTED_LINES_SQL)
 
 
 def _lines(spark, rows):
