@@ -156,3 +156,78 @@ def test_event_quarantine_keeps_unparseable_messages(spark):
     assert sorted(r.event_id for r in parsed.filter("parsed IS NULL").collect()) == [2, 3]
     recs = ingest.event_records(parsed).collect()
     assert [(r.event_id, r.record_no, r.object_key) for r in recs] == [(1, 0, "a.csv")]
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def table_dir(request, data_root):
+    return os.path.join(data_root, request.param)
+
+
+def _versions(data_dir):
+    objs = _bodies(data_dir)
+    return {u: o for u, o in objs.items()
+            if o["object_key"].endswith(".csv") and not o["object_key"].startswith("processed/")}
+
+
+def test_table_headers_and_ragged_rows(spark, table_dir):
+    versions = _versions(table_dir)
+    heads = {}
+    for r in uploads.header_normalisation(spark, table_dir).collect():
+        heads.setdefault(r.upload_id, []).append((r.position, r.raw_name, r.name))
+    report = {r.upload_id: r for r in uploads.ragged_row_report(spark, table_dir).collect()}
+    ragged = {(r.upload_id, r.record_no): r for r in uploads.ragged_rows(spark, table_dir).collect()}
+    groups = {tuple(r.columns): (r.files, r.rows) for r in uploads.upload_schema_groups(spark, table_dir).collect()}
+    want_groups: dict = {}
+    want_ragged = {}
+    for uid, o in versions.items():
+        recs = brute.records(o["body"])
+        if not recs:
+            assert uid not in heads and uid not in report
+            continue
+        names = brute.names(recs[0])
+        assert sorted(heads[uid]) == [(i, raw, n) for i, (raw, n) in enumerate(zip(recs[0], names))]
+        width = len(recs[0])
+        data = recs[1:]
+        r = report[uid]
+        assert (r.header_fields, r.records) == (width, len(data))
+        assert r.short_records == sum(len(x) < width for x in data)
+        assert r.long_records == sum(len(x) > width for x in data)
+        for n, x in enumerate(data, start=1):
+            if len(x) != width:
+                want_ragged[(uid, n)] = (len(x), "long" if len(x) > width else "short", x[width:])
+        files, rows = want_groups.get(tuple(names), (0, 0))
+        want_groups[tuple(names)] = (files + 1, rows + len(data))
+    assert {k: (v.fields, v.kind, v.dropped) for k, v in ragged.items()} == want_ragged
+    assert groups == want_groups
+
+
+def test_table_events_and_inventory(spark, table_dir):
+    raw = pq.read_table(os.path.join(table_dir, "object_events.parquet")).to_pylist()
+    want = set()
+    for e in {r["event_id"]: r for r in raw}.values():
+        try:
+            recs = json.loads(e["payload"])["Records"]
+        except (ValueError, KeyError, TypeError):
+            continue
+        if not isinstance(recs, list):
+            continue
+        for i, rec in enumerate(recs):
+            key = brute.decode(rec["s3"]["object"]["key"])
+            if key.endswith(".csv"):
+                want.add((e["event_id"], i, key))
+    got = {(r.event_id, r.record_no, r.object_key) for r in uploads.object_event_records(spark, table_dir).collect()}
+    assert got == want
+    for r in uploads.output_key_names(spark, table_dir).collect():
+        assert r.output_prefix == brute.stem_and_folders(r.object_key)
+        assert r.output_key == r.output_prefix + r.event_time.strftime("%Y%m%dT%H%M%SZ") + ".jsonl"
+    objs = _bodies(table_dir).values()
+    current = {}
+    for o in objs:
+        if o["object_key"].startswith("incoming/"):
+            best = current.get(o["object_key"])
+            if best is None or (o["uploaded_at"], o["upload_id"]) > (best["uploaded_at"], best["upload_id"]):
+                current[o["object_key"]] = o
+    order = sorted(current.values(), key=lambda o: (-o["uploaded_at"].timestamp(), o["object_key"]))
+    inv = sorted(uploads.object_inventory(spark, table_dir).collect(), key=lambda r: r.rnk)
+    assert [(r.rnk, r.object_key, r.size) for r in inv] == [
+        (i + 1, o["object_key"], o["size"]) for i, o in enumerate(order)]
