@@ -13,19 +13,20 @@ from lakemill.operators.anomalies import bin_edges, equal_width_bins, histogram_
 from lakemill.operators.features import missing
 
 
-def missing_profile(df: DataFrame) -> DataFrame:
-    """Per column (all of them): its position, missing count (null, or NaN for
-    floating point) and the table's row count."""
+def missing_profile(df: DataFrame, only_missing: bool = False) -> DataFrame:
+    """Per column: its position, missing count (null, or NaN for floating point) and
+    the table's row count; with ``only_missing``, only columns with missing values."""
     fields = df.schema.fields
     counts = df.agg(
         F.count(F.lit(1)).alias("_rows"),
         *[F.count_if(missing(f.name, f.dataType)).alias(f"m{i}") for i, f in enumerate(fields)],
     )
     stack = ", ".join(f"{i}, '{f.name}', m{i}" for i, f in enumerate(fields))
-    return counts.selectExpr(f"stack({len(fields)}, {stack}) as (position, column_name, missing)", "_rows").select(
+    out = counts.selectExpr(f"stack({len(fields)}, {stack}) as (position, column_name, missing)", "_rows").select(
         F.col("position").cast("int"), "column_name", F.col("missing").cast("bigint"),
         F.col("_rows").cast("bigint").alias("rows"),
     )
+    return out.filter(F.col("missing") > 0) if only_missing else out
 
 
 def median_pivot(

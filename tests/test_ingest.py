@@ -231,3 +231,26 @@ def test_table_events_and_inventory(spark, table_dir):
     inv = sorted(uploads.object_inventory(spark, table_dir).collect(), key=lambda r: r.rnk)
     assert [(r.rnk, r.object_key, r.size) for r in inv] == [
         (i + 1, o["object_key"], o["size"]) for i, o in enumerate(order)]
+
+
+def test_files_in_a_folder_convert_like_uploads(spark, scratch):
+    from lakemill.sources.files import file_inventory, read_objects
+
+    root = os.path.join(scratch, "landing")
+    for key, body in BODIES.items():
+        if not body:
+            continue  # the file source skips empty files
+        path = os.path.join(root, key)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as f:
+            f.write(body)
+    objs = read_objects(spark, root)
+    got = {}
+    for r in ingest.converted_records(ingest.parsed_versions(objs.withColumn("uploaded_at", F.lit(T0)))).join(
+            objs.select("upload_id", "object_key"), "upload_id").collect():
+        got.setdefault(r.object_key, {})[r.record_no] = json.loads(r.record)
+    for key, body in BODIES.items():
+        if key.endswith(".csv") and not key.startswith("processed/") and brute.convert(body):
+            assert [got[key][n] for n in sorted(got[key])] == brute.convert(body), key
+    listed = file_inventory(spark, root, "incoming/").collect()
+    assert {r.object_key for r in listed} == {k for k, b in BODIES.items() if k.startswith("incoming/") and b}
