@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,10 +29,15 @@ def sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and write the sales table, replacing any earlier load, and quarantine the
     lines left out with their reasons.  Returns the written table."""
-    flagged = _flagged(spark, data_dir)
+    # Both writes read the same joined lines; keep them rather than join twice (a lost
+    # block is recomputed from the plan).
+    flagged = _flagged(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     out = job_dir(spark, "sales", "table")
-    replace_table(sales.typed_sales(flagged), out)
-    replace_table(sales.rejected_lines(flagged), job_dir(spark, "sales", "rejected"))
+    try:
+        replace_table(sales.typed_sales(flagged), out)
+        replace_table(sales.rejected_lines(flagged), job_dir(spark, "sales", "rejected"))
+    finally:
+        flagged.unpersist()
     return spark.read.parquet(out)
 
 

@@ -254,3 +254,31 @@ def test_files_in_a_folder_convert_like_uploads(spark, scratch):
             assert [got[key][n] for n in sorted(got[key])] == brute.convert(body), key
     listed = file_inventory(spark, root, "incoming/").collect()
     assert {r.object_key for r in listed} == {k for k, b in BODIES.items() if k.startswith("incoming/") and b}
+
+
+def test_clean_values_use_python_white_space(spark):
+    from lakemill.functions.text import blank_to_null
+
+    # Made-up values for the test: tab and no-break space padding, blanks, and text kept as is.
+    vals = ["\tx ", "   ", "0", "NA", " \x1cy\x1f", None]
+    df = spark.createDataFrame([(v,) for v in vals], "v string")
+    assert [r[0] for r in df.select(blank_to_null(F.col("v"))).collect()] == ["x", None, "0", "NA", "y", None]
+
+
+def test_replayed_events_overwrite_and_new_seconds_add_versions(spark):
+    objs = spark.createDataFrame(
+        [(1, "b", "in/a.csv", T0, 4, b"k\n1\n"), (2, "b", "in/a.csv", T0 + dt.timedelta(seconds=5), 6, b"k\n1\n2\n")],
+        "upload_id long, bucket string, object_key string, uploaded_at timestamp, size long, body binary")
+
+    def message(t):
+        stamp = t.strftime("%Y-%m-%dT%H:%M:%S.%f")[:-3] + "Z"
+        return json.dumps({"Records": [{"eventTime": stamp, "s3": {"bucket": {"name": "b"},
+                                                                    "object": {"key": "in/a.csv"}}}]})
+
+    t1, t2 = T0 + dt.timedelta(milliseconds=300), T0 + dt.timedelta(seconds=5, milliseconds=200)
+    rows = [(1, T0, message(t1)), (1, T0, message(t1)), (2, T0, message(t1)), (3, T0, message(t2))]
+    events = spark.createDataFrame(rows, "event_id long, received_at timestamp, payload string")
+    recs = ingest.event_records(ingest.parse_events(events))
+    outs = ingest.version_outputs(ingest.event_versions(recs, ingest.csv_versions(objs))).collect()
+    assert sorted((o.output_key, o.upload_id) for o in outs) == [
+        ("processed/in/a_20260803T070641Z.jsonl", 1), ("processed/in/a_20260803T070646Z.jsonl", 2)]
