@@ -71,3 +71,33 @@ def test_device_stats_survive_restart(spark, sf001, scratch):
             assert r.std_reading is None
         else:
             assert abs(r.std_reading - base[d].std_reading) < 1e-9
+
+
+def test_csv_stream_restart_replays_without_duplicates(spark, sf001, scratch):
+    from lakemill.plans import uploads
+    from lakemill.streaming.ingest import convert_arrivals
+
+    events = spark.read.parquet(os.path.join(sf001, "object_events.parquet"))
+    objects = spark.read.parquet(os.path.join(sf001, "csv_objects.parquet"))
+    ids = sorted(r[0] for r in events.select("event_id").collect())
+    half = ids[len(ids) // 2]
+    src = os.path.join(scratch, "events")
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+
+    def stream():
+        return spark.readStream.schema(events.schema).option("maxFilesPerTrigger", 1).option(
+            "recursiveFileLookup", True).parquet(src)
+
+    events.filter(F.col("event_id") < half).coalesce(1).write.parquet(os.path.join(src, "part0"))
+    convert_arrivals(stream(), objects, out, ckpt).awaitTermination()
+    # The second part repeats every event of the first (a redelivery after restart).
+    events.coalesce(1).write.parquet(os.path.join(src, "part1"))
+    convert_arrivals(stream(), objects, out, ckpt).awaitTermination()
+
+    got = spark.read.parquet(os.path.join(out, "records"))
+    assert got.count() == got.select("output_key", "record_no").distinct().count()
+    versions = {r.output_key: r.rows for r in uploads.event_replay_versions(spark, sf001).collect()}
+    counts = {r.output_key: r["count"] for r in got.groupBy("output_key").count().collect()}
+    assert counts == {k: v for k, v in versions.items() if v}
+    manifest = {r.output_key: r.rows for r in spark.read.parquet(os.path.join(out, "manifest")).collect()}
+    assert manifest == versions
