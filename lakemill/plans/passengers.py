@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -203,14 +205,19 @@ def passenger_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     model_rows = fx.model_rows(encoded, fx.FEATURES)
     split = ml.stratified_split(model_rows, fx.LABEL, "PassengerId", 0.25, 42)
     train, test = split.filter("split = 'train'"), split.filter("split = 'test'")
-    forest = ml.train_forest(train, fx.FEATURES, fx.LABEL)
-    holdout = ml.accuracy(forest, test, fx.FEATURES, fx.LABEL)
-    importances = ml.feature_importances(forest, fx.FEATURES)
+    folds = ml.stratified_folds(model_rows, fx.LABEL, "PassengerId", 5, 42)
+
+    def holdout_fit():
+        forest = ml.train_forest(train, fx.FEATURES, fx.LABEL)
+        return ml.accuracy(forest, test, fx.FEATURES, fx.LABEL), ml.feature_importances(forest, fx.FEATURES)
+
+    # The hold-out forest and the five fold forests are independent jobs; run them together.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        held = pool.submit(holdout_fit)
+        cv = [acc for _, _, _, acc in ml.fold_accuracies(folds, fx.FEATURES, fx.LABEL, 5)]
+        holdout, importances = held.result()
     replace_table(spark.createDataFrame(importances, "rnk int, feature string, importance double"),
                   f"{out}/feature_importances")
-
-    folds = ml.stratified_folds(model_rows, fx.LABEL, "PassengerId", 5, 42)
-    cv = [acc for _, _, _, acc in ml.fold_accuracies(folds, fx.FEATURES, fx.LABEL, 5)]
     n, pos = model_rows.agg(F.count(F.lit(1)), F.count_if(F.col(fx.LABEL) == 1)).first()
     report = [(
         train.count(), test.count(), holdout, sum(cv) / len(cv), (n - pos) / n if n else None,
