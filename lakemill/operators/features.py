@@ -17,6 +17,8 @@ from lakemill.sources.tables import copies_once
 
 #: Most levels a one-hot column may expand into; more is an error, not a truncation.
 MAX_LEVELS = 1000
+#: Most (class, sex) groups whose medians are applied as a lookup; more are joined.
+MAX_LOOKUP_GROUPS = 10_000
 
 #: Model features in training order, and the label.
 FEATURES = ["Pclass", "Sex", "Age", "SibSp", "Parch", "Fare", "Embarked_C", "Embarked_Q", "Embarked_S"]
@@ -85,6 +87,8 @@ class Imputation:
     medians: DataFrame
     port: str | None
     levels: tuple[str, ...]
+    #: The medians by (class, sex) when there are few groups, else None.
+    lookup: tuple[tuple[int, str, float | None], ...] | None = None
 
 
 def fit_imputation(rows: DataFrame) -> Imputation:
@@ -94,6 +98,10 @@ def fit_imputation(rows: DataFrame) -> Imputation:
     with more than :data:`MAX_LEVELS` levels is rejected, not truncated.
     """
     medians = group_medians(rows).select("Pclass", "Sex", "median_age")
+    # The fitted medians are one row per group; with few groups they come to the
+    # driver and are applied as a lookup, so applying them needs no join.
+    fitted = medians.limit(MAX_LOOKUP_GROUPS + 1).collect()
+    lookup = tuple(tuple(r) for r in fitted) if len(fitted) <= MAX_LOOKUP_GROUPS else None
     counts = (
         rows.filter(F.col("Embarked").isNotNull()).groupBy("Embarked").count().limit(MAX_LEVELS + 1).collect()
     )
@@ -102,19 +110,30 @@ def fit_imputation(rows: DataFrame) -> Imputation:
     # Most frequent port; among equal counts the smallest by code point.
     port = min(counts, key=lambda r: (-r["count"], r["Embarked"]))["Embarked"] if counts else None
     levels = sorted(r["Embarked"] for r in counts)
-    return Imputation(medians, port, tuple(levels))
+    return Imputation(medians, port, tuple(levels), lookup)
 
 
 def apply_imputation(rows: DataFrame, fit: Imputation) -> DataFrame:
     """Encode passengers: imputed age and port, sex as 0/1, port one-hot, ids kept.
 
-    The medians table has one row per (class, sex) group and is joined on those
-    keys; Spark broadcasts it when its size allows.
+    Group medians are looked up from the fitted values when there are few groups;
+    otherwise the medians table is joined on (class, sex).
     """
-    med = fit.medians.select(
-        F.col("Pclass").alias("_pc"), F.col("Sex").alias("_sx"), F.col("median_age").alias("_median")
-    )
-    joined = rows.join(med, (rows["Pclass"] == med["_pc"]) & (rows["Sex"] == med["_sx"]), "left")
+    if fit.lookup is not None:
+        keys, values = [], []
+        for pclass, sex, median in fit.lookup:
+            if pclass is not None and sex is not None:
+                keys.append(F.lit(f"{pclass}\u0000{sex}"))
+                values.append(F.lit(median).cast("double"))
+        key = F.concat_ws("\u0000", F.col("Pclass").cast("string"), F.col("Sex"))
+        key = F.when(F.col("Pclass").isNotNull() & F.col("Sex").isNotNull(), key)
+        table = F.map_from_arrays(F.array(*keys).cast("array<string>"), F.array(*values).cast("array<double>"))
+        joined = rows.withColumn("_median", F.when(key.isNotNull(), F.try_element_at(table, key)))
+    else:
+        med = fit.medians.select(
+            F.col("Pclass").alias("_pc"), F.col("Sex").alias("_sx"), F.col("median_age").alias("_median")
+        )
+        joined = rows.join(med, (rows["Pclass"] == med["_pc"]) & (rows["Sex"] == med["_sx"]), "left")
     port = F.coalesce(F.col("Embarked"), F.lit(fit.port))
     onehot = [F.coalesce(port == F.lit(level), F.lit(False)).alias(f"Embarked_{level}") for level in fit.levels]
     return joined.select(

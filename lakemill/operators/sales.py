@@ -74,8 +74,9 @@ def flag_sale_lines(
 ) -> DataFrame:
     """Distinct order lines with their dimension columns and the reasons a line is unusable.
 
-    Repeated lines are identical, so they share a customer: when the customers are
-    shuffle-joined, the de-duplication reuses that partitioning.  The fixed-size
+    Copies are removed first, by a hash aggregate over whole rows (balanced however
+    the lines spread over customers), so that the customer join stays free to split a
+    customer holding a large share of the lines (AQE skew join).  The fixed-size
     product and rep dimensions are broadcast after a size check.
     """
     customers = shoppers.select(
@@ -95,7 +96,7 @@ def flag_sale_lines(
     reps = broadcast_if_small(
         sales_reps.select("sales_rep_id", "sales_rep_name", "region", F.lit(True).alias("_rep_found"))
     )
-    lines = copies_once(order_lines.join(customers, "customer_id", "left"))
+    lines = copies_once(order_lines).join(customers, "customer_id", "left")
     lines = lines.join(prods, "product_id", "left").join(reps, "sales_rep_id", "left")
     reasons = F.array_compact(
         F.array(

@@ -128,3 +128,14 @@ def test_train_fit_uses_training_rows_only(spark, sf001):
     full = plans.passenger_features(spark, sf001)
     assert tf.count() == full.count()
     assert tf.filter("split IS NULL").count() == full.count() - plans.passenger_split(spark, sf001).count()
+
+
+def test_median_lookup_and_join_agree(spark, sf001):
+    import dataclasses
+
+    rows = plans.passengers(spark, sf001)
+    fit = fx.fit_imputation(rows)
+    assert fit.lookup is not None
+    joined = fx.apply_imputation(rows, dataclasses.replace(fit, lookup=None))
+    looked_up = fx.apply_imputation(rows, fit)
+    assert sorted(map(repr, joined.collect())) == sorted(map(repr, looked_up.collect()))
