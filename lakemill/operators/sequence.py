@@ -6,7 +6,7 @@ whole job.  Here the rows are range-partitioned on (group, order), so a hot grou
 spread over many partitions, and each row's number is its position in that global
 order minus the position of its group's first row.  Only two small tables are
 built on the side: one row per partition (broadcast; its size is the partition
-count) and one row per group.
+count) and one row per group (broadcast after a size check).
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakemill.operators.joins import broadcast_if_small
 from lakemill.session import shared_dir
 
 _LOW_BITS = (1 << 33) - 1  # monotonically_increasing_id keeps the row index in 33 bits
@@ -55,7 +56,9 @@ def positions_within_groups(
 
     if groups:
         keyed = [F.col(g).alias(f"_key{i}") for i, g in enumerate(groups)]
-        starts = ranked.groupBy(*keyed).agg(F.min("_global").alias("_start"))
+        # One row per group, read from the materialised rows: broadcast when the count
+        # allows, else a shuffle join (where AQE can split a hot group).
+        starts = broadcast_if_small(ranked.groupBy(*keyed).agg(F.min("_global").alias("_start")))
         cond = F.lit(True)
         for i, g in enumerate(groups):
             cond = cond & F.col(g).eqNullSafe(F.col(f"_key{i}"))
