@@ -53,6 +53,12 @@ def shared_dir(spark: SparkSession) -> str:
     """
     found = _configured_checkpoint_dir(spark)
     if found:
+        try:
+            if not spark.sparkContext.getCheckpointDir():
+                # Named only as a setting: register it so that checkpoint() can use it.
+                spark.sparkContext.setCheckpointDir(found)
+        except Exception:  # Spark Connect sessions have no SparkContext
+            pass
         return found.rstrip("/")
     master = spark.conf.get("spark.master", "local")
     if not master.startswith("local"):
