@@ -25,7 +25,8 @@ def flag_late_readings(
 
     Each reading is judged on its own two clocks; there is no watermark, so no row is
     dropped for arriving late.  A reading delivered again in a later micro-batch is
-    left out by an anti-join against the rows of earlier batches; a replayed batch
+    left out by an anti-join against the rows of earlier batches (restricted to the
+    batch's id range, so the scan of earlier output is pruned); a replayed batch
     rewrites its own ``batch_id`` folder.
     """
     late = _with_delay(readings).filter(F.col("delay_minutes") > F.lit(minutes)).select(*LATE_COLUMNS)
@@ -34,7 +35,12 @@ def flag_late_readings(
         fresh = batch.dropDuplicates(["reading_id"])
         before = earlier_batches(batch, out, batch_id)
         if before is not None:
-            fresh = fresh.join(before.select("reading_id"), "reading_id", "left_anti")
+            # Only earlier rows within this batch's id range can be copies; the range
+            # filter reaches the Parquet scan, so earlier files outside it are skipped.
+            lo, hi = fresh.agg(F.min("reading_id"), F.max("reading_id")).first()
+            if lo is not None:
+                seen = before.filter(F.col("reading_id").between(lo, hi)).select("reading_id")
+                fresh = fresh.join(seen, "reading_id", "left_anti")
         write_batch_partition(fresh, out, batch_id)
 
     writer = late.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
