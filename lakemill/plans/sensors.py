@@ -77,7 +77,12 @@ def arrival_preview(spark: SparkSession, data_dir: str, limit: int = 10) -> Data
 
 
 def device_series(spark: SparkSession, data_dir: str, device: str | None = None) -> DataFrame:
-    return an.device_series(reading_scores(spark, data_dir), device)
+    """A device's statistics depend only on its own readings, so one device is
+    filtered before scoring and the filter reaches the Parquet scan."""
+    rows = readings(spark, data_dir)
+    if device is not None:
+        rows = rows.filter(F.col("device_id") == F.lit(device))
+    return an.device_series(an.score_readings(rows), device)
 
 
 def inject_reading_faults(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:

@@ -120,3 +120,12 @@ def test_distinct_top_skips_copies(spark):
     df = spark.createDataFrame(rows, SCHEMA).repartition(3)
     got = an.distinct_top(df, [F.col("received_at"), F.col("reading_id")], 3, "reading_id")
     assert sorted(r.reading_id for r in got.collect())[:3] == [1, 2, 3]
+
+
+def test_one_device_series_equals_its_part_of_all(spark, sf001):
+    one = {r.reading_id: r for r in plans.device_series(spark, sf001, "sensor-000001").collect()}
+    every = {r.reading_id: r for r in plans.device_series(spark, sf001).filter("device_id = 'sensor-000001'").collect()}
+    assert set(one) == set(every) and one
+    for k, r in one.items():
+        assert (r.seq, r.is_outlier) == (every[k].seq, every[k].is_outlier)
+        assert (r.z_score is None and every[k].z_score is None) or abs(r.z_score - every[k].z_score) < 1e-9
