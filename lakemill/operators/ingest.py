@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemill.functions.text import blank_to_null, strip_space
+from lakemill.operators.asof import latest_at_or_before
 from lakemill.sources.csv_bodies import csv_records
 from lakemill.sources.tables import copies_once
 
@@ -226,10 +227,10 @@ def event_versions(records: DataFrame, objects: DataFrame) -> DataFrame:
     key, the upload and the output name stamped from the event time."""
     recs = records.filter(~F.col("object_key").startswith(OUTPUT_ROOT))
     meta = objects.select("upload_id", "object_key", "uploaded_at")
-    cand = recs.join(meta, "object_key").filter(F.col("uploaded_at") <= F.col("event_time"))
-    chosen = cand.groupBy("event_id", "record_no", "object_key", "event_time").agg(
-        F.max_by("upload_id", F.struct("uploaded_at", "upload_id")).alias("upload_id")
-    )
+    # An as-of lookup, not a join on the key: a key uploaded many times must not pair
+    # every event with every version.
+    chosen = latest_at_or_before(recs, meta, "object_key", "event_time", "uploaded_at", "upload_id", "upload_id")
+    chosen = chosen.filter(F.col("upload_id").isNotNull())
     return chosen.select(
         "event_id", "record_no", F.col("object_key").alias("source_key"), "event_time", "upload_id",
         stamp(F.col("event_time"), session_zone(records)).alias("stamp"),
