@@ -1,8 +1,9 @@
 """A typed table from CSV records: numeric columns inferred, missing tokens as null,
 named columns parsed as timestamps.
 
-Inference is one aggregation over the records (two counts per column come to the
-driver); the table is then a projection with casts.
+Inference is one aggregation over the chosen files' records (two counts per column
+come to the driver); the table is then a projection with casts over the same
+materialised rows.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lakemill.functions.text import blank_to_null
 from lakemill.operators.ingest import schema_groups
+from lakemill.session import shared_dir
 
 #: Text read as missing: pandas' default missing-value markers.
 MISSING_TOKENS = [
@@ -43,7 +45,12 @@ def typed_table(records: DataFrame, columns: list[str] | None = None, timestamps
     rows = records.filter(
         (F.col("record_no") > 0) & (F.col("names") == F.array(*[F.lit(c) for c in columns]))
     )
-    values = rows.select("upload_id", "record_no", *[_value(i).alias(c) for i, c in enumerate(columns)])
+    # Materialised once: the type checks and the typed table then read these rows
+    # instead of parsing the bodies again.
+    shared_dir(records.sparkSession)
+    values = rows.select("upload_id", "record_no", *[_value(i).alias(c) for i, c in enumerate(columns)]).checkpoint(
+        eager=True
+    )
     checks = []
     for c in columns:
         present = F.col(c).isNotNull()
