@@ -282,3 +282,18 @@ def test_replayed_events_overwrite_and_new_seconds_add_versions(spark):
     outs = ingest.version_outputs(ingest.event_versions(recs, ingest.csv_versions(objs))).collect()
     assert sorted((o.output_key, o.upload_id) for o in outs) == [
         ("processed/in/a_20260803T070641Z.jsonl", 1), ("processed/in/a_20260803T070646Z.jsonl", 2)]
+
+
+def test_typed_scan_infers_numbers_tokens_and_dates(spark):
+    from lakemill.operators.typed_csv import typed_table
+
+    # Made-up files for the test: one schema in two files, with missing-value tokens.
+    bodies = [b"id,score,code,joined_on\n1,2.5,A1,2024-01-02\n2,NA,B2,\n", b"ID,Score,Code,Joined On\n3,4,null,2025-03-04\n"]
+    rows = [(i + 1, "b", f"in/t{i}.csv", T0, len(b), b) for i, b in enumerate(bodies)]
+    objs = spark.createDataFrame(
+        rows, "upload_id long, bucket string, object_key string, uploaded_at timestamp, size long, body binary")
+    df = typed_table(ingest.parsed_versions(objs))
+    assert dict(df.dtypes) == {"upload_id": "bigint", "record_no": "bigint", "id": "bigint", "score": "double",
+                               "code": "string", "joined_on": "timestamp"}
+    got = sorted((r.id, r.score, r.code, r.joined_on and r.joined_on.date()) for r in df.collect())
+    assert got == [(1, 2.5, "A1", dt.date(2024, 1, 2)), (2, None, "B2", None), (3, 4.0, None, dt.date(2025, 3, 4))]
