@@ -99,7 +99,7 @@ def survival_baseline_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = rows.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col(fx.LABEL) == 1).alias("positives"))
     return counts.select(
         F.col("rows").cast("bigint"), F.col("positives").cast("bigint"),
-        ((F.col("rows") - F.col("positives")) / F.col("rows")).cast("double").alias("baseline_accuracy"),
+        F.try_divide(F.col("rows") - F.col("positives"), F.col("rows")).cast("double").alias("baseline_accuracy"),
     )
 
 
