@@ -68,7 +68,11 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     )
     corr = F.when((F.col("sxx") > 0) & (F.col("syy") > 0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
     names = F.array(*[F.lit(c) for c in cols])
-    half = moments.select("i", "j", corr.alias("corr"))
+    # Every pair appears, with a null correlation when no rows reached it.
+    all_pairs = df.sparkSession.createDataFrame(
+        [(i, j) for i in range(len(cols)) for j in range(i, len(cols))], "i int, j int"
+    )
+    half = F.broadcast(all_pairs).join(moments, ["i", "j"], "left").select("i", "j", corr.alias("corr"))
     both = half.unionByName(half.filter(F.col("i") != F.col("j")).select(
         F.col("j").alias("i"), F.col("i").alias("j"), "corr"))
     return both.select(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemill.operators import quality, sales, synth
-from lakemill.operators.storage import replace_table, upsert_by_key
+from lakemill.operators.storage import read_table_if_exists, replace_table, upsert_by_key
 from lakemill.session import job_dir
 from lakemill.sources.tables import table
 
@@ -58,7 +58,10 @@ def sales_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     for batch_lines in (lines.filter(F.col("sale_date") < F.lit("2025-01-01").cast("date")), lines):
         batch = sales.sales_lines(batch_lines, *dims)
         upsert_by_key(batch, path, "sale_id", "sale_month", F.trunc("sale_date", "month"), staging)
-    return spark.read.parquet(path).select(*sales.SALES_SCHEMA.fieldNames())
+    loaded = read_table_if_exists(spark, path)
+    if loaded is None:  # no batch had a usable line
+        return spark.createDataFrame([], sales.SALES_SCHEMA)
+    return loaded.select(*sales.SALES_SCHEMA.fieldNames())
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
