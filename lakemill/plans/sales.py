@@ -158,6 +158,9 @@ WHERE l.quantity IS NOT NULL
 
 SALES_LOAD_SQL = SALES_LINES_SQL
 
+#: Merging the batches leaves exactly the rows of a full load.
+SALES_INCREMENTAL_LOAD_SQL = SALES_LINES_SQL
+
 #: Distinct order lines that miss a dimension row or a quantity, with the reasons in order.
 SALES_REJECTED_LINES_SQL = """
 WITH l AS (SELECT DISTINCT * FROM order_lines),

@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from lakemill.operators.storage import read_table_if_exists
+from lakemill.plans.sensors import LATE_READINGS_SQL, READING_SCORES_SQL
 from lakemill.sources.tables import table
 from lakemill.session import job_dir
 from lakemill.streaming import ingest as stream_ingest
@@ -60,3 +61,17 @@ def device_baselines_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     if stats is None:
         return spark.createDataFrame([], BASELINE_COLUMNS)
     return stats.select("device_id", "readings", "mean_reading", "std_reading", "late")
+
+
+# --- DuckDB restatements -------------------------------------------------------------
+
+#: The stream's final late rows equal the batch result.
+LATE_READINGS_STREAM_SQL = LATE_READINGS_SQL
+
+#: Per non-null device: distinct readings, mean, sample deviation and late count.
+DEVICE_BASELINES_STREAM_SQL = f"""
+SELECT device_id, CAST(COUNT(*) AS BIGINT) AS readings, AVG(reading) AS mean_reading,
+       STDDEV_SAMP(reading) AS std_reading,
+       CAST(COUNT(*) FILTER (WHERE delay_minutes > 5) AS BIGINT) AS late
+FROM ({READING_SCORES_SQL}) WHERE device_id IS NOT NULL GROUP BY device_id
+"""

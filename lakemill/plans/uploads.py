@@ -151,3 +151,17 @@ def event_replay_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return outputs.join(rows, "upload_id", "left").select(
         "output_key", "source_key", "stamp", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")
     )
+
+
+# --- DuckDB restatements -------------------------------------------------------------
+
+#: The current version of each key under incoming/, newest first.
+OBJECT_INVENTORY_SQL = """
+WITH v AS (
+  SELECT object_key, uploaded_at, size,
+         ROW_NUMBER() OVER (PARTITION BY object_key ORDER BY uploaded_at DESC, upload_id DESC) AS k
+  FROM csv_objects WHERE starts_with(object_key, 'incoming/'))
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY uploaded_at DESC, object_key) AS INTEGER) AS rnk,
+       object_key, uploaded_at AS last_modified, size
+FROM v WHERE k = 1
+"""

@@ -297,3 +297,9 @@ def test_typed_scan_infers_numbers_tokens_and_dates(spark):
                                "code": "string", "joined_on": "timestamp"}
     got = sorted((r.id, r.score, r.code, r.joined_on and r.joined_on.date()) for r in df.collect())
     assert got == [(1, 2.5, "A1", dt.date(2024, 1, 2)), (2, None, "B2", None), (3, 4.0, None, dt.date(2025, 3, 4))]
+
+
+def test_inventory_matches_sql(spark, table_dir):
+    from tests.oracle import assert_same, duck
+
+    assert_same(uploads.object_inventory(spark, table_dir), duck(table_dir), uploads.OBJECT_INVENTORY_SQL)

@@ -101,3 +101,12 @@ def test_csv_stream_restart_replays_without_duplicates(spark, sf001, scratch):
     assert counts == {k: v for k, v in versions.items() if v}
     manifest = {r.output_key: r.rows for r in spark.read.parquet(os.path.join(out, "manifest")).collect()}
     assert manifest == versions
+
+
+def test_stream_jobs_match_sql(spark, sf001):
+    from lakemill.plans import streams
+    from tests.oracle import assert_same, duck
+
+    con = duck(sf001)
+    assert_same(streams.late_readings_stream(spark, sf001), con, streams.LATE_READINGS_STREAM_SQL)
+    assert_same(streams.device_baselines_stream(spark, sf001), con, streams.DEVICE_BASELINES_STREAM_SQL)
