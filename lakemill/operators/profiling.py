@@ -72,7 +72,8 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     all_pairs = df.sparkSession.createDataFrame(
         [(i, j) for i in range(len(cols)) for j in range(i, len(cols))], "i int, j int"
     )
-    half = F.broadcast(all_pairs).join(moments, ["i", "j"], "left").select("i", "j", corr.alias("corr"))
+    # At most one row per pair of columns: its size is fixed by ``cols``, not the data.
+    half = all_pairs.join(F.broadcast(moments), ["i", "j"], "left").select("i", "j", corr.alias("corr"))
     both = half.unionByName(half.filter(F.col("i") != F.col("j")).select(
         F.col("j").alias("i"), F.col("i").alias("j"), "corr"))
     return both.select(
