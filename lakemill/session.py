@@ -15,6 +15,8 @@ from pyspark.sql import SparkSession
 #: Settings a local session should have; a cluster supplies its own.
 LOCAL_CONF = {
     "spark.sql.shuffle.partitions": "8",
+    # Local mode runs every task in the driver's JVM; the default 1 GB heap is too small.
+    "spark.driver.memory": "8g",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
