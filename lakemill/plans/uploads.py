@@ -10,6 +10,7 @@ from lakemill.operators.sequence import positions_within_groups
 from lakemill.operators.typed_csv import typed_table
 from lakemill.session import job_dir
 from lakemill.sources.csv_bodies import csv_records
+from lakemill.sources.sinks import write_jsonl
 from lakemill.sources.tables import table
 
 
@@ -113,7 +114,7 @@ def csv_to_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
         F.coalesce("truncated_rows", F.lit(0)).cast("bigint").alias("truncated_rows"),
     )
-    manifest.write.mode("overwrite").parquet(f"{out}/manifest")
+    write_jsonl(manifest, f"{out}/manifest")
     return written.select("upload_id", "output_key", "record_no", "record")
 
 

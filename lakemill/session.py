@@ -7,7 +7,6 @@ only invents one for a local session where the setting is missing.
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -73,10 +72,3 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A stable folder for one job's outputs under the shared work folder."""
     return "/".join([shared_dir(spark), "lakemill", *parts])
-
-
-def ensure_local_dir(path: str) -> str:
-    """Create ``path`` when it is a plain local path (URIs are left to Spark)."""
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path

@@ -4,6 +4,7 @@ and on the test tables."""
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import json
 import os
 
@@ -303,3 +304,14 @@ def test_inventory_matches_sql(spark, table_dir):
     from tests.oracle import assert_same, duck
 
     assert_same(uploads.object_inventory(spark, table_dir), duck(table_dir), uploads.OBJECT_INVENTORY_SQL)
+
+
+def test_jsonl_sink_keeps_nulls_and_text(spark, scratch):
+    from lakemill.sources.sinks import write_jsonl
+
+    df = spark.createDataFrame([(1, None, "Zürich नव")], "id long, note string, city string")
+    path = os.path.join(scratch, "out")
+    write_jsonl(df, path)
+    lines = [line for f in sorted(glob.glob(os.path.join(path, "part-*"))) for line in open(f, encoding="utf-8")]
+    assert [json.loads(line) for line in lines] == [{"id": 1, "note": None, "city": "Zürich नव"}]
+    assert "Zürich नव" in lines[0]
