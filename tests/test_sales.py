@@ -111,3 +111,25 @@ def test_seed_order_lines_shares(spark, sf001):
     lo, hi = df.agg(F.min("sale_date"), F.max("sale_date")).first()
     assert lo >= dt.date(2024, 1, 1) and hi <= dt.date(2025, 12, 31)
     assert df.filter("order_id != 10000 + (sale_id - 1) div 3").count() == 0
+
+
+def test_reloading_a_batch_changes_nothing(spark, sf001, scratch):
+    from lakemill.operators.storage import upsert_by_key
+    from lakemill.sources.tables import table
+
+    dims = [table(spark, sf001, t) for t in ("shoppers", "products", "sales_reps")]
+    lines = table(spark, sf001, "order_lines")
+    path, staging = os.path.join(scratch, "t"), os.path.join(scratch, "s")
+    early = sales.sales_lines(lines.filter(F.col("sale_date") < F.lit("2024-07-01").cast("date")), *dims)
+    month = F.trunc("sale_date", "month")
+    upsert_by_key(early, path, "sale_id", "sale_month", month, staging)
+    first = sorted(map(repr, spark.read.parquet(path).collect()))
+    upsert_by_key(early, path, "sale_id", "sale_month", month, staging)
+    assert sorted(map(repr, spark.read.parquet(path).collect())) == first
+    # A changed line replaces its old row, even when it moves to another month.
+    moved = early.limit(1).withColumn("sale_date", F.lit("2025-06-15").cast("date"))
+    upsert_by_key(moved, path, "sale_id", "sale_month", month, staging)
+    after = spark.read.parquet(path)
+    sid = moved.first().sale_id
+    assert after.count() == len(first)
+    assert [str(r.sale_date) for r in after.filter(F.col("sale_id") == sid).collect()] == ["2025-06-15"]
