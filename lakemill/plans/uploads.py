@@ -166,3 +166,35 @@ SELECT CAST(ROW_NUMBER() OVER (ORDER BY uploaded_at DESC, object_key) AS INTEGER
        object_key, uploaded_at AS last_modified, size
 FROM v WHERE k = 1
 """
+
+#: Records of distinct, parseable event messages whose decoded key ends in .csv.
+OBJECT_EVENT_RECORDS_SQL = """
+WITH e AS (SELECT DISTINCT event_id, payload FROM object_events),
+ok AS (SELECT event_id, payload FROM e
+       WHERE json_valid(payload) AND json_type(payload, '$.Records') = 'ARRAY'),
+r AS (SELECT event_id, payload,
+             UNNEST(range(CAST(json_array_length(payload, '$.Records') AS BIGINT))) AS i FROM ok),
+x AS (
+  SELECT event_id, CAST(i AS INTEGER) AS record_no,
+         json_extract_string(payload, '$.Records[' || i || '].s3.bucket.name') AS bucket,
+         url_decode(replace(json_extract_string(payload, '$.Records[' || i || '].s3.object.key'), '+', ' '))
+           AS object_key,
+         TRY_CAST(json_extract_string(payload, '$.Records[' || i || '].eventTime') AS TIMESTAMPTZ) AS event_time
+  FROM r)
+SELECT * FROM x WHERE ends_with(object_key, '.csv')
+"""
+
+#: Output prefix and name per distinct (key, event time) of the event records.
+OUTPUT_KEY_NAMES_SQL = f"""
+WITH d AS (SELECT DISTINCT object_key, event_time FROM ({OBJECT_EVENT_RECORDS_SQL})),
+p AS (SELECT object_key, event_time, regexp_extract(object_key, '^(.*)/[^/]*$', 1) AS folders,
+             regexp_extract(object_key, '([^/]*)$', 1) AS seg FROM d),
+s AS (SELECT *, CASE WHEN regexp_matches(seg, '^.+\\.[^.]+$') THEN regexp_extract(seg, '^(.+)\\.[^.]+$', 1)
+                     ELSE seg END AS stem FROM p),
+q AS (SELECT object_key, event_time,
+             CASE WHEN folders = '' THEN 'processed/' || stem || '_'
+                  ELSE 'processed/' || folders || '/' || stem || '_' END AS output_prefix FROM s)
+SELECT object_key, event_time, output_prefix,
+       output_prefix || strftime(event_time, '%Y%m%dT%H%M%SZ') || '.jsonl' AS output_key
+FROM q
+"""

@@ -315,3 +315,11 @@ def test_jsonl_sink_keeps_nulls_and_text(spark, scratch):
     lines = [line for f in sorted(glob.glob(os.path.join(path, "part-*"))) for line in open(f, encoding="utf-8")]
     assert [json.loads(line) for line in lines] == [{"id": 1, "note": None, "city": "Zürich नव"}]
     assert "Zürich नव" in lines[0]
+
+
+def test_event_records_and_names_match_sql(spark, table_dir):
+    from tests.oracle import assert_same, duck
+
+    con = duck(table_dir)
+    assert_same(uploads.object_event_records(spark, table_dir), con, uploads.OBJECT_EVENT_RECORDS_SQL)
+    assert_same(uploads.output_key_names(spark, table_dir), con, uploads.OUTPUT_KEY_NAMES_SQL)
