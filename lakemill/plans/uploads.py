@@ -171,7 +171,7 @@ FROM v WHERE k = 1
 OBJECT_EVENT_RECORDS_SQL = """
 WITH e AS (SELECT DISTINCT event_id, payload FROM object_events),
 ok AS (SELECT event_id, payload FROM e
-       WHERE json_valid(payload) AND json_type(payload, '$.Records') = 'ARRAY'),
+       WHERE CASE WHEN json_valid(payload) THEN json_type(payload, '$.Records') = 'ARRAY' ELSE false END),
 r AS (SELECT event_id, payload,
              UNNEST(range(CAST(json_array_length(payload, '$.Records') AS BIGINT))) AS i FROM ok),
 x AS (
@@ -198,3 +198,9 @@ SELECT object_key, event_time, output_prefix,
        output_prefix || strftime(event_time, '%Y%m%dT%H%M%SZ') || '.jsonl' AS output_key
 FROM q
 """
+
+#: Distinct event messages that are not JSON or have no Records array.
+EVENT_QUARANTINE_SQL = """
+SELECT DISTINCT event_id, received_at, payload FROM object_events
+WHERE NOT COALESCE(CASE WHEN json_valid(payload) THEN json_type(payload, '$.Records') = 'ARRAY' END, false)
+"""

@@ -323,3 +323,19 @@ def test_event_records_and_names_match_sql(spark, table_dir):
     con = duck(table_dir)
     assert_same(uploads.object_event_records(spark, table_dir), con, uploads.OBJECT_EVENT_RECORDS_SQL)
     assert_same(uploads.output_key_names(spark, table_dir), con, uploads.OUTPUT_KEY_NAMES_SQL)
+
+
+def test_quarantine_matches_sql_on_bad_messages(spark, scratch):
+    from tests.oracle import assert_same, duck
+
+    # Made-up arrival messages for the test: good, truncated, no Records, Records not a list, a bare list.
+    good = '{"Records":[{"eventTime":"2026-08-03T07:06:40.123Z","s3":{"bucket":{"name":"b"},"object":{"key":"a.csv"}}}]}'
+    rows = [(1, T0, good), (2, T0, good[:40]), (3, T0, '{"other": 1}'), (4, T0, '{"Records": {"a": 1}}'),
+            (5, T0, "[1, 2]"), (6, T0, '{"Records": []}'), (2, T0, good[:40])]
+    spark.createDataFrame(rows, "event_id long, received_at timestamp, payload string").coalesce(1).write.parquet(
+        os.path.join(scratch, "object_events.parquet"))
+    got = uploads.event_quarantine(spark, scratch)
+    assert sorted(r.event_id for r in got.collect()) == [2, 3, 4, 5]
+    con = duck(scratch)
+    assert_same(got, con, uploads.EVENT_QUARANTINE_SQL)
+    assert_same(uploads.object_event_records(spark, scratch), con, uploads.OBJECT_EVENT_RECORDS_SQL)
