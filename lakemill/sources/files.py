@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 
 def _listing(spark: SparkSession, root: str, with_content: bool) -> DataFrame:
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    return as_objects(files, root, with_content)
+
+
+def as_objects(files: DataFrame, root: str, with_content: bool = True) -> DataFrame:
+    """Rows of the ``binaryFile`` source (batch or stream) as objects-table rows."""
     # Paths come back as plain-text URIs (file:/..., s3a://bucket/...); the key is the
     # part after the root folder.
     base = root.split("://")[-1].strip("/") + "/"

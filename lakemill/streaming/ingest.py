@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakemill.operators import ingest
 from lakemill.operators.storage import read_table_if_exists
+from lakemill.sources.files import as_objects
 from lakemill.streaming.sinks import overwrite_partitions, write_batch_partition
 
 
@@ -62,3 +63,40 @@ def convert_arrivals(
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
+
+
+def convert_file_batch(objects: DataFrame, out: str) -> None:
+    """Convert a batch of newly arrived objects, stamping outputs from their upload time;
+    every output is keyed by its name and replaced, never duplicated."""
+    zone = ingest.session_zone(objects)
+    keyed = ingest.csv_versions(objects).withColumn(
+        "output_key", ingest.output_key(F.col("object_key"), F.col("uploaded_at"), zone)
+    )
+    records = ingest.converted_records(ingest.parsed_versions(keyed, keep=["output_key"]))
+    overwrite_partitions(
+        records.select(F.col("upload_id"), "record_no", "record", "output_key"), f"{out}/records", "output_key"
+    )
+    keys = [r["output_key"] for r in keyed.select("output_key").collect()]  # one per arrived file
+    table = read_table_if_exists(objects.sparkSession, f"{out}/records")
+    written = None if table is None else table.filter(F.col("output_key").isin(keys))
+    if written is not None:
+        overwrite_partitions(
+            written.sortWithinPartitions("output_key", "record_no").select("output_key", "record"),
+            f"{out}/outputs", "output_key", fmt="text",
+        )
+
+
+def convert_file_arrivals(
+    spark, root: str, out: str, checkpoint: str, available_now: bool = True, files_per_trigger: int | None = None
+) -> StreamingQuery:
+    """Convert CSV files as they arrive in the folder ``root`` (outputs must be written
+    elsewhere, or they would arrive too).  Keys are paths relative to ``root``."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = spark.readStream.format("binaryFile").schema(schema).option("recursiveFileLookup", True)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    files = as_objects(reader.load(root), root)
+    writer = files.writeStream.foreachBatch(lambda batch, batch_id: convert_file_batch(batch, out))
+    writer = writer.option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()

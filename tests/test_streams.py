@@ -110,3 +110,30 @@ def test_stream_jobs_match_sql(spark, sf001):
     con = duck(sf001)
     assert_same(streams.late_readings_stream(spark, sf001), con, streams.LATE_READINGS_STREAM_SQL)
     assert_same(streams.device_baselines_stream(spark, sf001), con, streams.DEVICE_BASELINES_STREAM_SQL)
+
+
+def test_folder_stream_converts_new_files_once(spark, scratch):
+    import json
+
+    from lakemill.streaming.ingest import convert_file_arrivals
+    from tests import brute_ingest as brute
+
+    root, out, ckpt = (os.path.join(scratch, d) for d in ("landing", "out", "ckpt"))
+    # Made-up uploads for the test.
+    first = {"in/a.csv": b"ID,Name\n1,x\n2, y \n", "in/b.csv": b"k\n1\n2\n3\n"}
+    second = {"in/c.csv": "h1,h2\n\xe9,\n".encode()}
+    for batch in (first, second):
+        for key, body in batch.items():
+            path = os.path.join(root, key)
+            os.makedirs(os.path.dirname(path), exist_ok=True)
+            with open(path, "wb") as f:
+                f.write(body)
+        convert_file_arrivals(spark, root, out, ckpt).awaitTermination()
+    got = spark.read.parquet(os.path.join(out, "records"))
+    assert got.count() == got.select("output_key", "record_no").distinct().count()
+    by_key = {}
+    for r in got.collect():
+        by_key.setdefault(r.output_key.split("/")[-1].rsplit("_", 1)[0], {})[r.record_no] = json.loads(r.record)
+    for key, body in {**first, **second}.items():
+        stem = key.split("/")[-1][:-4]
+        assert [by_key[stem][n] for n in sorted(by_key[stem])] == brute.convert(body)
