@@ -1,10 +1,11 @@
-"""CSV conversion driven by a stream of arrival events.
+"""CSV conversion driven by a stream: of arrival events, or of files landing in a folder.
 
-Each micro-batch parses its events (payloads that are not JSON are quarantined),
-keeps CSV keys outside the converter's own ``processed/`` outputs, finds the object
-version each record names, and converts those versions.  Everything written is
+With events, each micro-batch parses its events (payloads that are not JSON are
+quarantined), keeps CSV keys outside the converter's own ``processed/`` outputs,
+finds the object version each record names, and converts those versions.  With a
+folder, each micro-batch converts the files that arrived.  Everything written is
 keyed by output name and replaced by dynamic partition overwrite, so a retried or
-repeated event rewrites its own output instead of adding a copy.
+repeated event or batch rewrites its own output instead of adding a copy.
 """
 
 from __future__ import annotations
@@ -19,6 +20,20 @@ from lakemill.sources.files import as_objects
 from lakemill.streaming.sinks import overwrite_partitions, write_batch_partition
 
 
+def _write_outputs(spark, out: str, keys: list[str]) -> DataFrame | None:
+    """Rewrite the JSON Lines outputs of ``keys`` from the records table (lines in
+    record order); returns those records, or None when nothing has been written."""
+    table = read_table_if_exists(spark, f"{out}/records")
+    if table is None:
+        return None
+    written = table.filter(F.col("output_key").isin(keys))  # partition pruning
+    overwrite_partitions(
+        written.sortWithinPartitions("output_key", "record_no").select("output_key", "record"),
+        f"{out}/outputs", "output_key", fmt="text",
+    )
+    return written
+
+
 def convert_event_batch(events: DataFrame, objects: DataFrame, out: str, batch_id: int) -> None:
     """Convert the object versions named by one batch of events."""
     parsed = ingest.parse_events(events)
@@ -38,14 +53,8 @@ def convert_event_batch(events: DataFrame, objects: DataFrame, out: str, batch_i
     overwrite_partitions(
         converted.select("source_key", "record_no", "record", "output_key"), f"{out}/records", "output_key"
     )
-    keys = [r["output_key"] for r in chosen]
-    table = read_table_if_exists(named.sparkSession, f"{out}/records")
-    written = None if table is None else table.filter(F.col("output_key").isin(keys))
+    written = _write_outputs(named.sparkSession, out, [r["output_key"] for r in chosen])
     if written is not None:
-        overwrite_partitions(
-            written.sortWithinPartitions("output_key", "record_no").select("output_key", "record"),
-            f"{out}/outputs", "output_key", fmt="text",
-        )
         counts = written.groupBy("output_key").agg(F.count(F.lit(1)).alias("rows"))
     else:
         counts = outputs.select("output_key", F.lit(0).alias("rows")).limit(0)
@@ -77,13 +86,7 @@ def convert_file_batch(objects: DataFrame, out: str) -> None:
         records.select(F.col("upload_id"), "record_no", "record", "output_key"), f"{out}/records", "output_key"
     )
     keys = [r["output_key"] for r in keyed.select("output_key").collect()]  # one per arrived file
-    table = read_table_if_exists(objects.sparkSession, f"{out}/records")
-    written = None if table is None else table.filter(F.col("output_key").isin(keys))
-    if written is not None:
-        overwrite_partitions(
-            written.sortWithinPartitions("output_key", "record_no").select("output_key", "record"),
-            f"{out}/outputs", "output_key", fmt="text",
-        )
+    _write_outputs(objects.sparkSession, out, keys)
 
 
 def convert_file_arrivals(
