@@ -89,9 +89,18 @@ def with_features(df: DataFrame, features: list[str]) -> DataFrame:
 
 
 def train_forest(
-    df: DataFrame, features: list[str], label: str, settings: ForestSettings = ForestSettings()
+    df: DataFrame, features: list[str], label: str, settings: ForestSettings = ForestSettings(),
+    key: str | None = "PassengerId",
 ) -> PipelineModel:
-    """Fit a random forest on ``features`` (in order) to ``label``; trees grow on the executors."""
+    """Fit a random forest on ``features`` (in order) to ``label``; trees grow on the executors.
+
+    The forest's bootstrap samples follow the rows' partitions and order.  With a row
+    ``key``, rows are hash-partitioned and sorted on it first, so the same rows and
+    seed give the same forest however the input was laid out.
+    """
+    if key and key in df.columns:
+        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        df = df.repartition(parts, key).sortWithinPartitions(key)
     assembler = VectorAssembler(inputCols=features, outputCol="_features", handleInvalid="error")
     forest = RandomForestClassifier(
         featuresCol="_features",

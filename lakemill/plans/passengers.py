@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,19 +105,25 @@ def survival_baseline_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _holdout(spark: SparkSession, data_dir: str):
-    split = _split(spark, data_dir)
-    train = split.filter(F.col("split") == "train")
-    test = split.filter(F.col("split") == "test")
-    forest = ml.train_forest(train, fx.FEATURES, fx.LABEL)
-    return forest, train, test
+    """The forest fitted on the training split, with (train rows, test rows, accuracy).
+
+    The split is kept for the passes of the fit and the evaluation, then released.
+    """
+    split = _split(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        train = split.filter(F.col("split") == "train")
+        test = split.filter(F.col("split") == "test")
+        forest = ml.train_forest(train, fx.FEATURES, fx.LABEL)
+        sizes = {r["split"]: r["count"] for r in split.groupBy("split").count().collect()}
+        acc = ml.accuracy(forest, test, fx.FEATURES, fx.LABEL)
+    finally:
+        split.unpersist()
+    return forest, (sizes.get("train", 0), sizes.get("test", 0), acc)
 
 
 def survival_holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    forest, train, test = _holdout(spark, data_dir)
-    acc = ml.accuracy(forest, test, fx.FEATURES, fx.LABEL)
-    return spark.createDataFrame(
-        [(train.count(), test.count(), acc)], "train_rows bigint, test_rows bigint, accuracy double"
-    )
+    _, figures = _holdout(spark, data_dir)
+    return spark.createDataFrame([figures], "train_rows bigint, test_rows bigint, accuracy double")
 
 
 def survival_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
@@ -127,7 +134,7 @@ def survival_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5
 
 
 def survival_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
-    forest, _, _ = _holdout(spark, data_dir)
+    forest, _ = _holdout(spark, data_dir)
     return spark.createDataFrame(
         ml.feature_importances(forest, fx.FEATURES), "rnk int, feature string, importance double"
     )

@@ -139,3 +139,9 @@ def test_median_lookup_and_join_agree(spark, sf001):
     joined = fx.apply_imputation(rows, dataclasses.replace(fit, lookup=None))
     looked_up = fx.apply_imputation(rows, fit)
     assert sorted(map(repr, joined.collect())) == sorted(map(repr, looked_up.collect()))
+
+
+def test_forest_is_repeatable(spark, sf001):
+    one = plans.survival_feature_importances(spark, sf001).collect()
+    two = plans.survival_feature_importances(spark, sf001).collect()
+    assert one == two
