@@ -145,3 +145,44 @@ def test_forest_is_repeatable(spark, sf001):
     one = plans.survival_feature_importances(spark, sf001).collect()
     two = plans.survival_feature_importances(spark, sf001).collect()
     assert one == two
+
+
+_PY_SPACE = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
+
+
+def _python_request(row):
+    """The validation rules in plain Python, for one typed-in request."""
+    out, reasons = {}, []
+    for field in plans.REQUEST_ORDER:
+        text = row[field]
+        if field == "sex":
+            value = text.strip(_PY_SPACE).lower() if text is not None else None
+            value = value if value in ("male", "female") else None
+        else:
+            try:
+                value = float(text.strip(_PY_SPACE)) if text is not None else None
+            except ValueError:
+                value = None
+            low, high = plans.REQUEST_RANGES[field]
+            if value is not None and not (low <= value <= high):
+                value = None
+        out[field] = value
+        if value is None:
+            reasons.append(field)
+    return not reasons, reasons, out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_request_validation_matches_python_on_tables(spark, data_root, folder):
+    import pyarrow.parquet as pq
+
+    data_dir = os.path.join(data_root, folder)
+    raw = {r["request_id"]: r for r in pq.read_table(os.path.join(data_dir, "scoring_requests.parquet")).to_pylist()}
+    got = {r.request_id: r for r in plans.scoring_request_validation(spark, data_dir).collect()}
+    assert set(got) == set(raw)
+    for rid, row in raw.items():
+        accepted, reasons, values = _python_request(row)
+        g = got[rid]
+        assert (g.accepted, list(g.reasons)) == (accepted, reasons), row
+        for field, value in values.items():
+            assert getattr(g, field) == value, (row, field)
