@@ -186,3 +186,22 @@ def test_request_validation_matches_python_on_tables(spark, data_root, folder):
         assert (g.accepted, list(g.reasons)) == (accepted, reasons), row
         for field, value in values.items():
             assert getattr(g, field) == value, (row, field)
+
+
+def test_train_fit_matches_pandas(spark, sf001):
+    import pandas as pd
+
+    raw = pd.read_parquet(os.path.join(sf001, "passengers.parquet")).drop_duplicates("PassengerId")
+    got = plans.passenger_features_train_fit(spark, sf001).toPandas().set_index("PassengerId")
+    train_ids = set(got.index[got["split"] == "train"])
+    train = raw[raw["PassengerId"].isin(train_ids)]
+    medians = train.dropna(subset=["Age"]).groupby(["Pclass", "Sex"])["Age"].median().to_dict()
+    ports = train["Embarked"].dropna().value_counts()
+    port = sorted(ports[ports == ports.max()].index)[0]
+    for row in raw.itertuples():
+        g = got.loc[row.PassengerId]
+        want_age = row.Age if pd.notna(row.Age) else medians.get((row.Pclass, row.Sex))
+        assert (pd.isna(g["Age"]) and want_age is None) or abs(g["Age"] - want_age) < 1e-9
+        filled = row.Embarked if isinstance(row.Embarked, str) else port
+        assert bool(g["Embarked_" + filled]) if "Embarked_" + filled in got.columns else True
+        assert g["Sex"] == (1 if row.Sex == "male" else 0)
