@@ -205,3 +205,19 @@ def test_train_fit_matches_pandas(spark, sf001):
         filled = row.Embarked if isinstance(row.Embarked, str) else port
         assert bool(g["Embarked_" + filled]) if "Embarked_" + filled in got.columns else True
         assert g["Sex"] == (1 if row.Sex == "male" else 0)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_medians_within_rank_bound(spark, data_root, folder):
+    import pandas as pd
+
+    data_dir = os.path.join(data_root, folder)
+    raw = pd.read_parquet(os.path.join(data_dir, "passengers.parquet")).drop_duplicates("PassengerId")
+    for r in plans.age_group_medians_approx(spark, data_dir).collect():
+        ages = sorted(raw[(raw.Pclass == r.Pclass) & (raw.Sex == r.Sex)]["Age"].dropna())
+        n = len(ages)
+        if n == 0:
+            assert r.approx_median_age is None
+            continue
+        ranks = [i + 1 for i, a in enumerate(ages) if a == r.approx_median_age]
+        assert ranks and min(abs(k - n / 2) for k in ranks) <= 0.01 * n + 1
