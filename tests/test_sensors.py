@@ -129,3 +129,26 @@ def test_one_device_series_equals_its_part_of_all(spark, sf001):
     for k, r in one.items():
         assert (r.seq, r.is_outlier) == (every[k].seq, every[k].is_outlier)
         assert (r.z_score is None and every[k].z_score is None) or abs(r.z_score - every[k].z_score) < 1e-9
+
+
+def test_anomaly_report_writes_csv_and_reports(spark, sf001):
+    import csv as pycsv
+    import glob
+
+    from lakemill.session import job_dir
+
+    found = plans.sensor_anomaly_report(spark, sf001)
+    out = job_dir(spark, "sensor_anomaly_report").removeprefix("file:")
+    rows = []
+    for path in sorted(glob.glob(os.path.join(out, "outliers_csv", "part-*.csv"))):
+        with open(path, newline="", encoding="utf-8") as f:
+            reader = pycsv.reader(f)
+            header = next(reader, None)
+            if header:
+                assert header == an.SCORED_COLUMNS
+                rows.extend(reader)
+    assert len(rows) == found.count() > 0
+    summary = spark.read.parquet(os.path.join(out, "anomaly_summary")).first()
+    assert summary.outliers == len(rows)
+    assert spark.read.parquet(os.path.join(out, "worst_outliers")).count() == min(10, len(rows))
+    assert spark.read.parquet(os.path.join(out, "device_report")).count() > 0
