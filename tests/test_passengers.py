@@ -221,3 +221,13 @@ def test_approx_medians_within_rank_bound(spark, data_root, folder):
             continue
         ranks = [i + 1 for i, a in enumerate(ages) if a == r.approx_median_age]
         assert ranks and min(abs(k - n / 2) for k in ranks) <= 0.01 * n + 1
+
+
+def test_scoring_writes_rejected_requests(spark, sf001):
+    from lakemill.session import job_dir
+
+    scored = plans.survival_scoring(spark, sf001)
+    rejected = spark.read.parquet(job_dir(spark, "survival_scoring", "rejected"))
+    valid = plans.scoring_request_validation(spark, sf001)
+    assert rejected.count() == valid.filter("NOT accepted").count() > 0
+    assert scored.count() + rejected.count() == valid.count()

@@ -133,3 +133,13 @@ def test_reloading_a_batch_changes_nothing(spark, sf001, scratch):
     sid = moved.first().sale_id
     assert after.count() == len(first)
     assert [str(r.sale_date) for r in after.filter(F.col("sale_id") == sid).collect()] == ["2025-06-15"]
+
+
+def test_sales_load_writes_its_quarantine(spark, sf001):
+    from lakemill.session import job_dir
+
+    table = plans.sales_load(spark, sf001)
+    rejected = spark.read.parquet(job_dir(spark, "sales", "rejected"))
+    assert rejected.count() == plans.sales_rejected_lines(spark, sf001).count() > 0
+    assert table.join(rejected, "sale_id").count() == 0
+    assert rejected.filter(F.size("reasons") == 0).count() == 0
