@@ -8,9 +8,9 @@ estimate leaves room for a link are confirmed on their full sets.
 
 Texts with equal sets are one node, so a group of exact copies costs one row.  Within a
 band's bucket the members are first compared with one of them, the centre, which links
-most of a group of near-copies with one row each.  What is still apart afterwards is
-compared in blocks of packed signatures, so no task holds a whole bucket and no table of
-all pairs is ever written.
+most of a group of near-copies with one row each.  Members that are still apart
+afterwards are compared with all others in blocks, first by packed signatures, then by
+full sets.  So no task holds a whole group, and no table of all pairs is ever written.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +34,7 @@ FIELDS = 0x5555555555555555
 #: The estimate's standard error at a similarity of 0.8 is 0.03; candidates may fall short by five.
 SLACK = 0.15
 #: Members of a bucket that one task compares at a time.
-BLOCK_ROWS = 2048
+BLOCK_ROWS = 1024
 
 _random = np.random.default_rng(20)
 _XOR = _random.integers(0, 2**32, MINIMA, dtype=np.uint32)
@@ -113,47 +114,80 @@ def _sets(width: int):
     return run
 
 
-def _still_apart(room: float):
-    """Compare each bucket's strays with all its members by their packed signatures."""
+def _groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """Runs of rows with equal ``keys``; rows must come sorted by them."""
+    held: list[pa.Table] = []  # rows of the last run, which may go on in the next batch
+    for batch in batches:
+        if not len(batch):
+            continue
+        table = pa.concat_tables([*held, pa.Table.from_batches([batch])]).combine_chunks()
+        new = sum(np.abs(np.diff(table.column(k).to_numpy())) != 0 for k in keys)
+        edges = [0, *(np.flatnonzero(new) + 1)]
+        for start, end in zip(edges, edges[1:]):
+            yield table.slice(start, end - start)
+        held = [table.slice(edges[-1])]
+    yield from held
 
-    def compare(group: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        stray, member = np.flatnonzero(group["stray"]), np.flatnonzero(~group["stray_copy"])
-        left, right = [], []
-        for some in np.array_split(stray, len(stray) // 256 + 1):
-            differing = np.zeros((len(some), len(member)), dtype=np.uint16)
-            for k in range(group["packed"].shape[1]):
-                x = group["packed"][some, k][:, None] ^ group["packed"][member, k][None, :]
-                differing += np.bitwise_count((x | (x >> np.uint64(1))) & np.uint64(FIELDS))
-            apart = group["component"][some][:, None] != group["component"][member][None, :]
-            i, j = np.nonzero(apart & (estimated_similarity(differing) >= room))
-            left.append(group["node"][some[i]])
-            right.append(group["node"][member[j]])
-        return np.concatenate(left), np.concatenate(right)
+
+def _pair(columns: tuple[str, str], rows: list[np.ndarray]) -> pa.RecordBatch:
+    both = np.unique(np.concatenate(rows), axis=0)
+    return pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], list(columns))
+
+
+def _close_by_signature(room: float):
+    """Of each bucket's block, the members that may have a link to another component."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = []
+        for group in _groups(batches, ["bucket", "block"]):
+            node, component = group.column("node").to_numpy(), group.column("component").to_numpy()
+            packed = [group.column(f"p{k}").to_numpy().view(np.uint64) for k in range(MINIMA // 32)]
+            stray = np.flatnonzero(component != group.column("main").to_numpy())
+            close = np.zeros(len(node), dtype=bool)
+            for some in np.array_split(stray, len(stray) // 256 + 1):
+                differing = np.zeros((len(some), len(node)), dtype=np.uint16)
+                for p in packed:
+                    x = p[some][:, None] ^ p[None, :]
+                    differing += np.bitwise_count((x | (x >> np.uint64(1))) & np.uint64(FIELDS))
+                apart = component[some][:, None] != component[None, :]
+                hit = apart & (estimated_similarity(differing) >= room)
+                close[some] |= hit.any(1)
+                close |= hit.any(0)
+            if close.any():
+                found.append(np.stack([group.column("main").to_numpy()[close], node[close]], 1))
+            if len(found) > 1000:
+                yield _pair(("main", "node"), found)
+                found = []
+        if found:
+            yield _pair(("main", "node"), found)
+
+    return run
+
+
+def _links_between_components(percent: int):
+    """Exact links from each stray to every other component that it meets in its block, one for each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def emit(table: pa.Table) -> Iterator[pa.RecordBatch]:
-            table = table.combine_chunks()
-            cols = {c: table.column(c).to_numpy() for c in ("bucket", "block", "node", "component", "stray", "stray_copy")}
-            cols["packed"] = np.stack([table.column(f"p{k}").to_numpy().view(np.uint64) for k in range(MINIMA // 32)], 1)
-            new = (np.diff(cols["bucket"]) != 0) | (np.diff(cols["block"]) != 0)
-            edges = [0, *(np.flatnonzero(new) + 1), len(table)]
-            pairs = [compare({c: v[s:e] for c, v in cols.items()}) for s, e in zip(edges, edges[1:])]
-            a, b = (np.concatenate([p[side] for p in pairs]) for side in (0, 1))
-            if len(a):
-                ends = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], 1), axis=0)
-                yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])
-
-        held: list[pa.Table] = []  # rows of the last group, which may go on in the next batch
-        for batch in batches:
-            table = pa.concat_tables([*held, pa.Table.from_batches([batch])])
-            bucket, block = table.column("bucket").to_numpy(), table.column("block").to_numpy()
-            last = np.flatnonzero((bucket != bucket[-1]) | (block != block[-1]))
-            cut = int(last[-1]) + 1 if len(last) else 0
-            if cut:
-                yield from emit(table.slice(0, cut))
-            held = [table.slice(cut)]
-        if held and len(held[0]):
-            yield from emit(held[0])
+        for group in _groups(batches, ["main", "block"]):
+            node, component = group.column("node").to_numpy(), group.column("component").to_numpy()
+            lists = group.column("shingles").combine_chunks()
+            sizes, flat = pc.list_value_length(lists).to_numpy(), lists.flatten().to_numpy()
+            edges = np.concatenate([[0], np.cumsum(sizes)])
+            order = np.argsort(flat, kind="stable")
+            ranked, owner = flat[order], np.repeat(np.arange(len(node)), sizes)[order]
+            links = []
+            for s in np.flatnonzero(component != group.column("main").to_numpy()):
+                own = flat[edges[s] : edges[s + 1]]
+                first, last = np.searchsorted(ranked, own, "left"), np.searchsorted(ranked, own, "right")
+                n = last - first
+                at = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+                common = np.bincount(owner[at], minlength=len(node))
+                linked = (100 * common >= percent * (sizes + sizes[s] - common)) & (component != component[s])
+                partner = np.flatnonzero(linked)
+                _, one = np.unique(component[partner], return_index=True)
+                links.append(np.stack([np.full(len(one), node[s]), node[partner[one]]], 1))
+            if sum(map(len, links)):
+                yield _pair(("a", "b"), links)
 
     return run
 
@@ -196,21 +230,31 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     def side(name: str) -> DataFrame:
         return signed.select(F.col("node").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("packed").alias(f"p_{name}"))
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        """The pairs whose full sets are similar enough."""
-        pairs = saved(pairs, "candidates")
-        wanted = pairs.select(F.col("a").alias("node")).union(pairs.select(F.col("b").alias("node"))).distinct()
-        wanted = saved(nodes.join(wanted, "node", "left_semi").select("node", "doc_id", *key), "wanted")
+    def full_sets(some: DataFrame) -> DataFrame:
+        """The shingles of some nodes, from their texts."""
+        wanted = saved(nodes.join(some.distinct(), "node", "left_semi").select("node", "doc_id", *key), "wanted")
         ids = wanted.select(F.col("doc_id").alias("id")).distinct()
         texts = source.join(ids, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
         sets = texts.mapInArrow(_sets(width), "key1 long, key2 long, shingles array<long>")
-        sets = saved(sets.join(wanted, key).select("node", "shingles").dropDuplicates(["node"]), "sets")
+        return saved(sets.join(wanted, key).select("node", "shingles").dropDuplicates(["node"]), "sets")
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        """The pairs whose full sets are similar enough."""
+        pairs = saved(pairs, "candidates")
+        sets = full_sets(pairs.select(F.col("a").alias("node")).union(pairs.select(F.col("b").alias("node"))))
         both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("s_a")), "a")
         both = both.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("s_b")), "b")
         common = F.size(F.array_intersect("s_a", "s_b"))
         both = both.select("a", "b", common.alias("common"), (F.size("s_a") + F.size("s_b")).alias("total"))
         return both.where(100 * F.col("common") >= percent * (F.col("total") - F.col("common"))).select("a", "b")
 
+    def in_blocks(rows: DataFrame) -> DataFrame:
+        """Deal each group's rows over blocks.  A stray, outside the main component, goes to every block."""
+        blocks = F.ceil(F.col("members") / BLOCK_ROWS).cast("int")
+        home = F.array(F.pmod(F.xxhash64("node"), blocks).cast("int"))
+        everywhere = F.sequence(F.lit(0), blocks - 1)
+        return rows.withColumn("block", F.explode(F.when(F.col("component") != F.col("main"), everywhere).otherwise(home)))
+
     # First links: every member against its bucket's centre.
     stars = members.where("node <> centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
     stars = stars.join(side("a"), "a").join(side("b"), "b")
@@ -222,7 +266,7 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     links = saved(confirmed(stars.where(estimated_similarity(differing) >= room).select("a", "b")), "links")
     found = saved(connected_components(links), "components")
 
-    # Then the buckets that still hold several components: their strays against all members.
+    # Then the buckets that still hold several components: who may be close to another one?
     labelled = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     labelled = saved(labelled, "labelled")
     mixed = labelled.groupBy("bucket").agg(
@@ -230,19 +274,20 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
         F.max(F.when(F.col("node") == F.col("centre"), F.col("component"))).alias("main"),
     )
     mixed = saved(mixed.where("low <> high").select("bucket", "main"), "mixed")
-    apart = labelled.join(mixed, "bucket").withColumn("stray", F.col("component") != F.col("main"))
-    apart = apart.withColumn("blocks", F.ceil(F.col("members") / BLOCK_ROWS).cast("int"))
-    home = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    # A stray meets the members of every block; elsewhere than at home it is only a visitor.
-    everywhere = F.when(F.col("stray"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(home))
-    apart = apart.withColumn("home", home).withColumn("block", F.explode(everywhere))
-    apart = apart.withColumn("stray_copy", F.col("block") != F.col("home")).join(signed, "node")
-    apart = apart.select("bucket", "block", "node", "component", "stray", "stray_copy",
+    apart = in_blocks(labelled.join(mixed, "bucket")).join(signed, "node")
+    apart = apart.select("bucket", "block", "main", "node", "component",
                          *[F.col("packed")[k].alias(f"p{k}") for k in range(MINIMA // 32)])
     apart = apart.repartition("bucket", "block").sortWithinPartitions("bucket", "block")
-    late = apart.mapInArrow(_still_apart(room), "a long, b long").distinct()
-    links = links.union(confirmed(late))
-    found = saved(connected_components(links), "components")
+    close = saved(apart.mapInArrow(_close_by_signature(room), "main long, node long").distinct(), "close")
+
+    # These meet once more, by the component that they are apart from, with their full sets.
+    sets = full_sets(close.select("node"))
+    sizes = saved(close.groupBy("main").agg(F.count("*").alias("members")), "sizes")
+    close = close.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    close = in_blocks(close.join(sizes, "main")).join(sets, "node").select("main", "block", "node", "component", "shingles")
+    close = close.repartition("main", "block").sortWithinPartitions("main", "block")
+    late = saved(close.mapInArrow(_links_between_components(percent), "a long, b long"), "late")
+    found = saved(connected_components(links.union(late)), "components")
 
     # Back to all rows: class, then component, named by its smallest document.
     joined = classes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
