@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakemill.llm.tables import saved, words_of
+from lakemill.llm.tables import by_id, saved, words_of
 
 #: Shares of the sources in order of their names, repeating.
 WEIGHTS = (5, 2, 1)
@@ -145,3 +145,10 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
     copies = F.when(F.col("size") > 0, F.col("whole") + extra.cast("long")).otherwise(0)
     return rated.select("doc_id", "source", "size", "source_size", "target", "rate",
                         copies.alias("copies"), (copies * F.col("size")).alias("taken"))
+
+
+def take_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
+    """The mix itself: every row of ``docs`` as often as it is taken, numbered in ``copy_no`` from 1."""
+    copies = mix_sources(docs, weights, most).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
+    taken = by_id(docs, saved(copies, "copies"), "inner")
+    return taken.withColumn("copy_no", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).drop("_copies")

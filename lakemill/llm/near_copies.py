@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemill.llm.components import connected_components
-from lakemill.llm.tables import saved
+from lakemill.llm.tables import by_id, saved
 from lakemill.llm.words import blocks, hash_words, mix, shingle_sets, split_words
 
 MINIMA, BAND_ROWS = 256, 6
@@ -299,3 +299,16 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     component = F.when(alone, F.col("doc_id")).otherwise(F.col("component_id"))
     return rows.select("doc_id", "n_shingles", component.alias("component_id"),
                        F.col("doc_id").eqNullSafe(component).alias("kept"))
+
+
+def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """One row of ``docs`` for each group of near-copies, with all its columns.
+
+    The document with the smallest ``doc_id`` stays.  Of rows that repeat both id and text,
+    one stays.
+    """
+    marks = near_copies(docs, width, percent).groupBy("doc_id")
+    marks = saved(marks.agg(F.max("kept").alias("kept"), F.count("*").alias("n")), "marks")
+    rest = by_id(docs, marks.where("not kept").select("doc_id"), "left_anti")
+    repeated = saved(marks.where("kept and n > 1").select("doc_id"), "repeated")
+    return by_id(rest, repeated, "left_anti").union(by_id(rest, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))

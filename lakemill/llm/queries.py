@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakemill.llm.decontamination import find_items
 from lakemill.llm.mixing import mix_sources
 from lakemill.llm.near_copies import near_copies
+from lakemill.llm.personal_data import find_personal_data
+from lakemill.llm.quality_trees import score_quality
 from lakemill.llm.quality_votes import judge_quality
 from lakemill.llm.url_rules import judge_urls
 from lakemill.sources.tables import table
@@ -30,3 +33,18 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's address is allowed or blocked, and the site rule that says so."""
     return judge_urls(table(spark, data_dir, "pages"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data."""
+    return find_personal_data(table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A learnt quality score for every document."""
+    return score_quality(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that hold benchmark items, and where."""
+    return find_items(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakemill.operators.joins import broadcast_if_small
 from lakemill.session import job_dir
 
 #: A word: a run of characters other than space and the controls tab to carriage return.
@@ -34,3 +35,14 @@ def words_of(text: Column) -> Column:
     """The words of a text as an array; empty for null."""
     parts = F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+")
     return F.filter(parts, lambda w: w != "")
+
+
+def by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """Join ``docs`` with ``ids`` on ``doc_id``; null ids are equal.
+
+    ``ids`` must be a saved table with one row per id.  It is broadcast if it is small.  Other
+    columns of ``docs`` may have any name.
+    """
+    named = ids.withColumnRenamed("doc_id", "_wanted_id")
+    marked = broadcast_if_small(named)
+    return docs.join(marked, docs["doc_id"].eqNullSafe(named["_wanted_id"]), how).drop(named["_wanted_id"])
