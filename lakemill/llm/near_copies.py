@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from lakemill.llm.components import connected_components
 from lakemill.llm.tables import by_id, saved
 from lakemill.llm.words import blocks, hash_words, mix, shingle_sets, split_words
+from lakemill.operators.joins import broadcast_if_small
 
 MINIMA, BAND_ROWS = 256, 6
 BANDS = MINIMA // BAND_ROWS
@@ -215,7 +216,7 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     key = ["key1", "key2"]
     filled = profiles.where("n_shingles > 0")
     classes = saved(filled.groupBy(*key).agg(F.min("row").alias("node"), F.min("doc_id").alias("first_id")), "classes")
-    nodes = filled.join(classes.select(F.col("node").alias("row")), "row", "left_semi")
+    nodes = filled.join(broadcast_if_small(classes.select(F.col("node").alias("row"))), "row", "left_semi")
     nodes = saved(nodes.select(F.col("row").alias("node"), *key, "doc_id", "n_shingles", "packed", "bands"), "nodes")
 
     banded = nodes.select("node", F.explode("bands").alias("bucket"))
@@ -223,7 +224,7 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
         F.count("*").alias("members"), F.min(F.struct(F.xxhash64("node").alias("h"), "node")).alias("centre")
     )
     shared = saved(shared.where("members > 1").select("bucket", "members", F.col("centre.node").alias("centre")), "shared")
-    members = saved(banded.join(shared, "bucket"), "members")
+    members = saved(banded.join(broadcast_if_small(shared), "bucket"), "members")
 
     signed = nodes.select("node", "n_shingles", "packed")
 
