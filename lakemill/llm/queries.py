@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakemill.llm.decontamination import find_items
+from lakemill.llm.language_model import score_texts
 from lakemill.llm.mixing import mix_sources
 from lakemill.llm.near_copies import near_copies
 from lakemill.llm.personal_data import find_personal_data
@@ -48,3 +49,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that hold benchmark items, and where."""
     return find_items(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document is under models of the whole corpus."""
+    return score_texts(table(spark, data_dir, "documents"))
