@@ -133,7 +133,7 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Trees:
     kind = sample.schema["doc_id"].dataType.simpleString()
     measured = sample.mapInArrow(measure, f"doc_id {kind}, quality int, x array<double>").toPandas()
     measured = measured.sort_values("doc_id", kind="stable")  # the same rows in the same order give the same trees
-    x = np.array(measured["x"].tolist()).reshape(len(measured), -1)
+    x = np.array(measured["x"].tolist()) if len(measured) else np.zeros((0, 1))
     return fit_trees(x, measured["quality"].to_numpy(dtype=float))
 
 
