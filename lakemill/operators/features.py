@@ -15,8 +15,6 @@ from pyspark.sql import types as T
 
 from lakemill.sources.tables import copies_once
 
-#: Most levels a one-hot column may expand into; more is an error, not a truncation.
-MAX_LEVELS = 1000
 #: Most (class, sex) groups whose medians are applied as a lookup; more are joined.
 MAX_LOOKUP_GROUPS = 10_000
 
@@ -94,19 +92,15 @@ class Imputation:
 def fit_imputation(rows: DataFrame) -> Imputation:
     """Fit the age medians per class and sex, the port mode and the port levels.
 
-    The port counts (one row per level) come to the driver in one pass; a column
-    with more than :data:`MAX_LEVELS` levels is rejected, not truncated.
+    The port counts (one row per level) come to the driver in one pass, because every
+    level becomes a column.
     """
     medians = group_medians(rows).select("Pclass", "Sex", "median_age")
     # The fitted medians are one row per group; with few groups they come to the
     # driver and are applied as a lookup, so applying them needs no join.
     fitted = medians.limit(MAX_LOOKUP_GROUPS + 1).collect()
     lookup = tuple(tuple(r) for r in fitted) if len(fitted) <= MAX_LOOKUP_GROUPS else None
-    counts = (
-        rows.filter(F.col("Embarked").isNotNull()).groupBy("Embarked").count().limit(MAX_LEVELS + 1).collect()
-    )
-    if len(counts) > MAX_LEVELS:
-        raise ValueError(f"Embarked has more than {MAX_LEVELS} levels")
+    counts = rows.filter(F.col("Embarked").isNotNull()).groupBy("Embarked").count().collect()
     # Most frequent port; among equal counts the smallest by code point.
     port = min(counts, key=lambda r: (-r["count"], r["Embarked"]))["Embarked"] if counts else None
     levels = sorted(r["Embarked"] for r in counts)

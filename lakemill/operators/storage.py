@@ -23,10 +23,13 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 def read_table_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing is there; any other error is raised."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def upsert_by_key(
@@ -46,7 +49,11 @@ def upsert_by_key(
     staging copy (Spark cannot overwrite a path that the same job reads).
     """
     spark = batch.sparkSession
+    # The batch is used several times below, so it is computed once.
+    staged = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex}"
     batch = batch.withColumn(partition_col, partition_value)
+    batch.write.parquet(staged)
+    batch = spark.read.schema(batch.schema).parquet(staged)
     existing = read_table_if_exists(spark, path)
     if existing is None:
         replace_table(batch, path, [partition_col])
@@ -62,11 +69,16 @@ def upsert_by_key(
     stage = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex}"
     merged.write.mode("errorifexists").partitionBy(partition_col).parquet(stage)
 
+    # A partition whose last row has moved away has nothing to be overwritten with.
+    filled = {r[0] for r in spark.read.schema(merged.schema).parquet(stage).select(partition_col).distinct().collect()}
     (
-        spark.read.parquet(stage)
+        spark.read.schema(merged.schema).parquet(stage)
         .select(*existing.columns)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
     )
+    nothing = spark.createDataFrame([], merged.drop(partition_col).schema)
+    for value in set(touched) - filled:
+        nothing.write.mode("overwrite").parquet(f"{path}/{partition_col}={value}")

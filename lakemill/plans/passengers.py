@@ -147,8 +147,9 @@ def passenger_features_train_fit(spark: SparkSession, data_dir: str) -> DataFram
     train_rows = rows.join(split.filter(F.col("split") == "train").select("PassengerId"), "PassengerId", "left_semi")
     encoded = fx.apply_imputation(rows, fx.fit_imputation(train_rows))
     encoded = ml.with_features(encoded, fx.FEATURES)
+    further = [c for c in encoded.columns if c.startswith("Embarked_") and c not in fx.FEATURES]
     out = encoded.join(split, "PassengerId", "left")
-    return out.select("PassengerId", "split", fx.LABEL, *fx.FEATURES)
+    return out.select("PassengerId", "split", fx.LABEL, *fx.FEATURES, *further)
 
 
 def scoring_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
