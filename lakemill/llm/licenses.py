@@ -1,6 +1,6 @@
 """Licence of every file: from its own notice, or from the nearest directory above it.
 
-Lines that speak of licences are compared with the wording of known notices by the cosine
+Sentences that speak of licences are compared with the wording of known notices by the cosine
 of their TF-IDF vectors.  Word weights come from the number of files that use each word,
 over the whole corpus.  A licence file covers its directory and all below, up to the next
 licence file further down.
@@ -34,7 +34,8 @@ NOTICES = {
     "CC-BY-SA-4.0": "licensed under CC BY-SA 4.0",
     "CC-BY-NC-4.0": "licensed under CC BY-NC 4.0",
 }
-CUE = re.compile(r"[^\n]*licen[sc]e[^\n]*", re.IGNORECASE)
+CUE = re.compile(r"licen[sc]e", re.IGNORECASE)
+SENTENCE_END = re.compile(r"\n|(?<=[.!?;])\s")
 TERM = re.compile(r"[a-z0-9]+(?:[.-][a-z0-9]+)*")
 #: Names of files that speak for their directory.
 LICENCE_FILE = r"(?i)^(licen[sc]e|copying|notice)(\..*)?$"
@@ -45,6 +46,13 @@ def _terms(text: str) -> Counter:
     return Counter(TERM.findall(text.lower()))
 
 
+def _notices(text: str | None) -> set[str]:
+    """The distinct sentences of a text that speak of licences."""
+    if not text or not CUE.search(text):
+        return set()
+    return {part for part in SENTENCE_END.split(text) if CUE.search(part)}
+
+
 VOCABULARY = sorted({t for notice in NOTICES.values() for t in _terms(notice)})
 
 
@@ -71,8 +79,8 @@ def _own_licence(files: int, uses: dict[str, int]):
             names, scores = [], []
             for text in batch.column("text").to_pylist():
                 best = (LEAST_COSINE, None)
-                for line in {m[0] for m in CUE.finditer(text or "")}:
-                    v = vector(line)
+                for notice in _notices(text):
+                    v = vector(notice)
                     best = max([best, *((sum(x * v.get(t, 0.0) for t, x in k.items()), n) for n, k in known.items())],
                                key=lambda b: (b[0], b[1] or ""))
                 names.append(best[1])
