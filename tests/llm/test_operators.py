@@ -124,6 +124,13 @@ def test_text_probabilities(docs, empty):
     assert score_texts(empty).count() == 0
 
 
+def test_new_texts_are_likelier_than_by_word_counts(spark):
+    # Made-up words; each text keeps to a few of them.
+    rows = [(k, " ".join(f"term{(k * 37 + j % 9 * 11) % 400}" for j in range(60)), "a", "x", 1) for k in range(300)]
+    scored = score_texts(spark.createDataFrame(rows, SHAPE)).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
+    assert scored[0] > scored[1]
+
+
 def test_url_rules_follow_the_longest(spark):
     urls = ["http://A.example.NET/en/1", "http://a.example.net/de/", "http://xnet/", "http://a.org/x.net/", None, "no url"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
@@ -141,6 +148,12 @@ def test_licences_come_from_the_nearest_directory(spark):
                    6: (None, None), 7: ("Apache-2.0", None)}
 
 
+def test_licence_scan_of_one_long_line(spark):
+    line = "word " * 400_000 + "end. Licensed under CC BY 4.0. " + "more " * 1000
+    files = spark.createDataFrame([(1, "a/x.txt", line)], "doc_id long, path string, text string")
+    assert scan_licences(files).first().licence == "CC-BY-4.0"
+
+
 def test_preferences_share_their_prompt(spark):
     turns = [(1, s, 0, "user", "Hi") for s in ("chosen", "rejected")]
     turns += [(1, "chosen", 1, "assistant", "Good"), (1, "rejected", 1, "assistant", "Bad"), (2, "chosen", 0, "user", None)]
