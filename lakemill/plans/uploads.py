@@ -133,7 +133,7 @@ def write_outputs(records: DataFrame, path: str) -> None:
 
 
 def csv_typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The CSV files of the most common output schema as one typed table."""
+    """All CSV files as one typed table, with a column for every output name."""
     return typed_table(ingest.parsed_versions(objects(spark, data_dir)))
 
 

@@ -300,6 +300,27 @@ def test_typed_scan_infers_numbers_tokens_and_dates(spark):
     assert got == [(1, 2.5, "A1", dt.date(2024, 1, 2)), (2, None, "B2", None), (3, 4.0, None, dt.date(2025, 3, 4))]
 
 
+def test_typed_scan_keeps_every_file_and_value(spark):
+    from lakemill.operators.typed_csv import typed_table
+
+    # Made-up files for the test: two schemas, and values that a careless cast would change.
+    bodies = [
+        b"Upload ID,code,long_id,seen_at,zip\n7,3D,123456789012345678901234,yesterday,007\n8,4,5,2024-01-02,12\n",
+        b"name,code\nx,5\n", b"empty\n",
+    ]
+    rows = [(i + 1, "b", f"in/t{i}.csv", T0, len(b), b) for i, b in enumerate(bodies)]
+    objs = spark.createDataFrame(
+        rows, "upload_id long, bucket string, object_key string, uploaded_at timestamp, size long, body binary")
+    df = typed_table(ingest.parsed_versions(objs))
+    assert {"upload_id", "record_no", "csv_upload_id", "code", "long_id", "seen_at", "zip", "name", "empty"} == set(df.columns)
+    got = sorted((r.upload_id, r.record_no, r.csv_upload_id, r.code, r.long_id, r.seen_at, r.zip, r.name) for r in df.collect())
+    assert got == [
+        (1, 1, 7, "3D", "123456789012345678901234", "yesterday", "007", None),
+        (1, 2, 8, "4", "5", "2024-01-02", "12", None),
+        (2, 1, None, "5", None, None, None, "x"),
+    ]
+
+
 def test_inventory_matches_sql(spark, table_dir):
     from tests.oracle import assert_same, duck
 
