@@ -234,10 +234,10 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     def full_sets(some: DataFrame) -> DataFrame:
         """The shingles of some nodes, from their texts."""
         wanted = saved(nodes.join(some.distinct(), "node", "left_semi").select("node", "doc_id", *key), "wanted")
-        ids = wanted.select(F.col("doc_id").alias("id")).distinct()
-        texts = source.join(ids, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
+        texts = by_id(source, wanted.select("doc_id"), "left_semi")
         sets = texts.mapInArrow(_sets(width), "key1 long, key2 long, shingles array<long>")
-        return saved(sets.join(wanted, key).select("node", "shingles").dropDuplicates(["node"]), "sets")
+        named = broadcast_if_small(wanted.select("node", *key))
+        return saved(sets.join(named, key).select("node", "shingles").dropDuplicates(["node"]), "sets")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         """The pairs whose full sets are similar enough."""
