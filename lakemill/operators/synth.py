@@ -6,7 +6,7 @@ so the same seed gives the same rows however the work is partitioned.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemill.functions.draws import bernoulli, uniform, uniform_int
@@ -70,12 +70,11 @@ def generate_customers(
     places: DataFrame,
     segments: DataFrame,
 ) -> DataFrame:
-    """A customer dimension over ids 1..n by modular lookups into value lists.
+    """A customer dimension over ids 1..n, looked up in value lists.
 
-    Customer ``c`` takes first name ``(7c) mod k1``, last name ``(3c) mod k2``,
-    place (city and state) ``c mod k3`` and segment ``(5c) mod k4``, each list being
-    numbered from 0 in ascending order.  Each lookup is an equi-join on the computed
-    position.
+    Names are counted through like the digits of a number, so no full name comes twice
+    before every first name has met every last name.  Places and segments are spread
+    evenly by a hash of the id.
     """
     firsts, k1 = _indexed(first_names, "first_name", "_f")
     lasts, k2 = _indexed(last_names, "last_name", "_l")
@@ -83,12 +82,17 @@ def generate_customers(
     place_idx, k3 = _indexed(place_keys, "_place", "_p")
     segs, k4 = _indexed(segments, "customer_segment", "_s")
     ids = spark.range(1, n + 1).select(F.col("id").alias("customer_id"))
+    number = F.col("customer_id") - 1
+
+    def hashed(salt: str, size: int) -> Column:
+        return F.pmod(F.xxhash64("customer_id", F.lit(salt)), F.lit(max(size, 1)))
+
     ids = ids.select(
         "customer_id",
-        F.pmod(F.col("customer_id") * 7, F.lit(k1)).alias("_f"),
-        F.pmod(F.col("customer_id") * 3, F.lit(k2)).alias("_l"),
-        F.pmod(F.col("customer_id"), F.lit(k3)).alias("_p"),
-        F.pmod(F.col("customer_id") * 5, F.lit(k4)).alias("_s"),
+        F.pmod(number, F.lit(max(k1, 1))).alias("_f"),
+        F.pmod(F.floor(number / max(k1, 1)), F.lit(max(k2, 1))).alias("_l"),
+        hashed("place", k3).alias("_p"),
+        hashed("segment", k4).alias("_s"),
     )
     joined = ids.join(firsts, "_f").join(lasts, "_l").join(place_idx, "_p").join(segs, "_s")
     place = F.split(F.col("_place"), "\u0000")

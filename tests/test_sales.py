@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakemill.operators import sales
+from lakemill.operators.synth import generate_customers
 from lakemill.plans import sales as plans
 from tests.oracle import assert_same, duck
 
@@ -143,3 +144,15 @@ def test_sales_load_writes_its_quarantine(spark, sf001):
     assert rejected.count() == plans.sales_rejected_lines(spark, sf001).count() > 0
     assert table.join(rejected, "sale_id").count() == 0
     assert rejected.filter(F.size("reasons") == 0).count() == 0
+
+
+def test_generated_customers_repeat_no_name_early(spark):
+    def values(name, *rows):
+        return spark.createDataFrame([(r,) for r in rows], f"{name} string")
+
+    places = spark.createDataFrame([("Rome", "LZ"), ("Turin", "PM")], "customer_city string, customer_state string")
+    got = generate_customers(spark, 12, values("first_name", "A", "B", "C"), values("last_name", "X", "Y"),
+                             places, values("customer_segment", "Home", "Work")).collect()
+    assert sorted(r.customer_id for r in got) == list(range(1, 13))
+    assert len({r.customer_name for r in got if r.customer_id <= 6}) == 6
+    assert {(r.customer_city, r.customer_state) for r in got} <= {("Rome", "LZ"), ("Turin", "PM")}
