@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakemill.functions.draws import bernoulli, uniform, uniform_int
+from lakemill.operators.joins import broadcast_if_small
 from lakemill.operators.sequence import positions_within_groups
 from lakemill.sources.tables import copies_once
 
@@ -56,6 +57,8 @@ def score_readings(df: DataFrame, key: str = "device_id", value: str = "reading"
     stats = _stats(readings, key, value).select(
         F.col(key).alias("_device"), "mean_reading", "std_reading"
     )
+    # One row per device: broadcast, the readings need no second shuffle by device.
+    stats = broadcast_if_small(stats, counted=df.select(key).distinct())
     scored = readings.join(stats, readings[key].eqNullSafe(stats["_device"]), "left")
     z = F.when(
         F.col(key).isNotNull() & (F.col("std_reading") > 0),

@@ -152,3 +152,13 @@ def test_anomaly_report_writes_csv_and_reports(spark, sf001):
     assert summary.outliers == len(rows)
     assert spark.read.parquet(os.path.join(out, "worst_outliers")).count() == min(10, len(rows))
     assert spark.read.parquet(os.path.join(out, "device_report")).count() > 0
+
+
+def test_readings_are_not_shuffled_by_device(spark, sf001):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the statistics looked large
+    try:
+        plan = plans.reading_scores(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
