@@ -226,13 +226,14 @@ def event_versions(records: DataFrame, objects: DataFrame) -> DataFrame:
     names: the latest upload of that key not after the event time.  Adds the source
     key, the upload and the output name stamped from the event time."""
     recs = records.filter(~F.col("object_key").startswith(OUTPUT_ROOT))
-    meta = objects.select("upload_id", "object_key", "uploaded_at")
+    meta = objects.select("object_key", "uploaded_at", F.struct("uploaded_at", "upload_id").alias("version"))
     # An as-of lookup, not a join on the key: a key uploaded many times must not pair
     # every event with every version.
-    chosen = latest_at_or_before(recs, meta, "object_key", "event_time", "uploaded_at", "upload_id", "upload_id")
-    chosen = chosen.filter(F.col("upload_id").isNotNull())
+    chosen = latest_at_or_before(recs, meta, "object_key", "event_time", "uploaded_at", "version", "version")
+    chosen = chosen.filter(F.col("version").isNotNull())
     return chosen.select(
-        "event_id", "record_no", F.col("object_key").alias("source_key"), "event_time", "upload_id",
+        "event_id", "record_no", F.col("object_key").alias("source_key"), "event_time",
+        "version.upload_id", "version.uploaded_at",
         stamp(F.col("event_time"), session_zone(records)).alias("stamp"),
         output_key(F.col("object_key"), F.col("event_time"), session_zone(records)).alias("output_key"),
     )
@@ -242,5 +243,5 @@ def version_outputs(versions: DataFrame) -> DataFrame:
     """One row per output name: the object version written under it (the latest upload
     when records of one second name different versions)."""
     return versions.groupBy("output_key").agg(
-        F.max_by(F.struct("source_key", "stamp", "upload_id"), "upload_id").alias("v")
-    ).select("output_key", "v.source_key", "v.stamp", "v.upload_id")
+        F.max(F.struct("uploaded_at", "upload_id", "source_key", "stamp")).alias("v")
+    ).select("output_key", "v.source_key", "v.stamp", "v.upload_id", "v.uploaded_at")

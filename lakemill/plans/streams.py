@@ -6,6 +6,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakemill.operators.storage import read_table_if_exists
 from lakemill.plans.sensors import LATE_READINGS_SQL, READING_SCORES_SQL
@@ -29,13 +30,14 @@ def _run_dir(spark: SparkSession, name: str) -> str:
 def csv_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _run_dir(spark, "csv_ingest_stream")
     query = stream_ingest.convert_arrivals(
-        stream_table(spark, data_dir, "object_events"), table(spark, data_dir, "csv_objects"),
+        stream_table(spark, data_dir, "object_events"), lambda: table(spark, data_dir, "csv_objects"),
         f"{run}/out", f"{run}/checkpoint",
     )
     query.awaitTermination()
     records = read_table_if_exists(spark, f"{run}/out/records")
     if records is None:
         return spark.createDataFrame([], RECORD_COLUMNS)
+    records = records.filter(F.col("record").isNotNull())  # null: an output that became empty
     return records.select("output_key", "source_key", "record_no", "record")
 
 

@@ -3,13 +3,18 @@ and the final result equals the batch job."""
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakemill.operators import anomalies as an
+from lakemill.operators.storage import read_table_if_exists
 from lakemill.plans import sensors
 from lakemill.streaming import sensors as stream_sensors
+from lakemill.streaming.ingest import convert_arrivals, convert_event_batch
 from lakemill.streaming.sinks import latest_batch
 
 
@@ -75,7 +80,6 @@ def test_device_stats_survive_restart(spark, sf001, scratch):
 
 def test_csv_stream_restart_replays_without_duplicates(spark, sf001, scratch):
     from lakemill.plans import uploads
-    from lakemill.streaming.ingest import convert_arrivals
 
     events = spark.read.parquet(os.path.join(sf001, "object_events.parquet"))
     objects = spark.read.parquet(os.path.join(sf001, "csv_objects.parquet"))
@@ -89,10 +93,10 @@ def test_csv_stream_restart_replays_without_duplicates(spark, sf001, scratch):
             "recursiveFileLookup", True).parquet(src)
 
     events.filter(F.col("event_id") < half).coalesce(1).write.parquet(os.path.join(src, "part0"))
-    convert_arrivals(stream(), objects, out, ckpt).awaitTermination()
+    convert_arrivals(stream(), lambda: objects, out, ckpt).awaitTermination()
     # The second part repeats every event of the first (a redelivery after restart).
     events.coalesce(1).write.parquet(os.path.join(src, "part1"))
-    convert_arrivals(stream(), objects, out, ckpt).awaitTermination()
+    convert_arrivals(stream(), lambda: objects, out, ckpt).awaitTermination()
 
     got = spark.read.parquet(os.path.join(out, "records"))
     assert got.count() == got.select("output_key", "record_no").distinct().count()
@@ -137,3 +141,46 @@ def test_folder_stream_converts_new_files_once(spark, scratch):
     for key, body in {**first, **second}.items():
         stem = key.split("/")[-1][:-4]
         assert [by_key[stem][n] for n in sorted(by_key[stem])] == brute.convert(body)
+
+
+def _event(event_id, key, time):
+    """A made-up arrival message."""
+    record = {"eventTime": time, "s3": {"bucket": {"name": "b"}, "object": {"key": key, "size": 1}}}
+    return event_id, dt.datetime(2026, 8, 3), json.dumps({"Records": [record]})
+
+
+@pytest.mark.parametrize("order", [(0, 1), (1, 0)])
+@pytest.mark.parametrize("newer_body, lines", [(b"a\nnew\n", ['{"a":"new"}']), (b"a\n", [])])
+def test_later_upload_stays_in_any_event_order(spark, scratch, order, newer_body, lines):
+    """Two uploads within one second share an output name; ids fall while times rise."""
+    second = dt.datetime(2026, 8, 3, 7, 0, 0, tzinfo=dt.timezone.utc)
+    uploads = [(9, "b", "in/x.csv", second.replace(microsecond=100_000), 1, b"a\nold\nold2\n"),
+               (5, "b", "in/x.csv", second.replace(microsecond=500_000), 1, newer_body)]
+    schema = "upload_id long, bucket string, object_key string, uploaded_at timestamp, size long, body binary"
+    events = [_event(1, "in/x.csv", "2026-08-03T07:00:00.200Z"), _event(2, "in/x.csv", "2026-08-03T07:00:00.600Z")]
+    for batch_id, i in enumerate(order):
+        batch = spark.createDataFrame([events[i]], "event_id long, received_at timestamp, payload string")
+        convert_event_batch(batch, spark.createDataFrame(uploads, schema), scratch, batch_id)
+    records = read_table_if_exists(spark, f"{scratch}/records")
+    got = [] if records is None else [r.record for r in records.filter("record is not null").collect()]
+    assert got == lines
+    assert [(r.upload_id, r.rows) for r in spark.read.parquet(f"{scratch}/manifest").collect()] == [(5, len(lines))]
+
+
+def test_uploads_that_come_while_the_stream_runs_are_found(spark, scratch):
+    schema = "upload_id long, bucket string, object_key string, uploaded_at timestamp, size long, body binary"
+    time = dt.datetime(2026, 8, 3, 7, tzinfo=dt.timezone.utc)
+    for i in (1, 2):
+        rows = [_event(i, f"in/{i}.csv", "2026-08-03T08:00:00Z")]
+        spark.createDataFrame(rows, "event_id long, received_at timestamp, payload string").coalesce(1).write.mode(
+            "append").parquet(f"{scratch}/events")
+    opened = []
+
+    def objects():
+        opened.append(len(opened) + 1)
+        rows = [(i, "b", f"in/{i}.csv", time, 1, b"a\n1\n") for i in opened]
+        return spark.createDataFrame(rows, schema)
+
+    source = spark.readStream.schema("event_id long, received_at timestamp, payload string").option("maxFilesPerTrigger", 1)
+    convert_arrivals(source.parquet(f"{scratch}/events"), objects, f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+    assert {r.source_key for r in spark.read.parquet(f"{scratch}/out/records").collect()} == {"in/1.csv", "in/2.csv"}
