@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -61,12 +63,31 @@ EXTRA_TARGETS = [
 SUM_TYPE = "decimal(22,2)"
 
 
+#: Digits in all, and decimals, that the sales schema declares for its amounts.
+AMOUNTS = {"unit_price": (10, 2), "discount_pct": (5, 4), "revenue": (12, 2)}
+TARGET_AMOUNTS = {"target_revenue": (12, 2)}
+
+
+def exact_revenue(quantity: Column, unit_price: Column, discount: Column) -> Column:
+    """quantity x price x (1 - discount), of any size."""
+    return quantity.cast("decimal(10,0)") * unit_price * (F.lit(1) - discount)
+
+
 def line_revenue(quantity: Column, unit_price: Column, discount: Column) -> Column:
-    """quantity x price x (1 - discount), exact, rounded to cents with halves away from zero."""
-    exact = quantity.cast("decimal(10,0)") * unit_price.cast("decimal(10,2)") * (
-        F.lit(1) - discount.cast("decimal(5,4)")
-    )
-    return F.round(exact, 2).cast("decimal(12,2)")
+    """The exact revenue rounded to cents with halves away from zero."""
+    return F.round(exact_revenue(quantity, unit_price, discount), 2).cast("decimal(12,2)")
+
+
+def too_large(amount: Column, digits: int, decimals: int) -> Column:
+    """Whether an amount, rounded to ``decimals``, needs more than ``digits`` digits; false for null."""
+    limit = F.lit(Decimal(10 ** (digits - decimals)))
+    return F.coalesce(F.abs(F.round(amount, decimals)) >= limit, F.lit(False))
+
+
+def _amounts() -> dict[str, Column]:
+    discount = F.coalesce(F.col("discount_pct"), F.lit(0))
+    revenue = exact_revenue(F.col("quantity"), F.col("unit_price"), discount)
+    return {"unit_price": F.col("unit_price"), "discount_pct": discount, "revenue": revenue}
 
 
 def flag_sale_lines(
@@ -98,19 +119,23 @@ def flag_sale_lines(
     )
     lines = copies_once(order_lines).join(customers, "customer_id", "left")
     lines = lines.join(prods, "product_id", "left").join(reps, "sales_rep_id", "left")
+    oversized = {name: too_large(amount, *AMOUNTS[name]) for name, amount in _amounts().items()}
     reasons = F.array_compact(
         F.array(
             F.when(F.col("_customer_found").isNull(), F.lit("unknown customer_id")),
             F.when(F.col("_product_found").isNull(), F.lit("unknown product_id")),
             F.when(F.col("_rep_found").isNull(), F.lit("unknown sales_rep_id")),
             F.when(F.col("quantity").isNull(), F.lit("missing quantity")),
+            *[F.when(flag, F.lit(f"{name} too large")) for name, flag in oversized.items()],
         )
     )
-    usable = (
+    complete = (
         F.col("_customer_found").isNotNull() & F.col("_product_found").isNotNull()
         & F.col("_rep_found").isNotNull() & F.col("quantity").isNotNull()
     )
-    return lines.withColumn("usable", usable).withColumn("reasons", F.when(~usable, reasons)).drop(
+    usable = complete & ~reduce(or_, oversized.values())
+    flags = {"complete": complete, "usable": usable, "reasons": F.when(~usable, reasons)}
+    return lines.withColumns(flags).drop(
         "_customer_found", "_product_found", "_rep_found"
     )
 
@@ -139,6 +164,30 @@ def rejected_lines(flagged: DataFrame) -> DataFrame:
     )
 
 
+def _precision(rows: DataFrame, table_name: str, amounts: dict[str, Column], declared: dict[str, tuple]) -> DataFrame:
+    found = rows.agg(*[
+        F.struct(
+            F.lit(table_name).alias("table_name"), F.lit(name).alias("column_name"),
+            F.count(amount).alias("amounts"),
+            F.max(F.abs(F.round(amount, declared[name][1]))).cast("decimal(38,4)").alias("largest"),
+            F.count_if(too_large(amount, *declared[name])).alias("too_large"),
+        ).alias(name)
+        for name, amount in amounts.items()
+    ])
+    return found.select(F.inline(F.array(*amounts)))
+
+
+def precision_check(flagged: DataFrame, targets: DataFrame) -> DataFrame:
+    """Per amount column: its values, the largest, and how many exceed the declared precision.
+
+    Sales amounts are those of the lines of :func:`flag_sale_lines` that lack nothing,
+    whatever their size.
+    """
+    sold = _precision(flagged.filter("complete"), "sales", _amounts(), AMOUNTS)
+    aims = {name: F.col(name) for name in TARGET_AMOUNTS}
+    return sold.unionByName(_precision(copies_once(targets), "monthly_targets", aims, TARGET_AMOUNTS))
+
+
 def sales_lines(
     order_lines: DataFrame, shoppers: DataFrame, products: DataFrame, sales_reps: DataFrame
 ) -> DataFrame:

@@ -96,6 +96,11 @@ TEXT_LIMITS = {
 }
 
 
+def sales_precision_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many amounts of the sales and target tables exceed their declared precision."""
+    return sales.precision_check(_flagged(spark, data_dir), table(spark, data_dir, "monthly_targets"))
+
+
 def sales_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     names = ["order_lines", "products", "sales_reps", "shoppers", "monthly_targets"]
     tables = {n: table(spark, data_dir, n) for n in names}
@@ -178,6 +183,19 @@ SELECT sale_id, order_id, sale_date, customer_id, product_id, sales_rep_id, quan
 FROM f WHERE NOT (c AND p AND r AND quantity IS NOT NULL)
 """
 
+#: Amounts per column of the loaded sales and the targets, their largest, and those too large.
+SALES_PRECISION_CHECK_SQL = f"""
+WITH a AS (
+  SELECT 'sales' AS table_name, 'unit_price' AS column_name, CAST(unit_price AS DECIMAL(38,4)) AS v, 8 AS digits
+  FROM ({SALES_LINES_SQL})
+  UNION ALL SELECT 'sales', 'discount_pct', discount_pct, 1 FROM ({SALES_LINES_SQL})
+  UNION ALL SELECT 'sales', 'revenue', revenue, 10 FROM ({SALES_LINES_SQL})
+  UNION ALL SELECT 'monthly_targets', 'target_revenue', target_revenue, 10 FROM (SELECT DISTINCT * FROM monthly_targets))
+SELECT table_name, column_name, COUNT(v) AS amounts, MAX(ABS(v)) AS largest,
+       COUNT(*) FILTER (WHERE ABS(v) >= 10 ** digits) AS too_large
+FROM a GROUP BY 1, 2
+"""
+
 MONTHLY_TREND_SQL = f"""
 WITH sales AS ({SALES_LINES_SQL}),
 monthly AS (

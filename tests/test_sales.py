@@ -24,6 +24,7 @@ ORACLE_JOBS = [
     ("reconcile_targets", plans.reconcile_targets, plans.RECONCILE_TARGETS_SQL),
     ("reconcile_gaps", plans.reconcile_gaps, plans.RECONCILE_GAPS_SQL),
     ("sales_constraint_check", plans.sales_constraint_check, plans.SALES_CONSTRAINT_CHECK_SQL),
+    ("sales_precision_check", plans.sales_precision_check, plans.SALES_PRECISION_CHECK_SQL),
 ]
 
 
@@ -156,3 +157,22 @@ def test_generated_customers_repeat_no_name_early(spark):
     assert sorted(r.customer_id for r in got) == list(range(1, 13))
     assert len({r.customer_name for r in got if r.customer_id <= 6}) == 6
     assert {(r.customer_city, r.customer_state) for r in got} <= {("Rome", "LZ"), ("Turin", "PM")}
+
+
+def test_oversized_revenue_is_set_aside(spark):
+    day = dt.date(2024, 1, 1)
+    lines = spark.createDataFrame(
+        [(1, 1, day, 1, 1, 1, 2, None), (2, 1, day, 1, 1, 1, 2_000_000_000, Decimal("0.5000"))],
+        "sale_id long, order_id long, sale_date date, customer_id long, product_id int, sales_rep_id int, "
+        "quantity int, discount_pct decimal(5,4)")
+    shoppers = spark.createDataFrame([(1, "n", "c", "s", "g")], "customer_id long, customer_name string, "
+                                     "customer_city string, customer_state string, customer_segment string")
+    products = spark.createDataFrame([(1, "p", "c", "s", Decimal("50.00"))], "product_id int, product_name string, "
+                                     "category string, subcategory string, unit_price decimal(10,2)")
+    reps = spark.createDataFrame([(1, "r", "x")], "sales_rep_id int, sales_rep_name string, region string")
+    flagged = sales.flag_sale_lines(lines, shoppers, products, reps)
+    assert [(r.sale_id, r.revenue) for r in sales.typed_sales(flagged).collect()] == [(1, Decimal("100.00"))]
+    assert [(r.sale_id, r.reasons) for r in sales.rejected_lines(flagged).collect()] == [(2, ["revenue too large"])]
+    targets = spark.createDataFrame([], "target_revenue decimal(12,2)")
+    got = {r.column_name: (r.amounts, r.largest, r.too_large) for r in sales.precision_check(flagged, targets).collect()}
+    assert got["revenue"] == (2, Decimal("50000000000.0000"), 1) and got["target_revenue"] == (0, None, 0)
