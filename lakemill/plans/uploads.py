@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemill.operators import ingest
+from lakemill.operators.joins import broadcast_if_small
 from lakemill.operators.sequence import positions_within_groups
 from lakemill.operators.typed_csv import typed_table
 from lakemill.session import job_dir
@@ -90,43 +93,48 @@ def csv_to_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The records are parsed once into a Parquet table in the shared folder; the JSON
     Lines outputs (one folder per output name, lines in record order) and the
-    manifest are written from it.  A rerun replaces every output and adds none.
-    Returns the records table.
+    manifest are written from it.  A rerun replaces all outputs, also those of uploads
+    that are gone; the records table is each run's own, so an earlier result stays
+    readable.  Of uploads that share an output name, the latest is written; the manifest
+    marks the others as not ``written``.  Returns the records table.
     """
     out = job_dir(spark, "csv_to_jsonl")
+    records_path = f"{out}/records-{uuid.uuid4().hex}"
     objs = objects(spark, data_dir)
     records = _converted(objs).select(
         "upload_id", "output_key", "record_no", "record", F.size("fields").alias("fields"),
         F.size("header").alias("header_fields"),
     )
-    records.write.mode("overwrite").parquet(f"{out}/records")
-    written = spark.read.parquet(f"{out}/records")
-    write_outputs(written, f"{out}/outputs")
-    counts = written.groupBy("upload_id").agg(
+    records.write.parquet(records_path)
+    converted = spark.read.parquet(records_path)
+    counts = converted.groupBy("upload_id").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col("fields") > F.col("header_fields")).alias("truncated_rows")
     )
     meta = ingest.csv_versions(objs).select(
         "upload_id", F.col("object_key").alias("source_key"),
         ingest.output_key(F.col("object_key"), F.col("uploaded_at"), ingest.session_zone(objs)).alias("output_key"),
+        "uploaded_at",
     )
-    manifest = meta.join(counts, "upload_id", "left").select(
-        "upload_id", "source_key", "output_key",
+    latest = meta.groupBy("output_key").agg(F.max(F.struct("uploaded_at", "upload_id"))["upload_id"].alias("upload_id"))
+    latest = latest.select("upload_id", F.lit(True).alias("written"))
+    write_outputs(converted.join(broadcast_if_small(latest), "upload_id"), f"{out}/outputs")
+    manifest = meta.join(counts, "upload_id", "left").join(latest, "upload_id", "left").select(
+        "upload_id", "source_key", "output_key", F.coalesce("written", F.lit(False)).alias("written"),
         F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
         F.coalesce("truncated_rows", F.lit(0)).cast("bigint").alias("truncated_rows"),
     )
     write_jsonl(manifest, f"{out}/manifest")
-    return written.select("upload_id", "output_key", "record_no", "record")
+    return converted.select("upload_id", "output_key", "record_no", "record")
 
 
 def write_outputs(records: DataFrame, path: str) -> None:
-    """Write each output name's JSON lines in record order, replacing only the outputs
-    present in ``records`` (dynamic partition overwrite)."""
+    """Write each output name's JSON lines in record order, replacing all earlier outputs."""
     (
         records.select("output_key", "record_no", "record")
         .sortWithinPartitions("output_key", "record_no")
         .select("output_key", "record")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("output_key")
         .text(path)
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lakemill.operators import ingest
 from lakemill.plans import streams, uploads
+from lakemill.session import job_dir
 from tests import brute_ingest as brute
 
 UTC = dt.timezone.utc
@@ -360,3 +361,19 @@ def test_quarantine_matches_sql_on_bad_messages(spark, scratch):
     con = duck(scratch)
     assert_same(got, con, uploads.EVENT_QUARANTINE_SQL)
     assert_same(uploads.object_event_records(spark, scratch), con, uploads.OBJECT_EVENT_RECORDS_SQL)
+
+
+def test_json_lines_outputs_of_two_runs(spark, tmp_path):
+    """Two uploads of one second share an output; a second folder replaces all outputs."""
+    second = dt.datetime(2026, 8, 3, 7, 0, 0, tzinfo=dt.timezone.utc)
+    schema = "upload_id long, bucket string, object_key string, uploaded_at timestamp, size long, body binary"
+    first = [(9, "b", "in/x.csv", second, 1, b"a\nold\n"),
+             (5, "b", "in/x.csv", second.replace(microsecond=500_000), 1, b"a\nnew\n")]
+    for name, rows in (("one", first), ("two", [(7, "b", "in/y.csv", second, 1, b"a\nother\n")])):
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}/csv_objects.parquet")
+    outputs = job_dir(spark, "csv_to_jsonl", "outputs")
+    earlier = uploads.csv_to_jsonl(spark, f"{tmp_path}/one")
+    assert [r.value for r in spark.read.text(outputs).collect()] == ['{"a":"new"}']
+    uploads.csv_to_jsonl(spark, f"{tmp_path}/two")
+    assert [r.value for r in spark.read.text(outputs).collect()] == ['{"a":"other"}']
+    assert sorted(r.upload_id for r in earlier.collect()) == [5, 9]
