@@ -15,6 +15,7 @@ JOBS = [
     sales.sales_load, sales.sales_rejected_lines, sales.sales_incremental_load, sales.monthly_trend,
     sales.top_products_per_category, sales.reconcile_targets, sales.reconcile_gaps,
     sales.region_category_monthly_revenue, sales.derive_monthly_targets, sales.sales_constraint_check,
+    sales.sales_precision_check,
     sales.seed_order_lines, sales.seed_shoppers,
     sensors.reading_scores, sensors.late_readings, sensors.anomaly_summary, sensors.device_report,
     sensors.late_delay_histogram, sensors.worst_outliers, sensors.arrival_preview, sensors.device_series,
