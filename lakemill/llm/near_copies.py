@@ -9,8 +9,9 @@ estimate leaves room for a link are confirmed on their full sets.
 Texts with equal sets are one node, so a group of exact copies costs one row.  Within a
 band's bucket the members are first compared with one of them, the centre, which links
 most of a group of near-copies with one row each.  Members that are still apart
-afterwards are compared with all others in blocks, first by packed signatures, then by
-full sets.  So no task holds a whole group, and no table of all pairs is ever written.
+afterwards, the strays, are compared with all others, first by packed signatures, then by
+full sets.  For this the members are dealt into blocks, and each pair of blocks meets on its
+own.  So no task needs a whole group at once, and no table of all pairs is ever written.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ BANDS = MINIMA // BAND_ROWS
 FIELDS = 0x5555555555555555
 #: The estimate's standard error at a similarity of 0.8 is 0.03; candidates may fall short by five.
 SLACK = 0.15
-#: Members of a bucket that one task compares at a time.
+#: Members of a block; two blocks are compared at a time.
 BLOCK_ROWS = 1024
 
 _random = np.random.default_rng(20)
@@ -135,25 +136,46 @@ def _pair(columns: tuple[str, str], rows: list[np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], list(columns))
 
 
+def in_block_pairs(rows: DataFrame) -> DataFrame:
+    """Deal each group's rows into blocks, and copy each to all pairs of blocks in which it has to meet others.
+
+    A group has ``members`` rows, of which ``strays`` are outside its ``main`` component.  Strays
+    and others have blocks of their own.  Every stray meets every other row in exactly one
+    ``block`` (a pair of blocks); rows of the main component do not meet each other.
+    ``side`` is 1 in the pair's first block, which holds strays, -1 in its second, and 0 if both are one.
+    """
+    stray = F.col("component") != F.col("main")
+    first = F.ceil(F.col("strays") / BLOCK_ROWS).cast("long")
+    every = first + F.ceil((F.col("members") - F.col("strays")) / BLOCK_ROWS).cast("long")
+    place = F.xxhash64("node")
+    dealt = rows.withColumn("_home", F.when(stray, F.pmod(place, first)).otherwise(first + F.pmod(place, every - first)))
+    dealt = dealt.withColumn("_every", every).where(first > 0)
+    dealt = dealt.withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), F.when(stray, every).otherwise(first) - 1)))
+    pair = F.least("_home", "_other") * F.col("_every") + F.greatest("_home", "_other")
+    side = F.signum(F.col("_other") - F.col("_home")).cast("int")
+    return dealt.withColumn("block", pair).withColumn("side", side).drop("_home", "_every", "_other")
+
+
 def _close_by_signature(room: float):
-    """Of each bucket's block, the members that may have a link to another component."""
+    """Of each bucket's pairs of blocks, the members that may have a link to another component."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = []
         for group in _groups(batches, ["bucket", "block"]):
             node, component = group.column("node").to_numpy(), group.column("component").to_numpy()
             packed = [group.column(f"p{k}").to_numpy().view(np.uint64) for k in range(MINIMA // 32)]
-            stray = np.flatnonzero(component != group.column("main").to_numpy())
+            side = group.column("side").to_numpy()
+            stray, others = np.flatnonzero(side >= 0), np.flatnonzero(side <= 0)
             close = np.zeros(len(node), dtype=bool)
             for some in np.array_split(stray, len(stray) // 256 + 1):
-                differing = np.zeros((len(some), len(node)), dtype=np.uint16)
+                differing = np.zeros((len(some), len(others)), dtype=np.uint16)
                 for p in packed:
-                    x = p[some][:, None] ^ p[None, :]
+                    x = p[some][:, None] ^ p[others][None, :]
                     differing += np.bitwise_count((x | (x >> np.uint64(1))) & np.uint64(FIELDS))
-                apart = component[some][:, None] != component[None, :]
+                apart = component[some][:, None] != component[others][None, :]
                 hit = apart & (estimated_similarity(differing) >= room)
                 close[some] |= hit.any(1)
-                close |= hit.any(0)
+                close[others] |= hit.any(0)
             if close.any():
                 found.append(np.stack([group.column("main").to_numpy()[close], node[close]], 1))
             if len(found) > 1000:
@@ -166,7 +188,7 @@ def _close_by_signature(room: float):
 
 
 def _links_between_components(percent: int):
-    """Exact links from each stray to every other component that it meets in its block, one for each."""
+    """Exact links from each stray to every other component that it meets in a pair of blocks, one for each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups(batches, ["main", "block"]):
@@ -174,10 +196,13 @@ def _links_between_components(percent: int):
             lists = group.column("shingles").combine_chunks()
             sizes, flat = pc.list_value_length(lists).to_numpy(), lists.flatten().to_numpy()
             edges = np.concatenate([[0], np.cumsum(sizes)])
-            order = np.argsort(flat, kind="stable")
-            ranked, owner = flat[order], np.repeat(np.arange(len(node)), sizes)[order]
+            side = group.column("side").to_numpy()
+            owner = np.repeat(np.arange(len(node)), sizes)
+            order = np.flatnonzero(side[owner] <= 0)
+            order = order[np.argsort(flat[order], kind="stable")]
+            ranked, owner = flat[order], owner[order]
             links = []
-            for s in np.flatnonzero(component != group.column("main").to_numpy()):
+            for s in np.flatnonzero(side >= 0):
                 own = flat[edges[s] : edges[s + 1]]
                 first, last = np.searchsorted(ranked, own, "left"), np.searchsorted(ranked, own, "right")
                 n = last - first
@@ -249,13 +274,6 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
         both = both.select("a", "b", common.alias("common"), (F.size("s_a") + F.size("s_b")).alias("total"))
         return both.where(100 * F.col("common") >= percent * (F.col("total") - F.col("common"))).select("a", "b")
 
-    def in_blocks(rows: DataFrame) -> DataFrame:
-        """Deal each group's rows over blocks.  A stray, outside the main component, goes to every block."""
-        blocks = F.ceil(F.col("members") / BLOCK_ROWS).cast("int")
-        home = F.array(F.pmod(F.xxhash64("node"), blocks).cast("int"))
-        everywhere = F.sequence(F.lit(0), blocks - 1)
-        return rows.withColumn("block", F.explode(F.when(F.col("component") != F.col("main"), everywhere).otherwise(home)))
-
     # First links: every member against its bucket's centre.
     stars = members.where("node <> centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
     stars = stars.join(side("a"), "a").join(side("b"), "b")
@@ -270,22 +288,24 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     # Then the buckets that still hold several components: who may be close to another one?
     labelled = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     labelled = saved(labelled, "labelled")
-    mixed = labelled.groupBy("bucket").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"),
-        F.max(F.when(F.col("node") == F.col("centre"), F.col("component"))).alias("main"),
+    parts = labelled.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.max(F.col("node") == F.col("centre")).alias("central"))
+    mixed = parts.groupBy("bucket").agg(
+        F.max(F.when(F.col("central"), F.col("component"))).alias("main"),
+        F.sum(F.when(F.col("central"), 0).otherwise(F.col("n"))).alias("strays"),
     )
-    mixed = saved(mixed.where("low <> high").select("bucket", "main"), "mixed")
-    apart = in_blocks(labelled.join(mixed, "bucket")).join(signed, "node")
-    apart = apart.select("bucket", "block", "main", "node", "component",
+    mixed = saved(mixed.where("strays > 0"), "mixed")
+    apart = in_block_pairs(labelled.join(mixed, "bucket")).join(signed, "node")
+    apart = apart.select("bucket", "block", "side", "main", "node", "component",
                          *[F.col("packed")[k].alias(f"p{k}") for k in range(MINIMA // 32)])
     apart = apart.repartition("bucket", "block").sortWithinPartitions("bucket", "block")
     close = saved(apart.mapInArrow(_close_by_signature(room), "main long, node long").distinct(), "close")
 
     # These meet once more, by the component that they are apart from, with their full sets.
     sets = full_sets(close.select("node"))
-    sizes = saved(close.groupBy("main").agg(F.count("*").alias("members")), "sizes")
-    close = close.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    close = in_blocks(close.join(sizes, "main")).join(sets, "node").select("main", "block", "node", "component", "shingles")
+    close = saved(close.join(found, "node", "left").withColumn("component", F.coalesce("component", "node")), "close")
+    sizes = close.groupBy("main").agg(F.count("*").alias("members"), F.count_if(F.col("component") != F.col("main")).alias("strays"))
+    close = in_block_pairs(close.join(saved(sizes, "sizes"), "main")).join(sets, "node")
+    close = close.select("main", "block", "side", "node", "component", "shingles")
     close = close.repartition("main", "block").sortWithinPartitions("main", "block")
     late = saved(close.mapInArrow(_links_between_components(percent), "a long, b long"), "late")
     found = saved(connected_components(links.union(late)), "components")

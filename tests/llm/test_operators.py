@@ -8,11 +8,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from lakemill.llm import near_copies as near_copies_module
 from lakemill.llm.decontamination import drop_contaminated, find_items
 from lakemill.llm.language_model import score_texts
 from lakemill.llm.licenses import scan_licences
 from lakemill.llm.mixing import mix_sources, take_mix
-from lakemill.llm.near_copies import drop_near_copies, near_copies
+from lakemill.llm.near_copies import drop_near_copies, in_block_pairs, near_copies
 from lakemill.llm.personal_data import find_personal_data, redact
 from lakemill.llm.preferences import format_preferences
 from lakemill.llm.quality_trees import score_quality
@@ -60,6 +61,26 @@ def test_near_copies_match_brute_force(docs):
     assert sorted(map(tuple, near_copies(docs, width=2).collect()), key=str) == sorted(want, key=str)
 
 
+def test_strays_meet_all_others_once_in_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_copies_module, "BLOCK_ROWS", 50)
+    for strays in (400, 30):
+        rows = spark.range(600).selectExpr("id AS node", f"IF(id < {strays}, id, 1000) AS component", "1000L AS main", "600L AS members", f"{strays}L AS strays")
+        met: dict = {}
+        for r in in_block_pairs(rows).collect():
+            met.setdefault(r.block, []).append((r.node, r.side))
+        assert max(map(len, met.values())) < 200
+        pairs = [(a, b) for some in met.values() for a, s in some if s >= 0 for b, t in some if t <= 0 and (s or a < b)]
+        assert len(pairs) == len({frozenset(p) for p in pairs}) == strays * (strays - 1) // 2 + strays * (600 - strays)
+
+
+def test_template_pages_are_linked_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_copies_module, "BLOCK_ROWS", 8)
+    shared = prose(1, 280)  # each page shares about 70% with the others, and far more with one twin
+    pages = [(k, " ".join(shared + [f"p{k % 40}x{i}" for i in range(58)] + [f"own{k}"])) for k in range(80)]
+    found = near_copies(spark.createDataFrame(pages, "doc_id long, text string"), width=1).collect()
+    assert {r.doc_id: r.component_id for r in found} == {k: k % 40 for k in range(80)}
+
+
 def test_one_row_of_each_group_stays(docs, empty):
     left = drop_near_copies(docs)
     assert left.columns == docs.columns
