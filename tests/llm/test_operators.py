@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lakemill.llm import near_copies as near_copies_module
 from lakemill.llm.decontamination import drop_contaminated, find_items
 from lakemill.llm.language_model import score_texts
-from lakemill.llm.licenses import scan_licences
+from lakemill.llm.licenses import FULL_TEXTS, scan_licences
 from lakemill.llm.mixing import mix_sources, take_mix
 from lakemill.llm.near_copies import drop_near_copies, in_block_pairs, near_copies
 from lakemill.llm.personal_data import find_personal_data, redact
@@ -169,6 +169,20 @@ def test_licences_come_from_the_nearest_directory(spark):
                    6: (None, None), 7: ("Apache-2.0", None)}
 
 
+def test_full_licence_texts_and_headers(spark):
+    # The copyright holders and sources are made up for the test.
+    owner = "Copyright (c) 2020 Example Person\n\n"
+    header = ("# This program is free software; you can redistribute it and/or modify\n# it under the terms of the GNU General Public"
+              " License as published by\n# the Free Software Foundation; either version {} of the License, or\n# (at your option) any later version.\n\nimport os\n")
+    commented = "".join(f" * {line}\n" for line in (owner + FULL_TEXTS["BSD-2-Clause"]).splitlines()) + "int main() { return 0; }\n" * 300
+    cases = [(name, owner + text) for name, text in FULL_TEXTS.items()]
+    cases += [("GPL-2.0", header.format(2)), ("GPL-3.0", header.format(3)), ("BSD-2-Clause", commented)]
+    cases += [(None, "The warranty of the car covers the engine. " * 40)]
+    cases += [(None, " ".join(prose(k, 200))) for k in range(100)]
+    files = spark.createDataFrame([(k, f"d{k}/LICENSE", text) for k, (_, text) in enumerate(cases)], "doc_id long, path string, text string")
+    assert [r.licence for r in scan_licences(files).orderBy("doc_id").collect()] == [name for name, _ in cases]
+
+
 def test_licence_scan_of_one_long_line(spark):
     line = "word " * 400_000 + "end. Licensed under CC BY 4.0. " + "more " * 1000
     files = spark.createDataFrame([(1, "a/x.txt", line)], "doc_id long, path string, text string")
