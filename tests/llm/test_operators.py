@@ -142,6 +142,8 @@ def test_text_probabilities(docs, empty):
     rows = {r.doc_id: r for r in score_texts(docs).collect()}
     assert rows[4].n_tokens == 1 and rows[4].score < 0
     assert rows[3].n_tokens == 301 and rows[3].score < rows[8].score
+    assert rows[8].n_bytes == 3 and rows[8].bits_per_byte == pytest.approx(-rows[8].score / 3 / 0.30103, rel=1e-5)
+    assert rows[4].n_bytes == rows[6].n_bytes == 0 and rows[4].bits_per_byte is rows[6].bits_per_byte is None
     assert score_texts(empty).count() == 0
 
 
