@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakemill.llm.decontamination import find_items
 from lakemill.llm.language_model import score_texts
 from lakemill.llm.mixing import mix_sources
 from lakemill.llm.near_copies import near_copies
+from lakemill.llm.packing import pack_documents
 from lakemill.llm.personal_data import find_personal_data
 from lakemill.llm.quality_trees import score_quality
 from lakemill.llm.quality_votes import judge_quality
+from lakemill.llm.ranked_search import rank_documents
 from lakemill.llm.url_rules import judge_urls
 from lakemill.sources.tables import table
 
@@ -54,3 +59,19 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """How probable each document is under models of the whole corpus."""
     return score_texts(table(spark, data_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return rank_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of every document lies in sequences of 2,048 tokens, with a checksum of its ids.
+
+    The tokenizer is ``word_bpe_49k.json`` in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = pack_documents(table(spark, data_dir, "documents"), path)
+    size = (F.octet_length("ids") / 4).cast("bigint")
+    return pieces.select("doc_id", "start", size.alias("length"), F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

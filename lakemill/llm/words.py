@@ -19,23 +19,23 @@ SEPARATORS = r"[\x20\x09-\x0D]+"
 BLOCK_BYTES = 4 << 20
 
 
-def blocks(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of about ``BLOCK_BYTES`` of text; one longer text is a slice of its own."""
+def blocks(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices of about ``size`` bytes of text; one longer text is a slice of its own."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
-        block = np.cumsum(sizes, dtype=np.int64) // BLOCK_BYTES
+        block = np.cumsum(sizes, dtype=np.int64) // size
         edges = np.flatnonzero(np.diff(block)) + 1
         for start, end in zip([0, *edges], [*edges, len(sizes)]):
             if end > start:
                 yield batch.slice(start, end - start)
 
 
-def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+def split_words(texts: pa.Array, separators: str = SEPARATORS) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The words of every text in order, and the offset of each text's first word.
 
     Text ``i`` has the words ``offsets[i]:offsets[i + 1]``; a null text has none.
     """
-    parts = pc.split_pattern_regex(pc.ascii_lower(pc.fill_null(texts, "")), SEPARATORS)
+    parts = pc.split_pattern_regex(pc.ascii_lower(pc.fill_null(texts, "")), separators)
     flat = parts.flatten()
     real = pc.not_equal(flat, "").to_numpy(zero_copy_only=False)
     before = np.concatenate([[0], np.cumsum(real)])
