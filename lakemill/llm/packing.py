@@ -22,11 +22,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemill.llm.words import blocks
+from lakemill.llm.words import blocks, split_words
 
 #: Most windows that a task keeps open; beyond, they are filled up and closed early.
 OPEN_WINDOWS = 20_000
 
+#: Most words whose ids a task remembers; beyond, it starts anew.
+KNOWN_WORDS = 500_000
+
 #: Pieces in an output batch.
 BATCH_PIECES = 2_000
 
@@ -82,16 +85,48 @@ class Levels:
                     window = []
 
 
-def _packer(tokenizer: str, length: int, end_id: int):
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Piece]]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
+class Encoder:
+    """Token ids of whole texts.  With ``by_word``, each different word is encoded once."""
+
+    def __init__(self, tokenizer: str, by_word: bool):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 
-        encoder, levels, opened = Tokenizer.from_str(tokenizer), Levels(length), 0
+        self.encode, self.by_word = Tokenizer.from_str(tokenizer).encode_batch_fast, by_word
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.ids, self.edges = np.empty(0, dtype="<u4"), np.zeros(1, dtype=np.int64)
+
+    def texts(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        if not self.by_word:
+            for found in self.encode([text or "" for text in texts.to_pylist()], add_special_tokens=False):
+                yield np.array(found.ids, dtype="<u4")
+            return
+        words, offsets = split_words(texts, lower=False)
+        if len(self.known) > KNOWN_WORDS:
+            self.forget()
+        distinct = words.dictionary.to_pylist()
+        new = [word for word in distinct if word not in self.known]
+        found = [encoding.ids for encoding in self.encode(new, add_special_tokens=False)]
+        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+        self.ids = np.concatenate([self.ids, *[np.array(ids, dtype="<u4") for ids in found]])
+        self.edges = np.concatenate([self.edges, self.edges[-1] + np.cumsum([len(ids) for ids in found], dtype=np.int64)])
+        place = np.array([self.known[word] for word in distinct], dtype=np.int64)[words.indices.to_numpy()]
+        start, size = self.edges[place], self.edges[place + 1] - self.edges[place]
+        ends = np.concatenate([[0], np.cumsum(size)])
+        ids = self.ids[np.repeat(start - ends[:-1], size) + np.arange(ends[-1])]
+        for low, high in zip(ends[offsets[:-1]], ends[offsets[1:]]):
+            yield ids[low:high]
+
+
+def _packer(tokenizer: str, length: int, end_id: int, by_word: bool):
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Piece]]:
+        encoder, levels = Encoder(tokenizer, by_word), Levels(length)
         for block in blocks(batches, size=1 << 20):
-            texts = [text or "" for text in block.column("text").to_pylist()]
-            for doc, found in zip(block.column("doc_id").to_pylist(), encoder.encode_batch_fast(texts, add_special_tokens=False)):
-                ids = np.array([*found.ids, end_id], dtype="<u4")
+            for doc, found in zip(block.column("doc_id").to_pylist(), encoder.texts(block.column("text"))):
+                ids = np.append(found, np.array([end_id], dtype="<u4"))
                 whole = len(ids) // length * length
                 for start in range(0, whole, length):
                     yield [(doc, start, ids[start : start + length], len(ids))]
@@ -120,10 +155,14 @@ def _packer(tokenizer: str, length: int, end_id: int):
     return pack
 
 
-def pack_documents(documents: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 1) -> DataFrame:
+def pack_documents(
+    documents: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 1, by_word: bool = False
+) -> DataFrame:
     """Deal the token ids of all documents into sequences of ``length``, one row per piece.
 
     ``tokenizer`` is the path of a tokenizer's JSON file, read here and sent to the tasks.
+    With ``by_word``, which is several times faster, words are encoded apart; this is right only
+    for tokenizers that drop white space and join nothing across it.
     ``end_id`` closes every document; a null or empty text is that id alone.  A piece has its
     document's ``doc_id``, the ``start`` of the piece in the document, its ``ids`` (unsigned
     32-bit, little-endian), the document's ``doc_tokens``, and its place: ``sequence_id`` and
@@ -137,7 +176,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, length: int = 2048, end
     if length & (length - 1):
         raise ValueError("length must be a power of two")
     text = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    return text.mapInArrow(_packer(Path(tokenizer).read_text(encoding="utf-8"), length, end_id), _PIECES_DDL)
+    return text.mapInArrow(_packer(Path(tokenizer).read_text(encoding="utf-8"), length, end_id, by_word), _PIECES_DDL)
 
 
 def training_sequences(pieces: DataFrame) -> DataFrame:

@@ -69,9 +69,10 @@ def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in sequences of 2,048 tokens, with a checksum of its ids.
 
-    The tokenizer is ``word_bpe_49k.json`` in the folder that the environment variable TOKENIZER_DIR names.
+    The tokenizer is ``word_bpe_49k.json`` in the folder that the environment variable TOKENIZER_DIR
+    names.  It drops white space, so each word is encoded once.
     """
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = pack_documents(table(spark, data_dir, "documents"), path)
+    pieces = pack_documents(table(spark, data_dir, "documents"), path, by_word=True)
     size = (F.octet_length("ids") / 4).cast("bigint")
     return pieces.select("doc_id", "start", size.alias("length"), F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

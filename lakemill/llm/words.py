@@ -30,12 +30,13 @@ def blocks(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = BL
                 yield batch.slice(start, end - start)
 
 
-def split_words(texts: pa.Array, separators: str = SEPARATORS) -> tuple[pa.DictionaryArray, np.ndarray]:
+def split_words(texts: pa.Array, separators: str = SEPARATORS, lower: bool = True) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The words of every text in order, and the offset of each text's first word.
 
     Text ``i`` has the words ``offsets[i]:offsets[i + 1]``; a null text has none.
     """
-    parts = pc.split_pattern_regex(pc.ascii_lower(pc.fill_null(texts, "")), separators)
+    texts = pc.fill_null(texts, "")
+    parts = pc.split_pattern_regex(pc.ascii_lower(texts) if lower else texts, separators)
     flat = parts.flatten()
     real = pc.not_equal(flat, "").to_numpy(zero_copy_only=False)
     before = np.concatenate([[0], np.cumsum(real)])

@@ -50,22 +50,24 @@ def check(docs, pieces, path, length):
     return windows
 
 
-def test_round_trip_of_the_corpus(spark, sf001, path):
+@pytest.mark.parametrize("by_word", [False, True])
+def test_round_trip_of_the_corpus(spark, sf001, path, by_word):
     docs = table(spark, sf001, "documents")
-    pieces = pack_documents(docs, path)
+    pieces = pack_documents(docs, path, by_word=by_word)
     windows = check([(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()], pieces, path, 2048)
     sequences = training_sequences(pieces).collect()
     assert len(sequences) == len(windows)
     assert all(sum(s.lengths) == len(s.ids) // 4 for s in sequences)
 
 
-@pytest.mark.parametrize("most", [packing.OPEN_WINDOWS, 3])
-def test_odd_rows_and_few_open_windows(spark, monkeypatch, path, most):
+@pytest.mark.parametrize("most, by_word", [(packing.OPEN_WINDOWS, False), (3, True)])
+def test_odd_rows_and_few_open_windows(spark, monkeypatch, path, most, by_word):
     monkeypatch.setattr(packing, "OPEN_WINDOWS", most)
+    monkeypatch.setattr(packing, "KNOWN_WORDS", most)
     docs = [(1, None), (2, ""), (3, "\n\t "), (4, "word " * 5_000), (5, "a b"), (5, "a b"), (None, "no id"), (6, "日本語 ñ 🙂")]
     docs += [(10 + i, "tokens here " * (i % 37)) for i in range(300)]
     frame = spark.createDataFrame([(d, t, "x", 0) for d, t in docs], "doc_id bigint, text string, ids string, offset int").coalesce(1)
-    check(docs, pack_documents(frame, path, length=64), path, 64)
+    check(docs, pack_documents(frame, path, length=64, by_word=by_word), path, 64)
     assert pack_documents(frame.limit(0), path).count() == 0
 
 
