@@ -31,11 +31,21 @@ def arrival_delay(event_time: str = "event_time", received_at: str = "received_a
     return micros.cast("double") / F.lit(MICROS_PER_MINUTE)
 
 
+def deviation(value: str) -> Column:
+    """The sample standard deviation (n - 1), exactly 0 for equal values.
+
+    Merging partial results leaves a rounding error, so equal values could otherwise get a
+    tiny deviation, and huge z-scores with it.
+    """
+    equal = (F.min(value) == F.max(value)) & (F.count(value) > 1)
+    return F.when(equal, F.lit(0.0)).otherwise(F.stddev_samp(value))
+
+
 def _stats(df: DataFrame, key: str, value: str) -> DataFrame:
     return df.groupBy(key).agg(
         F.count(F.lit(1)).alias("readings"),
         F.avg(value).alias("mean_reading"),
-        F.stddev_samp(value).alias("std_reading"),
+        deviation(value).alias("std_reading"),
     )
 
 
@@ -113,7 +123,7 @@ def device_report(scored: DataFrame, key: str = "device_id", z: float = 3.0, min
     """Per device, in key order: mean, standard deviation, outlier and late counts."""
     per_device = scored.filter(F.col(key).isNotNull()).groupBy(key).agg(
         F.avg("reading").alias("mean_reading"),
-        F.stddev_samp("reading").alias("std_reading"),
+        deviation("reading").alias("std_reading"),
         F.count_if(is_outlier(z)).cast("bigint").alias("outliers"),
         F.count_if(is_late(minutes)).cast("bigint").alias("late"),
     )

@@ -18,8 +18,11 @@ from lakemill.sources.tables import copies_once
 #: Most (class, sex) groups whose medians are applied as a lookup; more are joined.
 MAX_LOOKUP_GROUPS = 10_000
 
+#: The ports that always have a column.
+PORTS = ("C", "Q", "S")
+
 #: Model features in training order, and the label.
-FEATURES = ["Pclass", "Sex", "Age", "SibSp", "Parch", "Fare", "Embarked_C", "Embarked_Q", "Embarked_S"]
+FEATURES = ["Pclass", "Sex", "Age", "SibSp", "Parch", "Fare", *[f"Embarked_{port}" for port in PORTS]]
 LABEL = "Survived"
 
 
@@ -103,12 +106,17 @@ def fit_imputation(rows: DataFrame) -> Imputation:
     counts = rows.filter(F.col("Embarked").isNotNull()).groupBy("Embarked").count().collect()
     # Most frequent port; among equal counts the smallest by code point.
     port = min(counts, key=lambda r: (-r["count"], r["Embarked"]))["Embarked"] if counts else None
-    levels = sorted(r["Embarked"] for r in counts)
+    levels = sorted({r["Embarked"] for r in counts} | set(PORTS))
     return Imputation(medians, port, tuple(levels), lookup)
 
 
-def apply_imputation(rows: DataFrame, fit: Imputation) -> DataFrame:
-    """Encode passengers: imputed age and port, sex as 0/1, port one-hot, ids kept.
+def apply_imputation(
+    rows: DataFrame, fit: Imputation, ports: tuple[str, ...] | None = None, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Encode passengers: imputed age and port, sex as 0/1, port one-hot, ids and ``keep`` kept.
+
+    Every port seen in fitting gets a column, or only ``ports`` if given.  Spark ignores case
+    in column names, so with ports such as ``s`` and ``S`` a column cannot be addressed by name.
 
     Group medians are looked up from the fitted values when there are few groups;
     otherwise the medians table is joined on (class, sex).
@@ -129,9 +137,10 @@ def apply_imputation(rows: DataFrame, fit: Imputation) -> DataFrame:
         )
         joined = rows.join(med, (rows["Pclass"] == med["_pc"]) & (rows["Sex"] == med["_sx"]), "left")
     port = F.coalesce(F.col("Embarked"), F.lit(fit.port))
-    onehot = [F.coalesce(port == F.lit(level), F.lit(False)).alias(f"Embarked_{level}") for level in fit.levels]
+    onehot = [F.coalesce(port == F.lit(level), F.lit(False)).alias(f"Embarked_{level}") for level in ports or fit.levels]
     return joined.select(
         F.col("PassengerId").cast("bigint"),
+        *keep,
         F.col("Survived").cast("int"),
         F.col("Pclass").cast("int"),
         F.col("Sex").eqNullSafe(F.lit("male")).cast("int").alias("Sex"),
@@ -143,10 +152,10 @@ def apply_imputation(rows: DataFrame, fit: Imputation) -> DataFrame:
     )
 
 
-def encode_passengers(passengers: DataFrame) -> DataFrame:
-    """Fit on all distinct passengers and encode them."""
+def encode_passengers(passengers: DataFrame, ports: tuple[str, ...] | None = None) -> DataFrame:
+    """Fit on all distinct passengers and encode them, with columns for ``ports`` or for every port."""
     rows = distinct_passengers(passengers)
-    return apply_imputation(rows, fit_imputation(rows))
+    return apply_imputation(rows, fit_imputation(rows), ports)
 
 
 def model_rows(features: DataFrame, columns: list[str] | None = None, label: str = LABEL) -> DataFrame:

@@ -29,11 +29,10 @@ CSV_SUFFIX = ".csv"
 OUTPUT_ROOT = "processed/"
 STAMP_FORMAT = "yyyyMMdd'T'HHmmss'Z'"
 
-#: The fields of an arrival event that are read.
-EVENT_SCHEMA = (
-    "Records array<struct<eventTime: string, "
-    "s3: struct<bucket: struct<name: string>, object: struct<key: string>>>>"
-)
+#: The fields of an arrival event's record that are read.
+EVENT_RECORD = "eventTime string, s3 struct<bucket: struct<name: string>, object: struct<key: string>>"
+#: JSON as the standard has it.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def csv_versions(objects: DataFrame, key: str = "object_key") -> DataFrame:
@@ -200,17 +199,30 @@ def manifest(objects: DataFrame, records: DataFrame) -> DataFrame:
 # --- events -------------------------------------------------------------------------------
 
 
+def is_json(text: Column) -> Column:
+    """Whether the whole text is one JSON value.
+
+    A parser stops after the first value and would miss what follows.  So the text is put
+    into an array before its own digest, and the array must end there, with two elements.
+    """
+    sealed = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), F.md5(text), F.lit('"]')), "array<string>", STRICT_JSON)
+    return F.coalesce((F.size(sealed) == 2) & (F.get(sealed, F.lit(1)) == F.md5(text)), F.lit(False))
+
+
 def parse_events(events: DataFrame) -> DataFrame:
-    """Distinct events with their parsed payload (``parsed`` is null when it does not
-    parse or has no Records array)."""
-    ev = copies_once(events)
-    parsed = F.from_json(F.col("payload"), EVENT_SCHEMA)
-    return ev.withColumn("parsed", F.when(parsed.getField("Records").isNotNull(), parsed))
+    """Distinct events with their ``records``, each as JSON text (null when the payload is
+    not valid JSON or has no Records array)."""
+    payload = F.when(is_json(F.col("payload")), F.col("payload"))
+    records = F.from_json(payload, "Records array<string>", STRICT_JSON)["Records"]
+    return copies_once(events).withColumn("records", records)
 
 
 def event_records(parsed_events: DataFrame, csv_only: bool = True) -> DataFrame:
-    """One row per record of each parsed event: position, bucket, decoded key, time."""
-    rec = parsed_events.select("event_id", F.posexplode("parsed.Records").alias("record_no", "r"))
+    """One row per record of each parsed event: position, bucket, decoded key, time.
+
+    Records are parsed one by one, so one that is no object does not affect the others."""
+    texts = parsed_events.select("event_id", F.posexplode("records").alias("record_no", "record"))
+    rec = texts.select("event_id", "record_no", F.from_json("record", EVENT_RECORD, STRICT_JSON).alias("r"))
     out = rec.select(
         "event_id",
         F.col("record_no").cast("int"),

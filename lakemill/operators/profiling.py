@@ -5,6 +5,10 @@ Each profile is one aggregation pass whose result is a handful of rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,25 +52,57 @@ def _as_number(df: DataFrame, col: str) -> F.Column:
     return F.col(col).cast("int").cast("double") if isinstance(dtype, T.BooleanType) else F.col(col).cast("double")
 
 
+def _pair_moments(columns: int):
+    """One task's moments of every pair of columns, over the rows where both are present."""
+
+    def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        i, j = np.triu_indices(columns)
+        for batch in batches:
+            values = np.array([c.to_numpy(zero_copy_only=False) for c in batch.columns], dtype=float)
+            if not batch.num_rows:
+                continue
+            both = ~np.isnan(values[i]) & ~np.isnan(values[j])
+            x, y = np.where(both, values[i], 0), np.where(both, values[j], 0)
+            n = both.sum(axis=1)
+            mean_x, mean_y = x.sum(axis=1) / np.maximum(n, 1), y.sum(axis=1) / np.maximum(n, 1)
+            dx, dy = np.where(both, x - mean_x[:, None], 0), np.where(both, y - mean_y[:, None], 0)
+            ends = [reduce(np.where(both, v, worst), axis=1) for v in (x, y) for reduce, worst in ((np.min, np.inf), (np.max, -np.inf))]
+            columns_out = [i, j, n, mean_x, mean_y, (dx * dy).sum(axis=1), (dx * dx).sum(axis=1), (dy * dy).sum(axis=1), *ends]
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns_out, _MOMENTS)], schema=_MOMENTS)
+
+    return moments
+
+
+_MOMENTS = pa.schema(
+    [(name, pa.int64()) for name in ("i", "j", "n")]
+    + [(name, pa.float64()) for name in ("mx", "my", "sxy", "sxx", "syy", "low_x", "high_x", "low_y", "high_y")]
+)
+
+
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Pearson correlation of every ordered pair of ``cols`` (booleans as 0/1).
+    """Pearson correlation of every ordered pair of ``cols`` (booleans as 0/1; NaN is missing).
 
     Each pair uses the rows where both are present; the result is null for fewer than
-    two such rows or a constant column.  Every row is spread into one row per
-    unordered pair, and a grouped aggregate (combined map-side) gives each pair's
-    co-moments; one wide aggregate of all pairs compiles far more slowly.
+    two such rows or a constant column.  Each batch of rows gives one small matrix of
+    moments about its own means.  The matrices are then merged about the common means, so
+    no row is multiplied, and large values lose no precision.
     """
     nums = df.select(*[_as_number(df, c).alias(c) for c in cols])
-    pairs = [
-        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(a).alias("x"), F.col(cols[j]).alias("y"))
-        for i, a in enumerate(cols)
-        for j in range(i, len(cols))
-    ]
-    spread = nums.select(F.explode(F.array(*pairs)).alias("p")).select("p.*")
-    moments = spread.groupBy("i", "j").agg(
-        F.regr_sxy("y", "x").alias("sxy"), F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy")
-    )
-    corr = F.when((F.col("sxx") > 0) & (F.col("syy") > 0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
+    ddl = ", ".join(f"{f.name} {'bigint' if pa.types.is_integer(f.type) else 'double'}" for f in _MOMENTS)
+    parts = nums.mapInArrow(_pair_moments(len(cols)), ddl).filter("n > 0")
+    # Each mean is summed as a distance from one batch's mean, which keeps it exact for constant columns.
+    pair = Window.partitionBy("i", "j")
+    for mean in ("mx", "my"):
+        near = F.min(mean).over(pair)
+        parts = parts.withColumn(f"{mean}_off", F.col(mean) - near - F.sum(F.col("n") * (F.col(mean) - near)).over(pair) / F.sum("n").over(pair))
+    merged = {
+        name: F.sum(F.col(name) + F.col("n") * F.col(f"{a}_off") * F.col(f"{b}_off")).alias(name)
+        for name, a, b in (("sxy", "mx", "my"), ("sxx", "mx", "mx"), ("syy", "my", "my"))
+    }
+    varies = (F.min("low_x") < F.max("high_x")) & (F.min("low_y") < F.max("high_y"))
+    moments = parts.groupBy("i", "j").agg(*merged.values(), varies.alias("varies"))
+    corr = F.when(F.col("varies"), F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(
+        F.col("sxy") / F.sqrt("sxx") / F.sqrt("syy")))
     names = F.array(*[F.lit(c) for c in cols])
     # Every pair appears, with a null correlation when no rows reached it.
     all_pairs = df.sparkSession.createDataFrame(

@@ -266,22 +266,34 @@ def reconcile_gaps(reconciled: DataFrame) -> DataFrame:
     ).select(*[F.col(c).cast("bigint") for c in ("cells", "matched", "without_target", "without_sales")])
 
 
-def derive_targets(
+def drawn_targets(
     sales: DataFrame, keys: list[str] | None = None, low: float = 0.85, high: float = 1.25,
     drop: float = 0.08, seed: int = 42,
 ) -> DataFrame:
-    """Stand-in targets: each monthly cell kept with probability 1 - ``drop`` and scaled
-    by a factor uniform on [low, high), drawn from a hash of the cell's key."""
+    """Stand-in targets of any size: each monthly cell kept with probability 1 - ``drop`` and
+    scaled by a factor uniform on [low, high), drawn from a hash of the cell's key."""
     keys = keys or ["region", "category"]
     cells = monthly_rollup(sales, keys)
     cell_key = F.concat_ws("|", *[F.col(k) for k in keys], F.col("month").cast("string"))
     factor = (F.lit(low) + F.lit(high - low) * uniform(seed, "factor", cell_key)).cast("decimal(10,8)")
     kept = cells.filter(uniform(seed, "keep", cell_key) >= F.lit(drop))
-    return kept.select(
-        *keys,
-        F.col("month").alias("target_month"),
-        F.round(F.col("revenue") * factor, 2).cast("decimal(12,2)").alias("target_revenue"),
-    )
+    amount = F.round(F.col("revenue") * factor, 2).alias("target_revenue")
+    return kept.select(*keys, F.col("month").alias("target_month"), amount)
+
+
+def _target_too_large() -> Column:
+    return too_large(F.col("target_revenue"), *TARGET_AMOUNTS["target_revenue"])
+
+
+def derive_targets(drawn: DataFrame) -> DataFrame:
+    """The targets of :func:`drawn_targets` that the targets schema can hold."""
+    fitting = drawn.filter(~_target_too_large())
+    return fitting.withColumn("target_revenue", F.col("target_revenue").cast("decimal(12,2)"))
+
+
+def oversized_targets(drawn: DataFrame) -> DataFrame:
+    """The other targets of :func:`drawn_targets`, with the reason."""
+    return drawn.filter(_target_too_large()).withColumn("reason", F.lit("target_revenue too large"))
 
 
 def append_targets(targets: DataFrame, extra: list[tuple] | None = None) -> DataFrame:

@@ -64,6 +64,11 @@ def passenger_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return fx.encode_passengers(table(spark, data_dir, "passengers"))
 
 
+def _model_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The encoded passengers with the model's own columns only."""
+    return fx.encode_passengers(table(spark, data_dir, "passengers"), fx.PORTS)
+
+
 def age_imputation_histogram(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
     before = passengers(spark, data_dir).select("Age")
     after = passenger_features(spark, data_dir).select("Age")
@@ -71,7 +76,7 @@ def age_imputation_histogram(spark: SparkSession, data_dir: str, bins: int = 30)
 
 
 def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prof.correlation_matrix(ml.with_features(passenger_features(spark, data_dir), fx.FEATURES), CORRELATED)
+    return prof.correlation_matrix(_model_features(spark, data_dir), CORRELATED)
 
 
 def survival_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +84,7 @@ def survival_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fx.model_rows(ml.with_features(passenger_features(spark, data_dir), fx.FEATURES), fx.FEATURES)
+    return fx.model_rows(_model_features(spark, data_dir), fx.FEATURES)
 
 
 def _split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
@@ -144,12 +149,8 @@ def passenger_features_train_fit(spark: SparkSession, data_dir: str) -> DataFram
     """Imputation fitted on the training split only, applied to every passenger."""
     rows = passengers(spark, data_dir)
     split = passenger_split(spark, data_dir).select("PassengerId", "split")
-    train_rows = rows.join(split.filter(F.col("split") == "train").select("PassengerId"), "PassengerId", "left_semi")
-    encoded = fx.apply_imputation(rows, fx.fit_imputation(train_rows))
-    encoded = ml.with_features(encoded, fx.FEATURES)
-    further = [c for c in encoded.columns if c.startswith("Embarked_") and c not in fx.FEATURES]
-    out = encoded.join(split, "PassengerId", "left")
-    return out.select("PassengerId", "split", fx.LABEL, *fx.FEATURES, *further)
+    rows = rows.join(split, "PassengerId", "left")
+    return fx.apply_imputation(rows, fx.fit_imputation(rows.filter(F.col("split") == "train")), keep=("split",))
 
 
 def scoring_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,7 +197,7 @@ def passenger_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     fit = fx.fit_imputation(rows)
     replace_table(fit.medians, f"{out}/age_medians")
     replace_table(fx.mode_with_counts(rows), f"{out}/port_mode")
-    replace_table(ml.with_features(fx.apply_imputation(rows, fit), fx.FEATURES), f"{out}/features")
+    replace_table(fx.apply_imputation(rows, fit, fx.PORTS), f"{out}/features")
     encoded = spark.read.parquet(f"{out}/features")
 
     matrix = prof.correlation_matrix(encoded, CORRELATED)

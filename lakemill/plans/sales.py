@@ -85,7 +85,10 @@ def reconcile_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def derive_monthly_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.append_targets(sales.derive_targets(sales_table(spark, data_dir)))
+    """Stand-in targets.  Those beyond the declared precision are written to a quarantine."""
+    drawn = sales.drawn_targets(sales_table(spark, data_dir))
+    replace_table(sales.oversized_targets(drawn), f"{job_dir(spark, 'derive_monthly_targets')}/rejected")
+    return sales.append_targets(sales.derive_targets(drawn))
 
 
 #: Length limits of the sales schema's text columns, in characters.

@@ -58,7 +58,7 @@ def object_event_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct event messages whose payload is not JSON or has no Records array."""
     parsed = ingest.parse_events(events(spark, data_dir))
-    return parsed.filter(F.col("parsed").isNull()).select("event_id", "received_at", "payload")
+    return parsed.filter(F.col("records").isNull()).select("event_id", "received_at", "payload")
 
 
 def output_key_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,10 +47,10 @@ def _not_outdated(outputs: DataFrame, out: str) -> DataFrame:
 def convert_event_batch(events: DataFrame, objects: DataFrame, out: str, batch_id: int) -> None:
     """Convert the object versions named by one batch of events."""
     parsed = ingest.parse_events(events)
-    bad = parsed.filter(F.col("parsed").isNull()).select("event_id", "received_at", "payload")
+    bad = parsed.filter(F.col("records").isNull()).select("event_id", "received_at", "payload")
     write_batch_partition(bad, f"{out}/quarantine", batch_id)
 
-    records = ingest.event_records(parsed.filter(F.col("parsed").isNotNull()))
+    records = ingest.event_records(parsed.filter(F.col("records").isNotNull()))
     versions = ingest.csv_versions(objects)
     outputs = ingest.version_outputs(ingest.event_versions(records, versions))
     outputs = _not_outdated(outputs, out).checkpoint()  # the manifest it reads is replaced below

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakemill.operators.anomalies import arrival_delay
+from lakemill.operators.anomalies import arrival_delay, deviation
 from lakemill.streaming.sinks import earlier_batches, write_batch_partition
 
 LATE_COLUMNS = ["reading_id", "device_id", "event_time", "received_at", "reading", "delay_minutes"]
@@ -62,7 +62,7 @@ def track_device_stats(
     stats = rows.groupBy("device_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("readings"),
         F.avg("reading").alias("mean_reading"),
-        F.stddev_samp("reading").alias("std_reading"),
+        deviation("reading").alias("std_reading"),
         F.count_if(F.coalesce(F.col("delay_minutes") > F.lit(minutes), F.lit(False))).cast("bigint").alias("late"),
     )
 

@@ -155,7 +155,7 @@ def test_event_quarantine_keeps_unparseable_messages(spark):
     rows = [(1, T0, good), (2, T0, good[:40]), (3, T0, '{"other": 1}'), (2, T0, good[:40])]
     events = spark.createDataFrame(rows, "event_id long, received_at timestamp, payload string")
     parsed = ingest.parse_events(events)
-    assert sorted(r.event_id for r in parsed.filter("parsed IS NULL").collect()) == [2, 3]
+    assert sorted(r.event_id for r in parsed.filter("records IS NULL").collect()) == [2, 3]
     recs = ingest.event_records(parsed).collect()
     assert [(r.event_id, r.record_no, r.object_key) for r in recs] == [(1, 0, "a.csv")]
 
@@ -377,3 +377,48 @@ def test_json_lines_outputs_of_two_runs(spark, tmp_path):
     uploads.csv_to_jsonl(spark, f"{tmp_path}/two")
     assert [r.value for r in spark.read.text(outputs).collect()] == ['{"a":"other"}']
     assert sorted(r.upload_id for r in earlier.collect()) == [5, 9]
+
+
+def test_damaged_events_are_told_from_sound_ones(spark, table_dir):
+    """Every payload of the backlog, judged and taken apart by the standard JSON parser."""
+
+    def strict(text):
+        def no(word):
+            raise ValueError(word)
+
+        try:
+            return json.loads(text, parse_constant=no)
+        except ValueError:
+            return None
+
+    backlog = spark.read.parquet(os.path.join(table_dir, "event_backlog.parquet"))
+    parsed = ingest.parse_events(backlog)
+    sound = {}
+    for r in backlog.distinct().collect():
+        value = strict(r.payload)
+        if isinstance(value, dict) and isinstance(value.get("Records"), list):
+            sound[r.event_id] = value["Records"]
+    assert {r.event_id for r in parsed.filter("records IS NOT NULL").collect()} == set(sound)
+    keys = {(r.event_id, r.record_no): r.bucket for r in ingest.event_records(parsed, csv_only=False).collect()}
+    want = {(event, k): record["s3"]["bucket"]["name"] if isinstance(record, dict) else None
+            for event, records in sound.items() for k, record in enumerate(records)}
+    assert keys == want
+
+
+def test_odd_event_payloads(spark):
+    # Made-up arrival messages for the test.
+    record = '{"eventTime":"2026-08-03T07:06:40Z","s3":{"bucket":{"name":"b"},"object":{"key":"a.csv"}}}'
+    good = f'{{"Records":[{record}]}}'
+    sound = [good, f" {good}\n", f'{{"Records":[5, {record}, null, "x", []]}}', '{"Records":[]}']
+    bad = [good + " x", good + good, good + "]", good + "] [", good.replace('"', "'"), "", "null", "5", f"[{good}]", '{"Records":NaN}',
+           json.dumps(good), "\ufeff" + good, f"{good},1", f'{good},"x"] [']
+    rows = [(i, T0, text) for i, text in enumerate(sound + bad)]
+    parsed = ingest.parse_events(spark.createDataFrame(rows, "event_id long, received_at timestamp, payload string"))
+    assert {r.event_id for r in parsed.filter("records IS NOT NULL").collect()} == set(range(len(sound)))
+    assert {(r.event_id, r.record_no) for r in ingest.event_records(parsed).collect()} == {(0, 0), (1, 0), (2, 1)}
+
+
+def test_text_scan_matches_the_standard_parser(spark, table_dir):
+    want = {(u, n): fields for u, o in _versions(table_dir).items() for n, fields in enumerate(brute.records(o["body"]))}
+    got = {(r.upload_id, r.record_no): r.fields for r in uploads.csv_text_scan(spark, table_dir).collect()}
+    assert got == want

@@ -231,3 +231,37 @@ def test_scoring_writes_rejected_requests(spark, sf001):
     valid = plans.scoring_request_validation(spark, sf001)
     assert rejected.count() == valid.filter("NOT accepted").count() > 0
     assert scored.count() + rejected.count() == valid.count()
+
+
+def test_constant_columns_never_correlate(spark):
+    ids = spark.range(20_000).repartition(7)
+    constants = {f"c{k}": F.lit(k / 10 + 0.1) for k in range(30)}
+    rows = ids.withColumns(constants).withColumn("x", F.when(F.col("id") % 3 > 0, F.col("id") + 1e9))
+    got = prof.correlation_matrix(rows, ["id", "x", *constants]).filter("corr IS NOT NULL").collect()
+    assert {(r.col_a, r.col_b): round(r.corr, 12) for r in got} == {(a, b): 1.0 for a in ("id", "x") for b in ("id", "x")}
+
+
+def test_correlations_match_numpy(spark):
+    import numpy as np
+
+    values = np.random.default_rng(5).normal(1e6, 1, (3_000, 4)) @ np.random.default_rng(6).normal(0, 1, (4, 4))
+    df = spark.createDataFrame(values.tolist(), "a double, b double, c double, d double").repartition(9)
+    want = np.corrcoef(values.T)
+    for r in prof.correlation_matrix(df, ["a", "b", "c", "d"]).collect():
+        assert abs(r.corr - want["abcd".index(r.col_a), "abcd".index(r.col_b)]) < 1e-9
+
+
+def test_port_columns_do_not_depend_on_the_data(spark, scratch):
+    # Made-up passengers: no port Q, and a port that differs from another in case only.
+    shape = ("PassengerId long, Survived int, Pclass int, Name string, Sex string, Age double, SibSp int, Parch int, "
+             "Ticket string, Fare double, Cabin string, Embarked string")
+    ports = ["S", "s", "C", None, "S"]
+    rows = [(i, i % 2, 1 + i % 3, "n", "male", 20.0 + i, 0, 0, "t", 1.0 + i, None, ports[i % 5]) for i in range(60)]
+    spark.createDataFrame(rows, shape).write.parquet(f"{scratch}/passengers.parquet")
+    features = plans.passenger_features(spark, scratch)
+    assert features.columns[8:] == ["Embarked_C", "Embarked_Q", "Embarked_S", "Embarked_s"]
+    assert {tuple(r)[8:] for r in features.collect()} == {
+        (True, False, False, False), (False, False, True, False), (False, False, False, True)}
+    assert plans.survival_correlations(spark, scratch).count() == 9
+    assert plans.passenger_split(spark, scratch).count() == 60
+    assert plans.passenger_features_train_fit(spark, scratch).count() == 60

@@ -176,3 +176,12 @@ def test_oversized_revenue_is_set_aside(spark):
     targets = spark.createDataFrame([], "target_revenue decimal(12,2)")
     got = {r.column_name: (r.amounts, r.largest, r.too_large) for r in sales.precision_check(flagged, targets).collect()}
     assert got["revenue"] == (2, Decimal("50000000000.0000"), 1) and got["target_revenue"] == (0, None, 0)
+
+
+def test_targets_too_large_for_the_schema_are_set_aside(spark):
+    rows = [("North", "Toys", dt.date(2025, m, 1), Decimal("9999999999.00")) for m in range(1, 13) for _ in range(5)]
+    rows += [("North", "Books", dt.date(2025, m, 1), Decimal("10.00")) for m in range(1, 13)]
+    drawn = sales.drawn_targets(spark.createDataFrame(rows, "region string, category string, sale_date date, revenue decimal(12,2)"), drop=0.0)
+    assert {r.category for r in sales.derive_targets(drawn).collect()} == {"Books"}
+    left = sales.oversized_targets(drawn).collect()
+    assert len(left) == 12 and {r.reason for r in left} == {"target_revenue too large"}

@@ -162,3 +162,15 @@ def test_readings_are_not_shuffled_by_device(spark, sf001):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_constant_devices_never_get_scores(spark):
+    # 0.1 cannot be summed exactly, so merged partial results differ from it by a rounding error.
+    ids = spark.range(1_500 * 200).repartition(7)
+    value = (F.col("id") % 1_500 / 10 + 0.1).alias("reading")
+    device = (F.col("id") % 1_500).cast("string").alias("device_id")
+    when = F.lit(T0).cast("timestamp_ntz")
+    rows = ids.select(F.col("id").alias("reading_id"), device, when.alias("event_time"), when.alias("received_at"), value)
+    assert an.score_readings(rows).filter("z_score IS NOT NULL").count() == 0
+    baselines = an.device_baselines(an.distinct_readings(rows))
+    assert baselines.filter("std_reading = 0").count() == 1_500
