@@ -257,3 +257,10 @@ def version_outputs(versions: DataFrame) -> DataFrame:
     return versions.groupBy("output_key").agg(
         F.max(F.struct("uploaded_at", "upload_id", "source_key", "stamp")).alias("v")
     ).select("output_key", "v.source_key", "v.stamp", "v.upload_id", "v.uploaded_at")
+
+
+def missed_versions(objects: DataFrame, events: DataFrame) -> DataFrame:
+    """The CSV object versions that no record of any readable event names."""
+    versions = csv_versions(objects)
+    named = event_versions(event_records(parse_events(events)), versions).select("upload_id").distinct()
+    return versions.join(named, "upload_id", "left_anti")

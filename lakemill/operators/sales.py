@@ -229,6 +229,24 @@ def monthly_trend(
     )
 
 
+def customer_retention(df: DataFrame) -> DataFrame:
+    """Per first month of purchase and each month from it to the last one with any sale: the
+    ``customers`` who began then, how many were ``active``, their ``revenue``, and ``retention``."""
+    monthly = df.groupBy("customer_id", F.trunc("sale_date", "month").alias("month")).agg(F.sum("revenue").alias("revenue"))
+    first = monthly.groupBy("customer_id").agg(F.min("month").alias("first_month"))
+    active = monthly.join(first, "customer_id").groupBy("first_month", "month").agg(
+        F.count(F.lit(1)).alias("active"), F.sum("revenue").alias("revenue"))
+    # From here on there is one row per pair of months.
+    last = F.max("month").over(Window.partitionBy())
+    begun = active.withColumn("last", last).filter("first_month = month").select("first_month", F.col("active").alias("customers"), "last")
+    months = F.explode(F.sequence("first_month", "last", F.expr("INTERVAL 1 MONTH"))).alias("month")
+    cells = begun.select("first_month", "customers", months).join(active, ["first_month", "month"], "left")
+    count = F.coalesce("active", F.lit(0))
+    return cells.select(
+        "first_month", "month", "customers", count.cast("bigint").alias("active"),
+        F.coalesce("revenue", F.lit(0)).cast(SUM_TYPE).alias("revenue"), (count / F.col("customers")).alias("retention"))
+
+
 def top_n_per_group(
     df: DataFrame, group: str = "category", item: str = "product_name",
     value: str = "revenue", n: int = 3,

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemill.operators import quality, sales, synth
+from lakemill.operators.baskets import bought_together
 from lakemill.operators.storage import read_table_if_exists, replace_table, upsert_by_key
 from lakemill.session import job_dir
 from lakemill.sources.tables import table
@@ -91,6 +92,16 @@ def derive_monthly_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.append_targets(sales.derive_targets(drawn))
 
 
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which products are bought in the same order, and how much more often than by chance."""
+    return bought_together(sales_table(spark, data_dir))
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each first month buy again in every later month, and for how much."""
+    return sales.customer_retention(sales_table(spark, data_dir))
+
+
 #: Length limits of the sales schema's text columns, in characters.
 TEXT_LIMITS = {
     "product_name": 100, "sales_rep_name": 100, "customer_name": 100,
@@ -304,3 +315,27 @@ SALES_CONSTRAINT_CHECK_SQL = " UNION ALL ".join(
            WHERE sales_rep_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM sales_reps r WHERE r.sales_rep_id = l.sales_rep_id)""",
     ]
 )
+
+#: Pairs of different products over all orders, by joining each order with itself.
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+WITH held AS (SELECT DISTINCT order_id, product_id FROM ({SALES_LOAD_SQL})),
+n AS (SELECT product_id, COUNT(*) AS n FROM held GROUP BY 1),
+pairs AS (SELECT a.product_id AS product_a, b.product_id AS product_b, COUNT(*) AS orders
+          FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY 1, 2)
+SELECT product_a, product_b, orders, na.n AS orders_a, nb.n AS orders_b,
+       orders::DOUBLE * (SELECT COUNT(DISTINCT order_id) FROM held) / (na.n::DOUBLE * nb.n) AS lift
+FROM pairs JOIN n na ON na.product_id = product_a JOIN n nb ON nb.product_id = product_b
+"""
+
+#: Buyers of each first month in every month up to the last one with a sale.
+CUSTOMER_RETENTION_SQL = f"""
+WITH s AS (SELECT customer_id, date_trunc('month', sale_date)::DATE AS month, revenue FROM ({SALES_LOAD_SQL})),
+f AS (SELECT customer_id, MIN(month) AS first_month FROM s GROUP BY 1),
+sizes AS (SELECT first_month, COUNT(*) AS customers FROM f GROUP BY 1),
+cells AS (SELECT first_month, customers, UNNEST(range(first_month, (SELECT MAX(month) FROM s) + INTERVAL 1 DAY, INTERVAL 1 MONTH))::DATE AS month FROM sizes),
+active AS (SELECT first_month, month, COUNT(DISTINCT customer_id) AS active, SUM(revenue) AS revenue
+           FROM s JOIN f USING (customer_id) GROUP BY 1, 2)
+SELECT first_month, month, customers, COALESCE(active, 0) AS active, CAST(COALESCE(revenue, 0) AS DECIMAL(22,2)) AS revenue,
+       COALESCE(active, 0)::DOUBLE / customers AS retention
+FROM cells LEFT JOIN active USING (first_month, month)
+"""

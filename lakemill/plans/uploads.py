@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemill.operators import ingest
+from lakemill.operators.column_profile import column_profile
 from lakemill.operators.joins import broadcast_if_small
 from lakemill.operators.sequence import positions_within_groups
 from lakemill.operators.typed_csv import typed_table
 from lakemill.session import job_dir
 from lakemill.sources.csv_bodies import csv_records
+from lakemill.sources.objects import write_objects
 from lakemill.sources.sinks import write_jsonl
 from lakemill.sources.tables import table
 
@@ -162,6 +164,48 @@ def event_replay_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def upload_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is missing, what repeats and what could become a number, per column of all files."""
+    return column_profile(ingest.parsed_versions(objects(spark, data_dir)))
+
+
+def output_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each converted upload as one object at its output key, and list the objects.
+
+    Of uploads that share an output key, the latest is written."""
+    root = job_dir(spark, "output_objects")
+    objs = objects(spark, data_dir)
+    named = ingest.csv_versions(objs).groupBy(
+        ingest.output_key(F.col("object_key"), F.col("uploaded_at"), ingest.session_zone(objs)).alias("output_key")
+    ).agg(F.max(F.struct("uploaded_at", "upload_id"))["upload_id"].alias("upload_id"))
+    records = ingest.converted_records(ingest.parsed_versions(objs))
+    listing = f"{root}-listing-{uuid.uuid4().hex}"
+    write_objects(named, records, root).write.parquet(listing)
+    return spark.read.parquet(listing)
+
+
+def missed_upload_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convert the uploads that no usable arrival event names.
+
+    Each output's name ends in its upload's id, so it never replaces another upload's output.
+    The manifest has a row for every missed upload, those without records included."""
+    out = job_dir(spark, "missed_upload_recovery", uuid.uuid4().hex)
+    missed = ingest.missed_versions(objects(spark, data_dir), events(spark, data_dir)).withColumnRenamed("object_key", "source_key")
+    name = F.concat(
+        ingest.output_prefix(F.col("source_key")), ingest.stamp(F.col("uploaded_at"), ingest.session_zone(missed)),
+        F.lit("-"), F.col("upload_id"), F.lit(".jsonl"))
+    keys = missed.select("upload_id", "source_key", name.alias("output_key"))
+    keys.write.parquet(f"{out}/missed")
+    keys = spark.read.parquet(f"{out}/missed")
+    found = objects(spark, data_dir).join(broadcast_if_small(keys), "upload_id")
+    records = ingest.converted_records(ingest.parsed_versions(found, keep=["source_key"]))
+    records.select("upload_id", "source_key", "record_no", "record").write.parquet(f"{out}/records")
+    records = spark.read.parquet(f"{out}/records")
+    written = write_objects(keys, records, f"{out}/outputs").withColumnRenamed("object_key", "output_key")
+    write_jsonl(written.join(keys.select("upload_id", "source_key"), "upload_id"), f"{out}/manifest")
+    return records
+
+
 # --- DuckDB restatements -------------------------------------------------------------
 
 #: The current version of each key under incoming/, newest first.

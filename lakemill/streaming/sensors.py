@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakemill.operators.anomalies import arrival_delay, deviation
-from lakemill.streaming.sinks import earlier_batches, write_batch_partition
+from lakemill.operators.anomalies import arrival_delay, deviation, device_stats, distinct_readings
+from lakemill.operators.joins import broadcast_if_small
+from lakemill.operators.storage import read_table_if_exists
+from lakemill.streaming.sinks import append_unseen, run_batches, write_batch_partition
 
 LATE_COLUMNS = ["reading_id", "device_id", "event_time", "received_at", "reading", "delay_minutes"]
+ALERT_COLUMNS = ["reading_id", "device_id", "event_time", "received_at", "reading", "z_score"]
 
 
 def _with_delay(readings: DataFrame) -> DataFrame:
@@ -24,28 +27,36 @@ def flag_late_readings(
     """Append the late readings of each micro-batch to the table at ``out``.
 
     Each reading is judged on its own two clocks; there is no watermark, so no row is
-    dropped for arriving late.  A reading delivered again in a later micro-batch is
-    left out by an anti-join against the rows of earlier batches (restricted to the
-    batch's id range, so the scan of earlier output is pruned); a replayed batch
-    rewrites its own ``batch_id`` folder.
+    dropped for arriving late.  A reading delivered again in a later micro-batch is left out.
     """
     late = _with_delay(readings).filter(F.col("delay_minutes") > F.lit(minutes)).select(*LATE_COLUMNS)
+    return run_batches(late, lambda batch, batch_id: append_unseen(batch, out, batch_id, "reading_id"), checkpoint, available_now)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(["reading_id"])
-        before = earlier_batches(batch, out, batch_id)
-        if before is not None:
-            # Only earlier rows within this batch's id range can be copies; the range
-            # filter reaches the Parquet scan, so earlier files outside it are skipped.
-            lo, hi = fresh.agg(F.min("reading_id"), F.max("reading_id")).first()
-            if lo is not None:
-                seen = before.filter(F.col("reading_id").between(lo, hi)).select("reading_id")
-                fresh = fresh.join(seen, "reading_id", "left_anti")
-        write_batch_partition(fresh, out, batch_id)
-
-    writer = late.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+
+def stored_baselines(history: DataFrame, path: str) -> DataFrame:
+    """Mean and deviation of every device that has a spread, fitted to ``history`` and written to
+    ``path``; if they are there already, these are kept and ``history`` is not read."""
+    kept = read_table_if_exists(history.sparkSession, path)
+    if kept is None:
+        fitted = device_stats(distinct_readings(history)).filter("std_reading > 0")
+        fitted.select("device_id", "mean_reading", "std_reading").write.mode("overwrite").parquet(path)
+        kept = history.sparkSession.read.parquet(path)
+    return kept
+
+
+def alert_on_new_readings(
+    readings: DataFrame, baselines: DataFrame, out: str, checkpoint: str, threshold: float = 3.0, available_now: bool = True
+) -> StreamingQuery:
+    """Append each new reading that is far from its device's baseline to the table at ``out``.
+
+    The baselines are fixed, so a spike cannot widen the measure it is held against.  Readings
+    without a value or a baseline give no alert; one delivered again gives no second alert.
+    """
+    value = F.nanvl(F.col("reading"), F.lit(None).cast("double"))
+    scored = readings.join(broadcast_if_small(baselines), "device_id").withColumn(
+        "z_score", (value - F.col("mean_reading")) / F.col("std_reading"))
+    alerts = scored.filter(F.abs("z_score") > F.lit(threshold)).select(*ALERT_COLUMNS)
+    return run_batches(alerts, lambda batch, batch_id: append_unseen(batch, out, batch_id, "reading_id"), checkpoint, available_now)
 
 
 def track_device_stats(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import datetime as dt
 import io
 import json
 import re
@@ -59,3 +60,30 @@ def decode(key: str) -> str:
 
 def as_json(record: str) -> dict:
     return json.loads(record)
+
+
+def named_versions(uploads, events):
+    """The upload that each record of each readable event names, with its key."""
+    versions = {}
+    for u in uploads:
+        if u.object_key.endswith(".csv") and not u.object_key.startswith("processed/"):
+            versions.setdefault(u.object_key, []).append((u.uploaded_at, u.upload_id, u.body))
+    for payload in {e.payload for e in events}:
+        try:
+            records_ = json.loads(payload)["Records"]
+        except (ValueError, KeyError, TypeError):
+            continue
+        for record in records_:
+            key = urllib.parse.unquote_plus(record["s3"]["object"]["key"])
+            when = dt.datetime.fromisoformat(record["eventTime"]).astimezone().replace(tzinfo=None)
+            past = [v for v in versions.get(key, []) if v[0] <= when]
+            if past:
+                yield key, max(past)
+
+
+def current_versions(uploads, events):
+    """Each key's latest named upload: its id and body."""
+    latest = {}
+    for key, version in named_versions(uploads, events):
+        latest[key] = max(version, latest.get(key, version))
+    return {key: version[1:] for key, version in latest.items()}

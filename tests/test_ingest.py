@@ -7,6 +7,7 @@ import datetime as dt
 import glob
 import json
 import os
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -422,3 +423,54 @@ def test_text_scan_matches_the_standard_parser(spark, table_dir):
     want = {(u, n): fields for u, o in _versions(table_dir).items() for n, fields in enumerate(brute.records(o["body"]))}
     got = {(r.upload_id, r.record_no): r.fields for r in uploads.csv_text_scan(spark, table_dir).collect()}
     assert got == want
+
+
+def test_column_profile_matches_plain_python(spark, table_dir):
+    want = {}
+    for o in _versions(table_dir).values():
+        rows = brute.records(o["body"])
+        found = brute.convert(o["body"])
+        for name in brute.names(rows[0]) if rows else []:
+            column = want.setdefault(name, [0, []])
+            column[0] += 1
+            column[1] += [record[name] and record[name].replace("\r\n", "\n") for record in found]
+    number = re.compile(r"-?(0|[1-9][0-9]*)(\.[0-9]+)?")
+    got = {tuple(r) for r in uploads.upload_column_profile(spark, table_dir).collect()}
+    assert got == {
+        (name, files, len(values), values.count(None), len(set(values) - {None}),
+         sum(v is not None and number.fullmatch(v) is not None for v in values), max((len(v) for v in values if v), default=None))
+        for name, (files, values) in want.items()}
+
+
+def test_missed_uploads_are_those_that_no_event_names(spark, table_dir):
+    objects = spark.read.parquet(os.path.join(table_dir, "csv_objects.parquet")).collect()
+    events = spark.read.parquet(os.path.join(table_dir, "object_events.parquet")).collect()
+    named = {version[1] for _, version in brute.named_versions(objects, events)}
+    versions = _versions(table_dir)
+    want = {(u, o["object_key"], n): record for u, o in versions.items() if u not in named
+            for n, record in enumerate(brute.convert(o["body"]), 1)}
+    got = {(r.upload_id, r.source_key, r.record_no): json.loads(r.record) for r in uploads.missed_upload_recovery(spark, table_dir).collect()}
+    assert got == want
+    out = max(glob.glob(job_dir(spark, "missed_upload_recovery").removeprefix("file:") + "/*"), key=os.path.getmtime)
+    listed = [json.loads(line) for part in glob.glob(f"{out}/manifest/*.json") for line in open(part)]
+    assert {row["upload_id"] for row in listed} == set(versions) - named
+    assert len({row["output_key"] for row in listed}) == len(listed)
+    for row in listed:
+        lines = open(f"{out}/outputs/{row['output_key']}", encoding="utf-8", newline="\n").read().split("\n")[:-1]
+        assert [json.loads(line) for line in lines] == brute.convert(versions[row["upload_id"]]["body"])
+
+
+def test_outputs_are_single_objects_under_their_own_names(spark, table_dir):
+    versions = _versions(table_dir)
+    root = job_dir(spark, "output_objects").removeprefix("file:")
+    first = uploads.output_objects(spark, table_dir).collect()
+    latest = {}
+    for r in uploads.csv_to_jsonl(spark, table_dir).select("upload_id", "output_key").distinct().collect():
+        latest[r.output_key] = max(latest.get(r.output_key, (versions[r.upload_id]["uploaded_at"], 0)), (versions[r.upload_id]["uploaded_at"], r.upload_id))
+    assert {(r.object_key, r.upload_id) for r in first if r.lines} == {(k, v[1]) for k, v in latest.items()}
+    assert len(first) == len({r.object_key for r in first})
+    for r in first:
+        data = open(f"{root}/{r.object_key}", "rb").read()
+        assert len(data) == r.size and data.count(b"\n") == r.lines
+        assert [json.loads(line) for line in data.decode().split("\n")[:-1]] == brute.convert(versions[r.upload_id]["body"])
+    assert sorted(first) == sorted(uploads.output_objects(spark, table_dir).collect())

@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from lakemill.operators import sales
+from lakemill.operators import baskets, sales
 from lakemill.operators.synth import generate_customers
 from lakemill.plans import sales as plans
 from tests.oracle import assert_same, duck
@@ -24,6 +24,8 @@ ORACLE_JOBS = [
     ("reconcile_targets", plans.reconcile_targets, plans.RECONCILE_TARGETS_SQL),
     ("reconcile_gaps", plans.reconcile_gaps, plans.RECONCILE_GAPS_SQL),
     ("sales_constraint_check", plans.sales_constraint_check, plans.SALES_CONSTRAINT_CHECK_SQL),
+    ("products_bought_together", plans.products_bought_together, plans.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    ("customer_retention", plans.customer_retention, plans.CUSTOMER_RETENTION_SQL),
     ("sales_precision_check", plans.sales_precision_check, plans.SALES_PRECISION_CHECK_SQL),
 ]
 
@@ -185,3 +187,15 @@ def test_targets_too_large_for_the_schema_are_set_aside(spark):
     assert {r.category for r in sales.derive_targets(drawn).collect()} == {"Books"}
     left = sales.oversized_targets(drawn).collect()
     assert len(left) == 12 and {r.reason for r in left} == {"target_revenue too large"}
+
+
+@pytest.mark.parametrize("chunk", [baskets.CHUNK, 3])
+def test_pairs_of_a_huge_order(spark, monkeypatch, chunk):
+    monkeypatch.setattr(baskets, "CHUNK", chunk)
+    orders = {1: range(1, 41), 2: [1, 2], 3: [2, 1], 4: [7], 5: []}
+    rows = [(order, product) for order, products in orders.items() for product in products] + [(2, 1), (3, None)]
+    got = {(r.product_a, r.product_b): r for r in baskets.bought_together(
+        spark.createDataFrame(rows, "order_id long, product_id int")).collect()}
+    assert len(got) == 40 * 39 // 2
+    assert tuple(got[1, 2])[2:5] == (3, 3, 3) and abs(got[1, 2].lift - 3 * 4 / 9) < 1e-12
+    assert tuple(got[3, 7])[2:5] == (1, 1, 2)

@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from lakemill.operators import anomalies as an
 from lakemill.operators.storage import read_table_if_exists
-from lakemill.plans import sensors
+from lakemill.plans import sensors, streams
 from lakemill.streaming import sensors as stream_sensors
+from lakemill.streaming.current_records import current_records, keep_current_records, update_records
 from lakemill.streaming.ingest import convert_arrivals, convert_event_batch
 from lakemill.streaming.sinks import latest_batch
+from tests import brute_ingest as brute
+from tests.oracle import assert_same, duck
 
 
 def _source(spark, sf001, scratch):
@@ -184,3 +187,74 @@ def test_uploads_that_come_while_the_stream_runs_are_found(spark, scratch):
     source = spark.readStream.schema("event_id long, received_at timestamp, payload string").option("maxFilesPerTrigger", 1)
     convert_arrivals(source.parquet(f"{scratch}/events"), objects, f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
     assert {r.source_key for r in spark.read.parquet(f"{scratch}/out/records").collect()} == {"in/1.csv", "in/2.csv"}
+
+
+def test_new_reading_alerts_survive_restart(spark, sf001, scratch):
+    """Baselines stay as they were fitted, and copies in later batches give no second alert."""
+    rows, parts, src = _source(spark, sf001, scratch)
+    start = F.lit("2026-09-01").cast("timestamp_ntz")
+    out, ckpt = os.path.join(scratch, "alerts"), os.path.join(scratch, "ckpt")
+    for new in ((0, 1), (2, 3)):
+        for i in new:
+            _add(parts[i], src, i)
+        # On the second start the history given here is empty: the stored baselines count.
+        history = rows.filter(F.col("received_at") < start).filter(F.lit(new[0] == 0))
+        baselines = stream_sensors.stored_baselines(history, os.path.join(scratch, "baselines"))
+        fresh = _stream(spark, src, rows.schema).filter(F.col("received_at") >= start)
+        stream_sensors.alert_on_new_readings(fresh, baselines, out, ckpt).awaitTermination()
+    got = spark.read.parquet(out).select(*stream_sensors.ALERT_COLUMNS)
+    assert got.count() > 0
+    assert_same(got, duck(sf001), streams.NEW_READING_ALERTS_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_new_reading_alerts_match_sql(spark, data_root, folder):
+    data = os.path.join(data_root, folder)
+    assert_same(streams.new_reading_alerts(spark, data), duck(data), streams.NEW_READING_ALERTS_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_current_records_in_any_order(spark, data_root, scratch, folder):
+    """Events newest first, some repeated, over several starts, while uploads are still being added."""
+    data = os.path.join(data_root, folder)
+    uploads = spark.read.parquet(os.path.join(data, "csv_objects.parquet"))
+    events = spark.read.parquet(os.path.join(data, "object_events.parquet"))
+    want = {
+        (key, upload, n): record
+        for key, (upload, body) in brute.current_versions(uploads.collect(), events.collect()).items()
+        for n, record in enumerate(brute.convert(body), 1)
+    }
+    src, out, ckpt = (os.path.join(scratch, name) for name in ("source", "out", "ckpt"))
+    last = events.agg(F.max("event_id")).first()[0]
+    table = os.path.join(scratch, "uploads")
+    for i in range(3):
+        part = events.filter(F.col("event_id").between(last * (2 - i) // 3 + (i < 2), last * (3 - i) // 3))
+        part = part.unionByName(events.filter(F.col("event_id") % 17 == i))
+        _add(part, src, i)
+        uploads.filter(F.col("upload_id") % 3 == i).write.mode("append").parquet(table)
+        if i == 2:  # an upload is there before the events that name it are read again
+            _add(events, src, 3)
+        keep_current_records(_stream(spark, src, events.schema), lambda: spark.read.parquet(table), out, ckpt).awaitTermination()
+    got = {(r.source_key, r.upload_id, r.record_no): json.loads(r.record) for r in current_records(spark, out).collect()}
+    assert got == want
+    update_records(events.limit(50), uploads, out, 3)  # a batch that is run again
+    assert {(r.source_key, r.upload_id, r.record_no) for r in current_records(spark, out).collect()} == set(want)
+
+
+def test_a_newer_empty_version_removes_the_old_rows(spark, scratch):
+    # Made-up uploads and arrival messages for the test.
+    times = [dt.datetime(2026, 8, day, tzinfo=dt.timezone.utc) for day in (1, 2, 3)]
+    bodies = [b"a\n1\n2\n", b"a\n3\n", b"a\n"]
+    uploads = spark.createDataFrame(
+        [(i, "b", "in/x.csv", t, len(b), b) for i, (t, b) in enumerate(zip(times, bodies))],
+        "upload_id long, bucket string, object_key string, uploaded_at timestamp, size long, body binary")
+
+    def event(day):
+        record = {"eventTime": f"2026-08-0{day}T12:00:00Z", "s3": {"bucket": {"name": "b"}, "object": {"key": "in/x.csv"}}}
+        return spark.createDataFrame([(day, times[0], json.dumps({"Records": [record]}))], "event_id long, received_at timestamp, payload string")
+
+    found = []
+    for batch, day in enumerate([2, 1, 3, 1]):
+        update_records(event(day), uploads, scratch, batch)
+        found.append([(r.upload_id, r.record) for r in current_records(spark, scratch).collect()])
+    assert found == [[(1, '{"a":"3"}')], [(1, '{"a":"3"}')], [], []]
