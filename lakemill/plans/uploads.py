@@ -14,6 +14,7 @@ from lakemill.operators.sequence import positions_within_groups
 from lakemill.operators.typed_csv import typed_table
 from lakemill.session import job_dir
 from lakemill.sources.csv_bodies import csv_records
+from lakemill.sources.large_csv import read_large_csv
 from lakemill.sources.objects import write_objects
 from lakemill.sources.sinks import write_jsonl
 from lakemill.sources.tables import table
@@ -169,6 +170,21 @@ def upload_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_profile(ingest.parsed_versions(objects(spark, data_dir)))
 
 
+def large_csv_to_jsonl(spark: SparkSession, path: str) -> DataFrame:
+    """Convert CSV files of any size, whole files or a folder of them, into JSON Lines.
+
+    Each file's output is a folder of parts in record order, since one object would have to be
+    written by one task.  Returns ``file`` (its name), ``record_no`` and ``record``."""
+    out = job_dir(spark, "large_csv_to_jsonl", uuid.uuid4().hex)
+    records = ingest.converted_records(read_large_csv(spark, path))
+    name = F.regexp_extract("file", "[^/]*$", 0).alias("file")
+    records.select(name, "record_no", "record").write.parquet(f"{out}/records")
+    records = spark.read.parquet(f"{out}/records")
+    ordered = records.repartitionByRange("file", "record_no").sortWithinPartitions("file", "record_no")
+    ordered.select("file", "record").write.partitionBy("file").text(f"{out}/outputs")
+    return records
+
+
 def output_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each converted upload as one object at its output key, and list the objects.
 
