@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemill.llm.components import connected_components
-from lakemill.llm.tables import by_id, saved
+from lakemill.llm.tables import by_id, saved, with_row_keys
 from lakemill.llm.words import blocks, hash_words, mix, shingle_sets, split_words
 from lakemill.operators.joins import broadcast_if_small
 
@@ -325,11 +325,10 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
 def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One row of ``docs`` for each group of near-copies, with all its columns.
 
-    The document with the smallest ``doc_id`` stays.  Of rows that repeat both id and text,
-    one stays.
+    The row with the smallest ``doc_id`` stays.  Every row is judged by its own text, also where
+    ids are repeated or null.  Null texts and texts without words always stay.
     """
-    marks = near_copies(docs, width, percent).groupBy("doc_id")
-    marks = saved(marks.agg(F.max("kept").alias("kept"), F.count("*").alias("n")), "marks")
-    rest = by_id(docs, marks.where("not kept").select("doc_id"), "left_anti")
-    repeated = saved(marks.where("kept and n > 1").select("doc_id"), "repeated")
-    return by_id(rest, repeated, "left_anti").union(by_id(rest, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
+    rows = with_row_keys(docs)
+    groups = near_copies(rows.select(F.col("row").alias("doc_id"), "doc.text"), width, percent)
+    copies = saved(groups.where("not kept").select(F.col("doc_id").alias("row")), "copies")
+    return rows.join(broadcast_if_small(copies), "row", "left_anti").select("doc.*")

@@ -46,3 +46,16 @@ def by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     named = ids.withColumnRenamed("doc_id", "_wanted_id")
     marked = broadcast_if_small(named)
     return docs.join(marked, docs["doc_id"].eqNullSafe(named["_wanted_id"]), how).drop(named["_wanted_id"])
+
+
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """Each row of ``docs`` as ``doc``, with a ``row`` key of its own that is ordered like ``doc_id``.
+
+    Where ids are unique and not null, they are the keys.  Else the rows are sorted, numbered
+    and saved.
+    """
+    doc = F.struct(*[docs[c] for c in docs.columns]).alias("doc")
+    if docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
+        return docs.select(doc, docs["doc_id"].cast("long").alias("row"))
+    ordered = docs.select(doc).orderBy(F.col("doc.doc_id").asc_nulls_last(), F.xxhash64("doc.text"))
+    return saved(ordered.withColumn("row", F.monotonically_increasing_id()), "numbered")

@@ -3,6 +3,7 @@ numbers here are invented for the tests."""
 
 from __future__ import annotations
 
+import itertools
 import re
 
 import pytest
@@ -129,6 +130,30 @@ def test_mix_meets_targets(spark, docs, empty):
     assert take_mix(empty).count() == 0
 
 
+def test_mix_of_small_sources_is_as_close_as_any_choice(spark):
+    sizes = [(f"s{k}", 1 + (k * 97 + i * i * 41) % 400) for k in range(9) for i in range(6)] + [("s9", 5_000), ("s9", 7), ("s9", 90)]
+    rows = [(i, " ".join(["w"] * size), source, "x", 1) for i, (source, size) in enumerate(sizes)]
+    mixed = mix_sources(spark.createDataFrame(rows, SHAPE)).collect()
+    for source in {s for s, _ in sizes}:
+        mine = [r for r in mixed if r.source == source]
+        sums = {sum(c * r.size for c, r in zip(copies, mine)) for copies in itertools.product(range(4), repeat=len(mine))}
+        target = mine[0].target
+        assert abs(sum(r.taken for r in mine) - target) <= min(abs(total - target) for total in sums) + target / 1000
+    assert len({r.rate for r in mixed}) > 20  # rates depend on the documents, not on their source alone
+
+
+def test_rows_are_judged_apart_where_ids_repeat(spark):
+    # Rows 3 and null each have a copy of another document and a text of their own.
+    text = {k: " ".join(prose(k, 120 + k)) for k in range(6)}
+    rows = [(1, text[1], "a", "x", 1), (3, text[1], "a", "x", 1), (3, text[2], "a", "x", 1), (None, text[1], "a", "x", 1), (None, text[3], "a", "x", 1)]
+    same = spark.createDataFrame(rows, SHAPE)
+    assert {(r.doc_id, r.text) for r in drop_near_copies(same).collect()} == {(1, text[1]), (3, text[2]), (None, text[3])}
+    odd = same.withColumns({"copy_no": F.lit("own"), "_copies": F.lit(2), "copies": F.lit(3), "doc": F.lit(4)})
+    taken = take_mix(odd)
+    assert taken.columns == [*odd.columns, "copy_no_"]
+    assert taken.where("copy_no = 'own'").count() == taken.count() > 0
+
+
 def test_quality_trees_learn(spark, empty):
     texts = {1: " ".join(prose(1, 60)), 0: "$$$ ### " * 30}
     rows = [(k, texts[k % 2] + f" {k}", "a", "x", 1) for k in range(300)] + [(900, None, "a", "x", 1)]
