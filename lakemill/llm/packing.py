@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -27,8 +28,8 @@ from lakemill.llm.words import blocks, split_words
 #: Most windows that a task keeps open; beyond, they are filled up and closed early.
 OPEN_WINDOWS = 20_000
 
-#: Most words whose ids a task remembers; beyond, it starts anew.
-KNOWN_WORDS = 500_000
+#: Most words whose ids a worker remembers; beyond, it starts anew.
+KNOWN_WORDS = 1_000_000
 
 #: Pieces in an output batch.
 BATCH_PIECES = 2_000
@@ -121,9 +122,15 @@ class Encoder:
             yield ids[low:high]
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer: str, by_word: bool) -> Encoder:
+    """One encoder for all tasks that a Python worker runs, with the words it has met."""
+    return Encoder(tokenizer, by_word)
+
+
 def _packer(tokenizer: str, length: int, end_id: int, by_word: bool):
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Piece]]:
-        encoder, levels = Encoder(tokenizer, by_word), Levels(length)
+        encoder, levels = shared_encoder(tokenizer, by_word), Levels(length)
         for block in blocks(batches, size=1 << 20):
             for doc, found in zip(block.column("doc_id").to_pylist(), encoder.texts(block.column("text"))):
                 ids = np.append(found, np.array([end_id], dtype="<u4"))
