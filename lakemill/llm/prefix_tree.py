@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemill.llm.tables import saved
+from lakemill.operators.joins import broadcast_if_small
 
 #: Most different conversations in a container.
 CONTAINER_SIZE = 1_000
@@ -127,6 +128,7 @@ def prefix_tree(turns: DataFrame, conversations: DataFrame | None = None) -> tup
         if full.isEmpty():
             settled.append(open_rows)
             break
+        full = broadcast_if_small(full)  # a head may have most of the rows
         settled.append(open_rows.join(full, "head", "left_anti"))
         parts = open_rows.join(full, "head")
         burst.append(parts.groupBy("head").agg(
@@ -155,12 +157,12 @@ def prefix_tree(turns: DataFrame, conversations: DataFrame | None = None) -> tup
     sums = below.select(F.explode("above").alias("head"), "n_leaves", "saved_tokens").groupBy("head").agg(
         F.sum("n_leaves").alias("n_leaves"), F.sum("saved_tokens").alias("saved_tokens"))
     children = tops.select("above").unionByName(heads.select("above")).groupBy(F.try_element_at("above", F.lit(-1)).alias("head")).agg(F.count("*").alias("n_children"))
-    heads = heads.join(sums, "head").join(children, "head")
+    heads = saved(heads.join(sums, "head").join(children, "head"), "heads")
     parents = heads.select(F.col("head").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
     columns = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ending"]
     upper = heads.select(*[c for c in columns if c != "parent_conv_id"], "above").unionByName(
         swept.where("above is not null").drop("parent_conv_id")).withColumn("parent", F.try_element_at("above", F.lit(-1)))
-    upper = upper.join(parents, "parent", "left").select(columns)
+    upper = upper.join(broadcast_if_small(parents), "parent", "left").select(columns)
     return upper.unionByName(swept.where("above is null").select(columns)), paths.select("conv_id", "ending")
 
 
