@@ -12,9 +12,11 @@ of two, which need no padding.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -94,6 +96,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.encode, self.by_word = Tokenizer.from_str(tokenizer).encode_batch_fast, by_word
+        self.ignores_case = "Lowercase" in json.dumps(json.loads(tokenizer)["normalizer"])
         self.forget()
 
     def forget(self) -> None:
@@ -105,15 +108,16 @@ class Encoder:
             for found in self.encode([text or "" for text in texts.to_pylist()], add_special_tokens=False):
                 yield np.array(found.ids, dtype="<u4")
             return
-        words, offsets = split_words(texts, lower=False)
+        words, offsets = split_words(texts, lower=self.ignores_case)
         if len(self.known) > KNOWN_WORDS:
             self.forget()
         distinct = words.dictionary.to_pylist()
         new = [word for word in distinct if word not in self.known]
         found = [encoding.ids for encoding in self.encode(new, add_special_tokens=False)]
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-        self.ids = np.concatenate([self.ids, *[np.array(ids, dtype="<u4") for ids in found]])
-        self.edges = np.concatenate([self.edges, self.edges[-1] + np.cumsum([len(ids) for ids in found], dtype=np.int64)])
+        ends = self.edges[-1] + np.cumsum([len(ids) for ids in found], dtype=np.int64)
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), dtype="<u4")])
+        self.edges = np.concatenate([self.edges, ends])
         place = np.array([self.known[word] for word in distinct], dtype=np.int64)[words.indices.to_numpy()]
         start, size = self.edges[place], self.edges[place + 1] - self.edges[place]
         ends = np.concatenate([[0], np.cumsum(size)])
