@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lakemill.functions.draws import bernoulli, uniform, uniform_int
 from lakemill.operators.joins import broadcast_if_small
-from lakemill.operators.sequence import positions_within_groups
+from lakemill.operators.sequence import group_medians, positions_within_groups
 from lakemill.sources.tables import copies_once
 
 SCORED_COLUMNS = ["reading_id", "device_id", "event_time", "received_at", "reading", "delay_minutes", "z_score"]
@@ -130,6 +130,42 @@ def device_report(scored: DataFrame, key: str = "device_id", z: float = 3.0, min
     return per_device.orderBy(key)
 
 
+def hourly_series(scored: DataFrame, z: float = 3.0, minutes: float = 5.0) -> DataFrame:
+    """Per device and clock hour of event time: counts, the spread of the values, outliers and late rows."""
+    into_hour = F.make_dt_interval(mins=F.minute("event_time"), secs=F.expr("extract(SECOND FROM event_time)"))
+    rows = scored.filter(F.col("device_id").isNotNull())
+    return rows.groupBy("device_id", (F.col("event_time") - into_hour).alias("hour")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.avg("reading").alias("mean_reading"),
+        F.min("reading").alias("min_reading"),
+        F.max("reading").alias("max_reading"),
+        F.count_if(is_outlier(z)).alias("outliers"),
+        F.count_if(is_late(minutes)).alias("late"),
+    )
+
+
+def silences(df: DataFrame, factor: float = 10.0) -> DataFrame:
+    """When each device reported nothing for more than ``factor`` times its usual (median) gap.
+
+    Gaps lie between neighbouring distinct event times, so neither copies nor the order of
+    arrival matter.  The time from a device's last reading to the latest of all readings is
+    judged too, with a null end.  A device needs two event times to have a usual gap.
+    """
+    latest = df.agg(F.max("event_time")).first()[0]
+    times = df.filter(F.col("device_id").isNotNull()).select("device_id", "event_time").distinct()
+    placed = positions_within_groups(times, ["device_id"], ["event_time"])
+    following = placed.select("device_id", (F.col("pos") - 1).alias("pos"), F.col("event_time").alias("silent_until"))
+    gaps = placed.join(following, ["device_id", "pos"], "left").select(
+        "device_id", F.col("event_time").alias("silent_from"), "silent_until",
+        F.timestamp_diff("MICROSECOND", F.col("event_time"), F.coalesce("silent_until", F.lit(latest).cast("timestamp_ntz"))).alias("micros"),
+    ).checkpoint(eager=True)
+    usual = group_medians(gaps.filter(F.col("silent_until").isNotNull()), "device_id", "micros", "silent_from", "usual")
+    return gaps.join(broadcast_if_small(usual), "device_id").filter(F.col("micros") > F.lit(factor) * F.col("usual")).select(
+        "device_id", "silent_from", "silent_until",
+        (F.col("micros") / F.lit(MICROS_PER_MINUTE)).alias("minutes"), (F.col("usual") / F.lit(MICROS_PER_MINUTE)).alias("usual_minutes"),
+    )
+
+
 def equal_width_bins(df: DataFrame, value: str, lo: float, hi: float, bins: int) -> Column:
     """The bin of ``value`` among ``bins`` equal bins from lo to hi; hi falls in the last.
 

@@ -155,3 +155,20 @@ def feature_importances(model: PipelineModel, features: list[str]) -> list[tuple
     values = model.stages[-1].featureImportances.toArray().tolist()
     ranked = sorted(zip(features, values), key=lambda p: (-p[1], p[0]))
     return [(i + 1, name, float(v)) for i, (name, v) in enumerate(ranked)]
+
+
+def calibration(scored: DataFrame, label: str, bins: int = 10) -> DataFrame:
+    """Stated probabilities against outcomes, in ``bins`` equal bins from 0 to 1 (1 is in the last).
+
+    ``scored`` has a ``probability`` and a 0/1 ``label``.  Empty bins have null means.
+    """
+    p, n = F.col("probability"), F.lit(bins)
+    guess = F.least(F.floor(p * n), n - 1)  # the product may round across an edge
+    placed = F.when(p < guess / n, guess - 1).when((p >= (guess + 1) / n) & (guess < n - 1), guess + 1).otherwise(guess)
+    found = scored.groupBy(placed.cast("int").alias("bin")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col(label) == 1).alias("positives"), F.avg("probability").alias("mean_probability"))
+    every = scored.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"))
+    return every.join(found, "bin", "left").select(
+        "bin", (F.col("bin") / n).alias("low"), ((F.col("bin") + 1) / n).alias("high"),
+        F.coalesce("rows", F.lit(0)).alias("rows"), F.coalesce("positives", F.lit(0)).alias("positives"),
+        "mean_probability", (F.col("positives") / F.col("rows")).alias("positive_rate"))

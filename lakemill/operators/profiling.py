@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from lakemill.operators.anomalies import bin_edges, equal_width_bins, histogram_bounds
 from lakemill.operators.features import missing
+from lakemill.operators.sequence import running_totals
 
 
 def missing_profile(df: DataFrame, only_missing: bool = False) -> DataFrame:
@@ -148,3 +149,28 @@ def paired_histogram(before: DataFrame, after: DataFrame, value: str, bins: int
         F.coalesce("before", F.lit(0)).cast("bigint").alias("before"),
         F.coalesce("after", F.lit(0)).cast("bigint").alias("after"),
     )
+
+
+def distribution_distances(one: DataFrame, other: DataFrame, columns: list[str]) -> DataFrame:
+    """How far apart each column's distributions are in two tables without missing values.
+
+    ``distance`` is the greatest difference, over all numbers x, between the two shares of
+    values up to x: 0 for equal distributions, 1 if one side lies wholly above the other.
+    Without rows on either side, that side's mean and every distance are null.
+    """
+    def summary(df: DataFrame, side: str) -> DataFrame:
+        row = df.agg(F.count(F.lit(1)).alias("n"), *[F.avg(F.col(c).cast("double")).alias(c) for c in columns])
+        means = ", ".join(f"'{c}', `{c}`" for c in columns)
+        return row.selectExpr(f"n AS rows_{side}", f"stack({len(columns)}, {means}) AS (feature, mean_{side})")
+
+    def values(df: DataFrame, one: int, other: int) -> DataFrame:
+        pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in columns])
+        return df.select(F.inline(pairs)).withColumns({"one": F.lit(one), "other": F.lit(other)})
+
+    counts = values(one, 1, 0).unionAll(values(other, 0, 1)).groupBy("feature", "value").agg(
+        F.sum("one").alias("one"), F.sum("other").alias("other"))
+    sides = summary(one, "one").join(summary(other, "other"), "feature")
+    upto = running_totals(counts, "feature", "value", ["one", "other"]).join(F.broadcast(sides), "feature")
+    apart = F.abs(F.try_divide("one", "rows_one") - F.try_divide("other", "rows_other"))
+    distances = upto.groupBy("feature").agg(F.max(apart).alias("distance"))
+    return sides.join(distances, "feature", "left").select("feature", "rows_one", "rows_other", "mean_one", "mean_other", "distance")

@@ -67,3 +67,35 @@ def positions_within_groups(
     else:
         ranked = ranked.withColumn(name, F.col("_global") + 1)
     return ranked.drop("_mid", "_pid", "_local", "_offset", "_global")
+
+
+def group_medians(df: DataFrame, group: str, value: str, tie: str, name: str = "median") -> DataFrame:
+    """The exact median of ``value`` per ``group``: the mean of the two middle rows for an even count.
+
+    The rows are numbered in order and only the middle ones kept, so no task holds a
+    group's values.  ``tie`` orders equal values and must differ among them; it lets a value
+    that most rows share be spread over many tasks.  Null values are left out.
+    """
+    placed = positions_within_groups(df.filter(F.col(value).isNotNull()).select(group, value, tie), [group], [value, tie], "_at")
+    sizes = broadcast_if_small(placed.groupBy(F.col(group).alias("_group")).agg(F.max("_at").alias("_n")))
+    middle = F.col("_at").isin(F.floor((F.col("_n") + 1) / 2), F.floor(F.col("_n") / 2) + 1)
+    rows = placed.join(sizes, F.col(group).eqNullSafe(F.col("_group"))).filter(middle)
+    return rows.groupBy(group).agg(F.avg(value).alias(name))
+
+
+def running_totals(df: DataFrame, group: str, order: str, values: list[str]) -> DataFrame:
+    """Replace each of ``values`` by its sum over the group's rows up to this one in ``order``.
+
+    ``order`` must be unique within a group, and groups few.  A group is summed part by part;
+    what comes before each part is a table of one row per part.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, group, order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ranged.groupBy(group, "_part").agg(*[F.sum(v).alias(v) for v in values])
+    offsets = parts.select(group, "_part", *[F.coalesce(F.sum(v).over(before), F.lit(0)).alias(f"_{v}") for v in values])
+    here = Window.partitionBy(group, "_part").orderBy(order)
+    summed = ranged.join(broadcast_if_small(offsets), [group, "_part"])
+    return summed.select(group, order, *[(F.sum(v).over(here) + F.col(f"_{v}")).alias(v) for v in values])

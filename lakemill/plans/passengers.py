@@ -188,6 +188,27 @@ def survival_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{path}/scored")
 
 
+def survival_calibration(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Whether the forest's stated chances hold for passengers that it has not seen."""
+    split = _split(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        forest = ml.train_forest(split.filter("split = 'train'"), fx.FEATURES, fx.LABEL)
+        scored = ml.positive_probability(forest, split.filter("split = 'test'"), fx.FEATURES)
+        found = ml.calibration(scored, fx.LABEL, bins).collect()  # one row per bin
+    finally:
+        split.unpersist()
+    return spark.createDataFrame(
+        found, "bin int, low double, high double, passengers bigint, survived bigint, mean_probability double, survival_rate double")
+
+
+def scoring_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the people being scored resemble the passengers that the model learns from.  The
+    port is left out, since it is fixed for requests."""
+    asked = [f for f in fx.FEATURES if not f.startswith("Embarked_")]
+    found = prof.distribution_distances(_model_rows(spark, data_dir), scoring_feature_rows(spark, data_dir), asked)
+    return found.toDF("feature", "passengers", "requests", "mean_passengers", "mean_requests", "distance")
+
+
 def passenger_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole modelling job, with each intermediate table written beside the report."""
     out = job_dir(spark, "passenger_model_report")

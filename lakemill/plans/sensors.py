@@ -85,6 +85,16 @@ def device_series(spark: SparkSession, data_dir: str, device: str | None = None)
     return an.device_series(an.score_readings(rows), device)
 
 
+def device_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's readings summarised by the hour: what to chart once single readings are too many."""
+    return an.hourly_series(reading_scores(spark, data_dir))
+
+
+def device_silences(spark: SparkSession, data_dir: str, factor: float = 10.0) -> DataFrame:
+    """When devices stopped reporting for unusually long, each judged by its own rhythm."""
+    return an.silences(readings(spark, data_dir), factor)
+
+
 def inject_reading_faults(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     return an.inject_faults(readings(spark, data_dir), seed=seed)
 
@@ -213,3 +223,21 @@ FROM ({READING_SCORES_SQL}) WHERE device_id IS NOT NULL
 """
 
 SENSOR_ANOMALY_REPORT_SQL = READING_OUTLIERS_SQL
+
+DEVICE_HOURLY_SERIES_SQL = f"""
+SELECT device_id, date_trunc('hour', event_time) AS hour, COUNT(*) AS readings, AVG(reading) AS mean_reading,
+       MIN(reading) AS min_reading, MAX(reading) AS max_reading,
+       COUNT(*) FILTER (WHERE abs(z_score) > 3) AS outliers, COUNT(*) FILTER (WHERE delay_minutes > 5) AS late
+FROM ({READING_SCORES_SQL}) WHERE device_id IS NOT NULL GROUP BY ALL
+"""
+
+DEVICE_SILENCES_SQL = """
+WITH t AS (SELECT DISTINCT device_id, event_time FROM sensor_readings WHERE device_id IS NOT NULL),
+g AS (SELECT device_id, event_time AS silent_from,
+             LEAD(event_time) OVER (PARTITION BY device_id ORDER BY event_time) AS silent_until FROM t),
+m AS (SELECT *, date_diff('microsecond', silent_from,
+                          COALESCE(silent_until, (SELECT MAX(event_time) FROM sensor_readings))) AS micros FROM g),
+u AS (SELECT device_id, median(micros) AS usual FROM m WHERE silent_until IS NOT NULL GROUP BY device_id)
+SELECT device_id, silent_from, silent_until, micros / 60000000.0 AS minutes, usual / 60000000.0 AS usual_minutes
+FROM m JOIN u USING (device_id) WHERE micros > 10 * usual
+"""

@@ -265,3 +265,35 @@ def test_port_columns_do_not_depend_on_the_data(spark, scratch):
     assert plans.survival_correlations(spark, scratch).count() == 9
     assert plans.passenger_split(spark, scratch).count() == 60
     assert plans.passenger_features_train_fit(spark, scratch).count() == 60
+
+
+def test_drift_equals_a_plain_search(spark, sf001):
+    sides = [plans._model_rows(spark, sf001).toPandas(), plans.scoring_feature_rows(spark, sf001).toPandas()]
+    got = {r.feature: r for r in plans.scoring_drift(spark, sf001).collect()}
+    assert set(got) == {"Pclass", "Sex", "Age", "SibSp", "Parch", "Fare"}
+    for name, row in got.items():
+        one, other = (side[name].astype(float) for side in sides)
+        want = max(abs((one <= x).mean() - (other <= x).mean()) for x in {*one, *other})
+        assert (row.passengers, row.requests) == (len(one), len(other))
+        assert (row.mean_passengers, row.mean_requests, row.distance) == pytest.approx((one.mean(), other.mean(), want))
+
+
+def test_distances_of_odd_sides(spark):
+    low, high = (spark.createDataFrame([(float(v),) for v in vs], "v double") for vs in ([1, 1, 2], [3, 4]))
+    assert [prof.distribution_distances(a, b, ["v"]).first().distance for a, b in ((low, high), (high, low), (low, low))] == [1, 1, 0]
+    assert tuple(prof.distribution_distances(low, high.limit(0), ["v"]).first())[1:] == (3, 0, pytest.approx(4 / 3), None, None)
+
+
+def test_calibration_bins_include_their_lower_edge(spark):
+    rows = [(k / 10, k % 2) for k in range(11)]
+    got = ml.calibration(spark.createDataFrame(rows, "probability double, y int"), "y").orderBy("bin").collect()
+    assert [r.rows for r in got] == [1] * 9 + [2] and [r.positives for r in got] == [0, 1] * 5
+    assert ml.calibration(spark.createDataFrame(rows[:1], "probability double, y int"), "y").where("bin = 3").first().positive_rate is None
+
+
+def test_stated_chances_hold_on_unseen_passengers(spark, sf001):
+    bins = plans.survival_calibration(spark, sf001).collect()
+    split = plans.passenger_split(spark, sf001).where("split = 'test'")
+    n, survived = split.agg(F.count("*"), F.sum("Survived")).first()
+    assert (sum(r.passengers for r in bins), sum(r.survived for r in bins)) == (n, survived)
+    assert all(r.low <= r.mean_probability <= r.high for r in bins if r.passengers)

@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakemill.operators import anomalies as an
+from lakemill.operators.sequence import group_medians
 from lakemill.plans import sensors as plans
 from tests.oracle import assert_same, duck
 
 ORACLE_JOBS = [
+    ("device_silences", plans.device_silences, plans.DEVICE_SILENCES_SQL),
     ("reading_scores", plans.reading_scores, plans.READING_SCORES_SQL),
     ("reading_outliers", plans.reading_outliers, plans.READING_OUTLIERS_SQL),
     ("normal_readings", plans.normal_readings, plans.NORMAL_READINGS_SQL),
@@ -20,6 +22,7 @@ ORACLE_JOBS = [
     ("anomaly_summary", plans.anomaly_summary, plans.ANOMALY_SUMMARY_SQL),
     ("device_baselines", plans.device_baselines, plans.DEVICE_BASELINES_SQL),
     ("device_report", plans.device_report, plans.DEVICE_REPORT_SQL),
+    ("device_hourly_series", plans.device_hourly_series, plans.DEVICE_HOURLY_SERIES_SQL),
     ("late_delay_histogram", plans.late_delay_histogram, plans.LATE_DELAY_HISTOGRAM_SQL),
     ("worst_outliers", plans.worst_outliers, plans.WORST_OUTLIERS_SQL),
     ("highest_outliers", plans.highest_outliers, plans.HIGHEST_OUTLIERS_SQL),
@@ -35,7 +38,7 @@ def test_matches_sql(spark, sf001, name, job, sql):
     assert_same(job(spark, sf001), duck(sf001), sql)
 
 
-@pytest.mark.parametrize("name,job,sql", ORACLE_JOBS[:8], ids=[j[0] for j in ORACLE_JOBS[:8]])
+@pytest.mark.parametrize("name,job,sql", ORACLE_JOBS[:10], ids=[j[0] for j in ORACLE_JOBS[:10]])
 def test_odd_tables(spark, data_root, name, job, sql):
     odd = os.path.join(data_root, "odd")
     assert_same(job(spark, odd), duck(odd), sql)
@@ -174,3 +177,21 @@ def test_constant_devices_never_get_scores(spark):
     assert an.score_readings(rows).filter("z_score IS NOT NULL").count() == 0
     baselines = an.device_baselines(an.distinct_readings(rows))
     assert baselines.filter("std_reading = 0").count() == 1_500
+
+
+def test_a_device_is_silent_by_its_own_rhythm(spark):
+    def at(*minutes):
+        return [T0 + dt.timedelta(minutes=m) for m in minutes]
+
+    times = {"fast": at(0, 1, 2, 13, 14, 24), "slow": at(0, 60, 120), "once": at(0), None: at(135)}
+    rows = [(i, d, t, t, None) for d, all_ in times.items() for i, t in enumerate([*reversed(all_), all_[0]])]
+    got = an.silences(spark.createDataFrame(rows, SCHEMA)).orderBy("silent_from").collect()
+    # A gap of exactly ten usual ones is no silence; the last reading of all had no device.
+    assert [tuple(r) for r in got] == [("fast", *at(2, 13), 11.0, 1.0), ("fast", *at(24), None, 111.0, 1.0)]
+
+
+def test_medians_of_a_group_over_many_partitions(spark):
+    rows = [("hot", 5 if i % 3 else i, i) for i in range(3000)] + [("pair", 1, 0), ("pair", 2, 1), ("none", None, 0)]
+    df = spark.createDataFrame(rows, "device string, gap long, at long")
+    got = {r.device: r["median"] for r in group_medians(df, "device", "gap", "at").collect()}
+    assert got == {"hot": 5.0, "pair": 1.5}
