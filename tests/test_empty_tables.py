@@ -19,11 +19,11 @@ JOBS = [
     sales.seed_order_lines, sales.seed_shoppers,
     sensors.reading_scores, sensors.late_readings, sensors.anomaly_summary, sensors.device_report,
     sensors.late_delay_histogram, sensors.worst_outliers, sensors.arrival_preview, sensors.device_series,
-    sensors.fault_detection_check, sensors.sensor_anomaly_report,
+    sensors.fault_detection_check, sensors.sensor_anomaly_report, sensors.device_hourly_series, sensors.device_silences,
     passengers.passenger_missing_profile, passengers.age_median_pivot, passengers.embarked_mode,
     passengers.passenger_features, passengers.age_imputation_histogram, passengers.feature_correlation_matrix,
     passengers.passenger_split, passengers.passenger_folds, passengers.survival_baseline_accuracy,
-    passengers.scoring_request_validation,
+    passengers.scoring_request_validation, passengers.scoring_drift,
     uploads.csv_to_jsonl, uploads.object_event_records, uploads.header_normalisation, uploads.csv_typed_scan,
     uploads.ingest_manifest, uploads.object_inventory, uploads.event_replay_versions,
     streams.csv_ingest_stream, streams.late_readings_stream, streams.device_baselines_stream,
@@ -47,3 +47,5 @@ def test_runs_on_empty_tables(spark, empty_dir, job):
         assert len(rows) == 2
     elif job in (sales.reconcile_gaps, sensors.anomaly_summary, passengers.survival_baseline_accuracy):
         assert len(rows) == 1
+    elif job is passengers.scoring_drift:
+        assert len(rows) == 6 and all(r.distance is None and r.passengers == 0 for r in rows)
