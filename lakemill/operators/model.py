@@ -15,7 +15,7 @@ from fractions import Fraction
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import QuantileDiscretizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -78,6 +78,8 @@ class ForestSettings:
     seed: int = 42
     #: Executor memory for one level's split statistics; more nodes are split per pass.
     max_memory_mb: int = 1024
+    #: With more training rows, equal ones are merged (see ``train_forest``).
+    single_rows: int = 500_000
 
 
 def with_features(df: DataFrame, features: list[str]) -> DataFrame:
@@ -88,6 +90,31 @@ def with_features(df: DataFrame, features: list[str]) -> DataFrame:
     return df
 
 
+def _merged(data: DataFrame, features: list[str], rows: int, settings: ForestSettings) -> tuple[DataFrame, list, list[str]]:
+    """All ``rows`` of ``data`` with equal ones merged into a ``_weight``, the fitted binning of
+    features with many values, and the names of the columns that hold the features.
+
+    A forest tells a feature's values apart by ``max_bins`` bins only, so rows are equal if their
+    bins are.  No merged row stands for more than ``rows / single_rows`` rows; this bounds their
+    number and keeps the bootstrap samples of the trees different.
+    """
+    values = data.agg(*[F.approx_count_distinct(f) for f in features]).first()
+    fine = [f for f, n in zip(features, values) if n > settings.max_bins]
+    names = [f"_bin_{f}" if f in fine else f for f in features]
+    stages = []
+    if fine:
+        binning = QuantileDiscretizer(
+            inputCols=fine, outputCols=[f"_bin_{f}" for f in fine], numBuckets=settings.max_bins, handleInvalid="error")
+        stages = [binning.fit(data)]
+        data = stages[0].transform(data)
+    parts = F.ceil(F.col("count") * settings.single_rows / rows)
+    merged = data.groupBy(*names, "_label").count().withColumn("_parts", parts)
+    merged = merged.select(*names, "_label", (F.col("count") / F.col("_parts")).alias("_weight"), F.explode(F.sequence(F.lit(1), "_parts")).alias("_part"))
+    order = [*names, "_label", "_part"]
+    shuffles = int(data.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return merged.repartition(shuffles, *order).sortWithinPartitions(*order), stages, names
+
+
 def train_forest(
     df: DataFrame, features: list[str], label: str, settings: ForestSettings = ForestSettings(),
     key: str | None = "PassengerId",
@@ -97,11 +124,14 @@ def train_forest(
     The forest's bootstrap samples follow the rows' partitions and order.  With a row
     ``key``, rows are hash-partitioned and sorted on it first, so the same rows and
     seed give the same forest however the input was laid out.
+
+    Beyond ``settings.single_rows`` rows, those that the trees cannot tell apart are merged
+    into weighted rows first.  Every row still counts, but the time to grow the trees no longer
+    rises with the table.  Bootstrap samples then draw merged rows, and bins are approximate
+    quantiles, which may differ a little between runs.
     """
-    if key and key in df.columns:
-        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        df = df.repartition(parts, key).sortWithinPartitions(key)
-    assembler = VectorAssembler(inputCols=features, outputCol="_features", handleInvalid="error")
+    data = with_features(df, features).withColumn("_label", F.col(label).cast("double"))
+    rows = data.count()
     forest = RandomForestClassifier(
         featuresCol="_features",
         labelCol="_label",
@@ -113,8 +143,15 @@ def train_forest(
         maxMemoryInMB=settings.max_memory_mb,
         cacheNodeIds=True,
     )
-    data = with_features(df, features).withColumn("_label", F.col(label).cast("double"))
-    return Pipeline(stages=[assembler, forest]).fit(data)
+    stages, names = [], features
+    if rows > settings.single_rows:
+        data, stages, names = _merged(data, features, rows, settings)
+        forest = forest.setWeightCol("_weight")
+    elif key and key in df.columns:
+        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        data = data.repartition(parts, key).sortWithinPartitions(key)
+    assembler = VectorAssembler(inputCols=names, outputCol="_features", handleInvalid="error")
+    return PipelineModel([*stages, *Pipeline(stages=[assembler, forest]).fit(data).stages])
 
 
 def positive_probability(model: PipelineModel, df: DataFrame, features: list[str]) -> DataFrame:
@@ -126,10 +163,17 @@ def positive_probability(model: PipelineModel, df: DataFrame, features: list[str
 
 
 def accuracy(model: PipelineModel, test: DataFrame, features: list[str], label: str) -> float:
-    """Share of rows where (probability > 0.5) equals the label."""
-    scored = positive_probability(model, test, features)
-    hit = (F.col("probability") > 0.5).cast("int") == F.col(label)
-    return scored.agg(F.avg(hit.cast("double"))).first()[0]
+    """Share of rows where (probability > 0.5) equals the label.
+
+    Rows that the trees cannot tell apart are scored once.
+    """
+    *binning, assembler, forest = model.stages
+    rows = PipelineModel(binning).transform(with_features(test, features)).groupBy(*assembler.getInputCols(), label).count()
+    parts = int(test.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    scored = forest.transform(assembler.transform(rows.repartition(parts)))
+    hit = (vector_to_array(F.col("probability")).getItem(1) > 0.5).cast("int") == F.col(label)
+    hits, known = F.sum(hit.cast("int") * F.col("count")), F.sum(F.when(hit.isNotNull(), F.col("count")))
+    return scored.agg(F.try_divide(hits, known).cast("double")).first()[0]
 
 
 def fold_accuracies(

@@ -212,13 +212,16 @@ def scoring_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def passenger_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole modelling job, with each intermediate table written beside the report."""
     out = job_dir(spark, "passenger_model_report")
-    rows = passengers(spark, data_dir)
-    replace_table(prof.missing_profile(rows), f"{out}/missing_profile")
-    replace_table(prof.median_pivot(rows), f"{out}/age_median_pivot")
-    fit = fx.fit_imputation(rows)
-    replace_table(fit.medians, f"{out}/age_medians")
-    replace_table(fx.mode_with_counts(rows), f"{out}/port_mode")
-    replace_table(fx.apply_imputation(rows, fit, fx.PORTS), f"{out}/features")
+    rows = passengers(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        replace_table(prof.missing_profile(rows), f"{out}/missing_profile")
+        replace_table(prof.median_pivot(rows), f"{out}/age_median_pivot")
+        fit = fx.fit_imputation(rows)
+        replace_table(fit.medians, f"{out}/age_medians")
+        replace_table(fx.mode_with_counts(rows), f"{out}/port_mode")
+        replace_table(fx.apply_imputation(rows, fit, fx.PORTS), f"{out}/features")
+    finally:
+        rows.unpersist()
     encoded = spark.read.parquet(f"{out}/features")
 
     matrix = prof.correlation_matrix(encoded, CORRELATED)
@@ -233,7 +236,7 @@ def passenger_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     model_rows = fx.model_rows(encoded, fx.FEATURES)
-    split = ml.stratified_split(model_rows, fx.LABEL, "PassengerId", 0.25, 42)
+    split = ml.stratified_split(model_rows, fx.LABEL, "PassengerId", 0.25, 42).persist(StorageLevel.MEMORY_AND_DISK)
     train, test = split.filter("split = 'train'"), split.filter("split = 'test'")
     folds = ml.stratified_folds(model_rows, fx.LABEL, "PassengerId", 5, 42)
 
@@ -242,15 +245,19 @@ def passenger_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return ml.accuracy(forest, test, fx.FEATURES, fx.LABEL), ml.feature_importances(forest, fx.FEATURES)
 
     # The hold-out forest and the five fold forests are independent jobs; run them together.
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        held = pool.submit(holdout_fit)
-        cv = [acc for _, _, _, acc in ml.fold_accuracies(folds, fx.FEATURES, fx.LABEL, 5)]
-        holdout, importances = held.result()
+    try:
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            held = pool.submit(holdout_fit)
+            cv = [acc for _, _, _, acc in ml.fold_accuracies(folds, fx.FEATURES, fx.LABEL, 5)]
+            holdout, importances = held.result()
+        train_rows, test_rows = train.count(), test.count()
+    finally:
+        split.unpersist()
     replace_table(spark.createDataFrame(importances, "rnk int, feature string, importance double"),
                   f"{out}/feature_importances")
     n, pos = model_rows.agg(F.count(F.lit(1)), F.count_if(F.col(fx.LABEL) == 1)).first()
     report = [(
-        train.count(), test.count(), holdout, sum(cv) / len(cv), (n - pos) / n if n else None,
+        train_rows, test_rows, holdout, sum(cv) / len(cv), (n - pos) / n if n else None,
         importances[0][1], strongest["feature"] if strongest else None,
     )]
     schema = ("train_rows bigint, test_rows bigint, holdout_accuracy double, cv_accuracy double, "

@@ -147,6 +147,22 @@ def test_forest_is_repeatable(spark, sf001):
     assert one == two
 
 
+def test_forest_on_merged_rows(spark):
+    """Rows that trees cannot tell apart are merged: all count, none weighs too much, and the forest still learns."""
+    made_up = spark.range(6000).selectExpr(
+        "id AS PassengerId", "CAST(id % 3 AS INT) AS kind", "id * 37 % 6000 / 10.0D AS fare",
+        "CAST(id % 3 = 0 OR id * 37 % 6000 > 4500 AS INT) AS label")
+    settings = ml.ForestSettings(trees=10, single_rows=600)
+    data = made_up.withColumn("_label", F.col("label").cast("double"))
+    merged, _, _ = ml._merged(data, ["kind", "fare"], 6000, settings)
+    total, heaviest, rows = merged.agg(F.sum("_weight"), F.max("_weight"), F.count("*")).first()
+    assert total == pytest.approx(6000) and heaviest <= 10 and 600 <= rows <= 600 + 3 * 32 * 2
+    model = ml.train_forest(made_up, ["kind", "fare"], "label", settings)
+    scored = ml.positive_probability(model, made_up, ["kind", "fare"])
+    share = scored.agg(F.avg(((F.col("probability") > 0.5).cast("int") == F.col("label")).cast("double"))).first()[0]
+    assert ml.accuracy(model, made_up, ["kind", "fare"], "label") == pytest.approx(share) and share > 0.95
+
+
 _PY_SPACE = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
 
 
