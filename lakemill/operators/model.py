@@ -13,6 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from fractions import Fraction
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import QuantileDiscretizer, VectorAssembler
@@ -182,16 +183,22 @@ def fold_accuracies(
     """(fold, train rows, test rows, accuracy) of a forest fitted on the other folds.
 
     The fits are independent Spark jobs and are submitted together, so the cluster
-    works on all folds at once; ``rows`` needs a ``fold`` column.
+    works on all folds at once; ``rows`` needs a ``fold`` column.  They are kept until all
+    fits are done.
     """
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+
     def one(k: int) -> tuple[int, int, int, float]:
         train = rows.filter(F.col("fold") != k)
         test = rows.filter(F.col("fold") == k)
         model = train_forest(train, features, label, settings)
         return k, train.count(), test.count(), accuracy(model, test, features, label)
 
-    with ThreadPoolExecutor(max_workers=folds) as pool:
-        return list(pool.map(one, range(folds)))
+    try:
+        with ThreadPoolExecutor(max_workers=folds) as pool:
+            return list(pool.map(one, range(folds)))
+    finally:
+        rows.unpersist()
 
 
 def feature_importances(model: PipelineModel, features: list[str]) -> list[tuple[int, str, float]]:
