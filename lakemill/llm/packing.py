@@ -16,7 +16,7 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, filterfalse
 from pathlib import Path
 
 import numpy as np
@@ -112,13 +112,13 @@ class Encoder:
         if len(self.known) > KNOWN_WORDS:
             self.forget()
         distinct = words.dictionary.to_pylist()
-        new = [word for word in distinct if word not in self.known]
+        new = list(filterfalse(self.known.__contains__, distinct))
         found = [encoding.ids for encoding in self.encode(new, add_special_tokens=False)]
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
         ends = self.edges[-1] + np.cumsum([len(ids) for ids in found], dtype=np.int64)
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), dtype="<u4")])
         self.edges = np.concatenate([self.edges, ends])
-        place = np.array([self.known[word] for word in distinct], dtype=np.int64)[words.indices.to_numpy()]
+        place = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
         start, size = self.edges[place], self.edges[place + 1] - self.edges[place]
         ends = np.concatenate([[0], np.cumsum(size)])
         ids = self.ids[np.repeat(start - ends[:-1], size) + np.arange(ends[-1])]
@@ -135,7 +135,7 @@ def shared_encoder(tokenizer: str, by_word: bool) -> Encoder:
 def _packer(tokenizer: str, length: int, end_id: int, by_word: bool):
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Piece]]:
         encoder, levels = shared_encoder(tokenizer, by_word), Levels(length)
-        for block in blocks(batches, size=1 << 20):
+        for block in blocks(batches):
             for doc, found in zip(block.column("doc_id").to_pylist(), encoder.texts(block.column("text"))):
                 ids = np.append(found, np.array([end_id], dtype="<u4"))
                 whole = len(ids) // length * length
