@@ -1,21 +1,19 @@
 """Scoring texts by a context-mixing language model.
 
-A text is a sequence of words and one end.  A word is coded bit by bit: each bit is
-predicted from the last byte, the last two bytes and the whole word so far, and the
-predictions are mixed in the logistic domain.  A gate, how often the word so far has been
-seen, selects the mixing weights; a last table refines the mixed probability by how such
-predictions have turned out.
-
-The contexts learn from every distinct training word once, so they say how new words are
-spelt.  The counts of words so far grow with the vocabulary and stay on the executors: words
-are sorted into blocks, and only what neighbouring blocks share is summed between them.  The
-counts of byte pairs are bounded by the alphabet.  The weights are fitted to a histogram of
-the predictions for all training words.
-
-Words that the training texts hold are mostly told by their exact counts: a discount
-on each count is what the spelling may share out.  While a text is read, its own words so
-far become likelier, too.  Frequent words are looked up inside the tasks that read the
-texts; all others are joined.
+A text is a sequence of words and one end.  Every word, known or new, is coded bit by bit: each
+bit is predicted from the last byte, the last two bytes, the whole word so far, and the word so
+far together with the last two bytes of the word before.  The predictions are mixed in the
+logistic domain.  A gate, how often the last two contexts have been seen, selects the mixing
+weights; a last table refines the mixed probability by how such predictions have turned out.
+
+The contexts of bytes learn from every distinct training word once, so they say how new words are
+spelt.  The contexts of words so far learn from every word of the training texts.  Their counts
+grow with the texts and stay on the executors: words are sorted into blocks, and only what
+neighbouring blocks share is summed between them.  The counts of byte pairs are bounded by the
+alphabet.  The weights are fitted to a histogram of the predictions for all training words.
+
+While a text is read, its own words so far become likelier, too.  Frequent words are looked up
+inside the tasks that read the texts; all others are joined.
 """
 
 from __future__ import annotations
@@ -33,86 +31,209 @@ from pyspark.sql import functions as F
 from lakemill.llm.tables import saved
 from lakemill.llm.words import blocks, hash_words, mix, split_words
 
-#: Classes of how often the word so far has been seen, steps that a prediction's log odds are
-#: counted in, and the largest log odds that these steps tell apart.
-GATES, STEPS, REACH = 12, 33, 8.0
+#: How often the word so far has been seen: the least counts of the classes, alone and after the word before.
+SEEN, SEEN_AFTER = (1, 2, 4, 16, 256), (1, 3)
+GATES = (len(SEEN) + 1) * (len(SEEN_AFTER) + 1)
+#: Steps that a prediction's log odds are counted in, the largest log odds that these tell apart,
+#: and the steps of the refinement.
+LEVELS, REACH, STEPS = 15, 8.0, 33
 #: A byte, or the start of the word.
 BYTES = 257
-#: The most frequent words, which every task holds.
+#: Rows from which a block of sorted words ends, and bits that a task works on at once.
+BLOCK_ROWS, BLOCK_BITS = 30_000, 1 << 18
+#: The most frequent words after their last word's ending, which every task holds.
 HEAD_WORDS = 200_000
 #: The share of each word's probability that comes from the text's own words so far.
 OWN_WORDS = 0.15
 
 
-class _Bits:
-    """All bits of sorted ``words`` and their closing spaces, with what is known before each.
+def _salt(after: np.ndarray) -> np.ndarray:
+    """What turns the hash of a word, or its beginning, into that of the same after another word's ending."""
+    return mix(after.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(1))
+
+
+class _Counts:
+    """Zeros and ones after each beginning.  ``group`` is the beginning that each bit follows.
+
+    At every depth, sorted words that are equal so far are neighbours.
+    """
+
+    def __init__(self, keys: np.ndarray, depth: np.ndarray, bit: np.ndarray, weight: np.ndarray):
+        order = np.argsort(depth, kind="stable")
+        sorted_keys, depth = keys[order], depth[order]
+        new = np.ones(len(order), dtype=bool)
+        new[1:] = (sorted_keys[1:] != sorted_keys[:-1]) | (depth[1:] != depth[:-1])
+        self.group = np.empty(len(order), dtype=np.int64)
+        self.group[order] = np.cumsum(new) - 1
+        self.first = order[new]
+        self.keys = keys[self.first].view(np.int64)
+        self.seen = np.bincount(self.group * 2 + bit, weight, 2 * len(self.first)).reshape(-1, 2)
+
+    def add_shared(self, edged: np.ndarray, shared: tuple[np.ndarray, np.ndarray]) -> None:
+        """Take the counts over all blocks where other blocks have words with the same beginning."""
+        key, seen = shared
+        if len(key):
+            some = np.flatnonzero(edged[self.first])
+            at = np.minimum(np.searchsorted(key, self.keys[some]), len(key) - 1)
+            hit = key[at] == self.keys[some]
+            self.seen[some[hit]] = seen[at[hit]]
+
+
+class _Block:
+    """Sorted words with all bits of them and their closing spaces, and what is known before each bit.
 
     ``owner`` is the number of a bit's word, ``pair`` stands for the two bytes before the
-    present one, ``node`` for the bits of the present one so far, and ``so_far`` for the word up to here.
+    present one, ``node`` for the bits of the present one so far, and ``so_far`` for the word up to
+    here.  ``edged`` bits follow what the first or last word begins with, too.  ``word``, ``after`` and
+    ``n`` tell how often each word came after each ending of the word before.
     """
 
-    def __init__(self, words: list[str]):
-        coded = [w.encode() + b" " for w in words]
+    def __init__(self, row: dict[str, pa.Scalar]):
+        self.number, self.words = row["block"].as_py(), row["words"].values.to_pylist()
+        self.after, self.n, items = (row[c].values.to_numpy(zero_copy_only=False) for c in ("after", "n", "items"))
+        self.word = np.repeat(np.arange(len(self.words)), items)
+        self.total = np.bincount(self.word, self.n, len(self.words))
+        coded = [w.encode() + b" " for w in self.words]
         data = np.frombuffer(b"".join(coded), dtype=np.uint8).astype(np.uint64)
-        sizes = np.array([len(w) for w in coded])
-        start = np.repeat(np.cumsum(sizes) - sizes, sizes)
+        self.sizes = sizes = np.array([len(w) for w in coded])
+        self.start = np.cumsum(sizes) - sizes
+        start = np.repeat(self.start, sizes)
         place = np.arange(len(data)) - start
         one, two = (np.where(place >= k, np.roll(data, k).astype(np.int64) + 1, 0) for k in (1, 2))
         sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(data + place.astype(np.uint64) * np.uint64(BYTES) + np.uint64(1)), dtype=np.uint64)])
         shift = np.arange(8, dtype=np.uint64)
         node = (data[:, None] >> (np.uint64(8) - shift)) | (np.uint64(1) << shift)
-        self.bit = ((data[:, None] >> (np.uint64(7) - shift)) & np.uint64(1)).ravel().astype(np.int64)
+        self.bit = ((data[:, None] >> (np.uint64(7) - shift)) & np.uint64(1)).ravel().astype(np.int8)
         self.so_far = mix((sums[:-1] - sums[start])[:, None] * np.uint64(0x9E3779B97F4A7C15) + node).ravel()
-        self.node = node.ravel().astype(np.int64)
-        self.owner, self.pair = (np.repeat(x, 8) for x in (np.repeat(np.arange(len(words)), sizes), one * BYTES + two))
+        self.node = node.ravel().astype(np.uint8)
+        self.owner, self.pair = (np.repeat(x.astype(np.int32), 8) for x in (np.repeat(np.arange(len(coded)), sizes), one * BYTES + two))
         deepest = np.uint16 if sizes.max() * 8 < 2**16 else np.int64  # short integers sort much faster
         self.depth = (place[:, None] * 8 + np.arange(8)).ravel().astype(deepest)
-        self.edge = np.flatnonzero((self.owner == 0) | (self.owner == len(words) - 1))
+        self.edged = np.zeros(len(self.bit), dtype=bool)
+        for end in (0, -1):
+            begins = np.zeros(int(sizes.max()) * 8, dtype=np.uint64)
+            begins[: sizes[end] * 8] = self.so_far[self.start[end] * 8 :][: sizes[end] * 8]
+            self.edged |= begins[self.depth] == self.so_far
+        self.edge_bits = np.bincount(self.owner, self.edged, len(coded)).astype(np.int64)
+        shared = row["shared"].values if "shared" in row else None  # null where no other block has such words
+        key, *seen = [shared.field(k).to_numpy(zero_copy_only=False) for k in range(3)] if shared is not None else np.zeros((3, 0))
+        order = np.argsort(key)
+        self.shared = key[order], np.stack(seen, 1)[order]
+
+    def beginnings(self) -> _Counts:
+        """What follows each word so far."""
+        counts = _Counts(self.so_far, self.depth, self.bit, self.total[self.owner])
+        counts.add_shared(self.edged, self.shared)
+        return counts
+
+    def _common(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """How many bits of two words follow the same beginning."""
+        low, high = np.zeros(len(one), dtype=np.int64), np.minimum(self.sizes[one], self.sizes[other]) * 8 - 1
+        while np.any(low < high):
+            middle = (low + high + 1) // 2
+            same = self.so_far[self.start[one] * 8 + middle] == self.so_far[self.start[other] * 8 + middle]
+            low, high = np.where(same, middle, low), np.where(same, high, middle - 1)
+        return low + 1
+
+    def beginnings_after(self, edged_only: bool = False) -> Iterator[_After]:
+        """What follows each word so far after each ending, for some rows at a time."""
+        order = np.argsort(self.after, kind="stable")
+        after, word = self.after[order], self.word[order]
+        heads = np.flatnonzero(np.diff(after, prepend=-1))  # an ending's rows stay together
+        sizes, met = self.sizes[word] * 8, self.edge_bits[word]
+        if not edged_only:  # beyond what the neighbours begin with, too, a row is alone
+            common = np.concatenate([self._common(word[:-1], word[1:]) * (after[:-1] == after[1:]), [0]])
+            met = np.maximum(met, np.maximum(common, np.roll(common, 1)))
+        part = (np.cumsum(sizes) - sizes)[heads] // BLOCK_BITS
+        cuts = heads[np.flatnonzero(np.diff(part, prepend=-1))]
+        for a, b in zip(cuts, [*cuts[1:], len(order)]):
+            yield _After(self, order[a:b], met[a:b])
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges, one after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+
+
+class _After:
+    """Some rows of a block, and what followed their words so far after the same endings.
+
+    The first ``met`` bits of a row may follow what other rows begin with, too: these are counted.  All
+    later ones have only been seen in the row itself.
+    """
+
+    def __init__(self, block: _Block, rows: np.ndarray, met: np.ndarray):
+        word = block.word[rows]
+        self.block, self.rows, self.n, self.sizes, self.met = block, rows, block.n[rows], block.sizes[word] * 8, met
+        self.start = block.start[word] * 8
+        self.some = _ranges(self.start, met)
+        keys = block.so_far[self.some] ^ np.repeat(_salt(block.after[rows]), met)
+        self.counts = _Counts(keys, block.depth[self.some], block.bit[self.some], np.repeat(self.n, met))
+        self.counts.add_shared(block.edged[self.some], block.shared)
+
+    def bits(self) -> tuple[np.ndarray, np.ndarray]:
+        """The places of all bits in the block, and those of the counted ones among them."""
+        return _ranges(self.start, self.sizes), _ranges(np.cumsum(self.sizes) - self.sizes, self.met)
+
+    def each(self, counted: np.ndarray, alone: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """A value for every bit, from those of the counted bits (at the places ``at``) and of the rows."""
+        values = np.repeat(alone, self.sizes)
+        values[at] = counted
+        return values
 
-    def counts(self, learnt: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The group of each bit, whose words are equal so far, and each group's learnt zeros and ones.
 
-        At every depth, sorted words that are equal so far are neighbours.
-        """
-        order = np.argsort(self.depth, kind="stable")
-        keys, depth = self.so_far[order], self.depth[order]
-        group = np.empty(len(order), dtype=np.int64)
-        group[order] = np.cumsum(np.concatenate([[0], (keys[1:] != keys[:-1]) | (depth[1:] != depth[:-1])]))
-        weight = learnt[self.owner].astype(float)
-        return group, np.bincount(group * 2 + self.bit, weight, 2 * (int(group.max()) + 1)).reshape(-1, 2)
+def _sort_words(block_rows: int):
+    """Neighbouring words as one row: a block.  All rows of a word are in the same block."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, held = TaskContext.get().partitionId() << 32, []
+
+        def block(table: pa.Table) -> pa.RecordBatch:
+            nonlocal number
+            word, after, n = (table[c].combine_chunks() for c in ("word", "after", "n"))
+            heads = np.concatenate([[0], np.flatnonzero(pc.not_equal(word[1:], word[:-1]).to_numpy(zero_copy_only=False)) + 1])
+            totals = np.add.reduceat(n.to_numpy(), heads)
+            lists = [word.take(pa.array(heads)), pa.array(np.diff([*heads, len(word)])), after, n]
+            number += 1
+            return pa.RecordBatch.from_arrays(
+                [pa.array([number]), *[pa.ListArray.from_arrays([0, len(x)], x) for x in lists], pa.array([int(totals.sum())]), pa.array([int((totals > 0).sum())])],
+                ["block", "words", "items", "after", "n", "tokens", "distinct"])
+
+        for batch in (b.slice(k, block_rows) for b in batches for k in range(0, len(b), block_rows)):
+            held.append(batch)
+            if sum(map(len, held)) >= block_rows:
+                table = pa.Table.from_batches(held)
+                same = pc.equal(table["word"], table["word"][-1]).to_numpy()
+                whole = len(same) - int(same.sum())
+                held = table.slice(whole).to_batches()
+                if whole:
+                    yield block(table.slice(0, whole))
+        if sum(map(len, held)):
+            yield block(pa.Table.from_batches(held))
 
-def _sort_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Neighbouring words as one row: a block."""
-    first = TaskContext.get().partitionId() << 32
-    for k, batch in enumerate(b for batch in batches for b in blocks([batch], "word", 1 << 18)):
-        lists = [pa.ListArray.from_arrays([0, len(batch)], batch.column(c)) for c in ("word", "n")]
-        yield pa.RecordBatch.from_arrays([pa.array([first + k]), *lists], ["block", "words", "n"])
+    return run
 
 
-def _each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, _Bits]]:
+def _each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
     for batch in batches:
         for i in range(len(batch)):
-            row = {c: batch.column(c)[i] for c in batch.schema.names}
-            row |= {"words": row["words"].values.to_pylist(), "n": row["n"].values.to_numpy(zero_copy_only=False)}
-            yield row, _Bits(row["words"])
+            yield _Block({c: batch.column(c)[i] for c in batch.schema.names})
 
 
 def _count_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bits after each byte pair, and those after what a block's first and last words begin with."""
     names = ["block", "key", "zeros", "ones"]
-    for row, bits in _each_block(batches):
-        learnt = row["n"] > 0
-        pairs, at = np.unique(bits.pair, return_inverse=True)
-        seen = np.bincount((at * 256 + bits.node) * 2 + bits.bit, learnt[bits.owner].astype(float), len(pairs) * 512).reshape(-1, 2)
+    for block in _each_block(batches):
+        at, pairs = pd.factorize(block.pair)
+        learnt = (block.total > 0)[block.owner].astype(float)
+        seen = np.bincount((at * 256 + block.node) * 2 + block.bit, learnt, len(pairs) * 512).reshape(-1, 2)
         some = np.flatnonzero(seen.sum(1))
         yield pa.RecordBatch.from_arrays(
             [pa.nulls(len(some), pa.int64()), pa.array(pairs[some // 256] * 256 + some % 256), *map(pa.array, seen[some].T)], names)
-        group, counts = bits.counts(learnt)
-        keys, first = np.unique(bits.so_far[bits.edge].view(np.int64), return_index=True)
-        mine = counts[group[bits.edge[first]]]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(keys), row["block"].as_py())), pa.array(keys), *map(pa.array, mine.T)], names)
+        alone = block.beginnings()
+        edge = block.edged[alone.first]
+        for keys, seen in [(alone.keys[edge], alone.seen[edge]), *((a.counts.keys, a.counts.seen) for a in block.beginnings_after(edged_only=True))]:
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), block.number)), pa.array(keys), *map(pa.array, seen.T)], names)
 
 
 def _odds(seen: np.ndarray) -> np.ndarray:
@@ -120,36 +241,23 @@ def _odds(seen: np.ndarray) -> np.ndarray:
     return np.log((seen[..., 1] + 0.02) / (seen[..., 0] + 0.02)).astype(np.float32)
 
 
-def _steps(seen: np.ndarray) -> np.ndarray:
-    """The log odds without the present zero or one (last axis) in the counts, as whole steps."""
-    odds = np.stack([_odds(np.maximum(seen - own, 0)) for own in ((1, 0), (0, 1))], -1)
-    return ((np.clip(odds, -REACH, REACH) + REACH) / (2 * REACH) * (STEPS - 1)).round().astype(np.int32)
+def _levels(seen: np.ndarray) -> np.ndarray:
+    """The log odds of each bit (last axis) without its present occurrence in the counts, as whole steps."""
+    odds = np.stack([_odds(np.maximum(seen - own, 0)) * sign for own, sign in (((1, 0), -1), ((0, 1), 1))], -1)
+    return ((np.clip(odds, -REACH, REACH) + REACH) / (2 * REACH) * (LEVELS - 1)).round().astype(np.int32)
 
 
-def _gates(seen: np.ndarray) -> np.ndarray:
-    return np.minimum(GATES - 1, np.log2(seen + 1)).astype(np.int64)
+def _gates(seen: np.ndarray, classes: tuple[int, ...]) -> np.ndarray:
+    return np.searchsorted(classes, seen, "right").astype(np.int32)
 
 
 def _refined(total: np.ndarray) -> np.ndarray:
     """The place of a mixed prediction in the refinement table."""
-    return ((total + 12) / 24 * (STEPS - 1)).round().astype(np.int64)
-
-
-def _beginnings(bits: _Bits, row: dict) -> tuple[np.ndarray, np.ndarray]:
-    """The group of each bit of a block, and each group's zeros and ones over all blocks."""
-    group, counts = bits.counts(row["n"] > 0)
-    shared = row["shared"].values
-    if shared is not None and len(shared):  # other blocks hold words with the same beginning
-        key, zeros, ones = (shared.field(k).to_numpy(zero_copy_only=False) for k in range(3))
-        order, mine = np.argsort(key), bits.so_far[bits.edge].view(np.int64)
-        at = order[np.minimum(np.searchsorted(key[order], mine), len(key) - 1)]
-        hit = key[at] == mine
-        counts[group[bits.edge[hit]]] = np.stack([zeros[at[hit]], ones[at[hit]]], 1)
-    return group, counts
+    return ((total + 12) * ((STEPS - 1) / 24) + 0.5).astype(np.int32)
 
 
 class Mixer:
-    """Gated mixing of the three contexts' predictions.
+    """Gated mixing of the four contexts' predictions.
 
     ``pairs`` has the zeros and ones that followed each byte pair (``key``: pair and bits so far).
     """
@@ -163,25 +271,26 @@ class Mixer:
         two[at, key % 256] = seen
         one = np.zeros((BYTES, 256, 2), dtype=np.float32)
         np.add.at(one, (key // 256 // BYTES, key % 256), seen)
-        self.odds, self.steps = [_odds(one).ravel(), _odds(two).ravel()], [_steps(one).ravel(), _steps(two).ravel()]
-        self.weights = np.tile([0.1, 0.2, 0.7], (GATES, 1))
+        self.odds, self.levels = [_odds(one).ravel(), _odds(two).ravel()], [_levels(one).ravel(), _levels(two).ravel()]
+        self.weights = np.tile([0.05, 0.1, 0.35, 0.5], (GATES, 1))
         self.shift = np.zeros((GATES, STEPS))
 
-    def places(self, bits: _Bits) -> list[np.ndarray]:
+    def places(self, block: _Block) -> list[np.ndarray]:
         """Where the predictions from the last byte and the last two stand for each bit."""
-        return [bits.pair // BYTES * 256 + bits.node, self.place[bits.pair] * np.int64(256) + bits.node]
+        return [block.pair // BYTES * 256 + block.node, self.place[block.pair] * np.int64(256) + block.node]
 
     def learn(self, cells: np.ndarray, n: np.ndarray) -> None:
         """Fit the weights, then the refinement, to how often each cell of predictions met each bit."""
         bit, rest = cells % 2, cells // 2
-        x = np.stack([rest // STEPS**k % STEPS for k in range(3)], 1) * (2 * REACH / (STEPS - 1)) - REACH
-        gate = rest // STEPS**3
+        x = np.stack([rest // LEVELS**k % LEVELS for k in range(4)], 1) * (2 * REACH / (LEVELS - 1)) - REACH
+        x *= (2 * bit - 1)[:, None]  # from the odds of the present bit to those of a one
+        gate = rest // LEVELS**4
         for g in np.unique(gate):
             mine, start = gate == g, self.weights[g].copy()
             for _ in range(20):  # Newton steps, held near the start where a gate has few bits
                 p = 1 / (1 + np.exp(-np.clip(x[mine] @ self.weights[g], -12, 12)))
                 slope = x[mine].T @ (n[mine] * (bit[mine] - p)) - 10 * (self.weights[g] - start)
-                curve = (x[mine] * (n[mine] * p * (1 - p))[:, None]).T @ x[mine] + 10 * np.eye(3)
+                curve = (x[mine] * (n[mine] * p * (1 - p))[:, None]).T @ x[mine] + 10 * np.eye(4)
                 self.weights[g] += np.clip(np.linalg.solve(curve, slope), -0.2, 0.2)
         total = np.clip((x * self.weights[gate]).sum(1), -12, 12)
         step = _refined(total)
@@ -191,34 +300,59 @@ class Mixer:
         np.add.at(meant, (gate, step), np.stack([n * (1 - p), n * p], 1))
         self.shift = np.log((met[..., 1] + 1) / (met[..., 0] + 1)) - np.log((meant[..., 1] + 1) / (meant[..., 0] + 1))
 
-    def log10(self, bits: _Bits, row: dict) -> np.ndarray:
-        """The log10 probability of every word of a block, its closing space included."""
-        group, counts = _beginnings(bits, row)
-        gate = _gates(counts.sum(1))
-        weights = self.weights[gate]
-        total = (weights[:, 2] * _odds(counts))[group]
-        for k, at in enumerate(self.places(bits)):
-            total += weights[group, k] * self.odds[k][at]
-        total = np.clip(total, -12, 12)
-        total += self.shift.ravel()[gate[group] * STEPS + _refined(total)]
-        return np.bincount(bits.owner, -np.logaddexp(0, np.where(bits.bit == 1, -total, total)) / np.log(10), len(row["words"]))
+    def log10(self, block: _Block) -> np.ndarray:
+        """The log10 probability of every row's word after its ending, the closing space included."""
+        alone = block.beginnings()
+        classes = len(SEEN_AFTER) + 1
+        gates = _gates(alone.seen.sum(1), SEEN) * classes
+        gate = gates[alone.group]
+        sign = 2 * block.bit.astype(np.float32) - 1
+        one, two = (self.odds[k][at] for k, at in enumerate(self.places(block)))
+        word = _odds(alone.seen)
+        weights = self.weights.T.astype(np.float32)
+        # All from here on are log odds of the bit that comes, not of a one.
+        mixed = np.concatenate([
+            (weights[0][gate + c] * one + weights[1][gate + c] * two + (weights[2][gates + c] * word)[alone.group]) * sign for c in range(classes)])
+        shift = np.concatenate([-self.shift[:, ::-1].ravel(), self.shift.ravel()]).astype(np.float32)
+        gate += block.bit * np.int32(GATES)
+        weight = np.tile(weights[3], 2)
+        found = np.zeros(len(block.n))
+        for some in block.beginnings_after():
+            at, counted = some.bits()
+            seen, group = some.counts.seen, some.counts.group
+            last = some.each(_gates(seen.sum(1), SEEN_AFTER)[group], _gates(some.n, SEEN_AFTER), counted)
+            total = some.each(_odds(seen)[group] * sign[some.some], _odds(np.stack([0 * some.n, some.n], 1)), counted)
+            gates = gate[at] + last
+            total *= weight[gates]
+            total += mixed[last * np.int64(len(sign)) + at]
+            np.clip(total, -12, 12, out=total)
+            total += shift[gates * STEPS + _refined(total)]
+            found[some.rows] = -np.add.reduceat(np.log(1 + np.exp(-total)), np.cumsum(some.sizes) - some.sizes, dtype=float)
+        return found / np.log(10)
 
 
 def _count_predictions(mixer):
     """How often each combination of gate and rounded log odds met each bit."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(GATES * STEPS**3 * 2, dtype=np.int64)
-        for row, bits in _each_block(batches):
-            group, counts = _beginnings(bits, row)
-            # What a learnt word adds to the counts itself is taken out of them again.
-            base = _gates(np.maximum(counts.sum(1) - 1, 0))[:, None] * STEPS + _steps(counts)
-            learnt = (row["n"] > 0)[bits.owner]
-            one, two = (mixer.value.steps[k][at * 2 + bits.bit] for k, at in enumerate(mixer.value.places(bits)))
-            cell = ((base.ravel()[group * 2 + bits.bit] * STEPS + two) * STEPS + one) * 2 + bits.bit
-            total += np.bincount(cell[learnt], minlength=len(total))
+        total = np.zeros(GATES * LEVELS**4 * 2)
+        for block in _each_block(batches):
+            alone = block.beginnings()
+            # What a word adds to the counts itself is taken out of them again.
+            gate = (_gates(alone.seen.sum(1) - 1, SEEN) * (len(SEEN_AFTER) + 1))[alone.group]
+            cell = _levels(alone.seen).ravel()[alone.group * 2 + block.bit]
+            for k, at in reversed(list(enumerate(mixer.value.places(block)))):
+                cell = cell * LEVELS + mixer.value.levels[k][at * 2 + block.bit]
+            cell = (cell + gate * np.int32(LEVELS**4)) * 2 + block.bit
+            for some in block.beginnings_after():
+                at, counted = some.bits()
+                seen, group = some.counts.seen, some.counts.group
+                own = np.stack([0 * some.n, some.n], 1)
+                last = _gates(seen.sum(1) - 1, SEEN_AFTER)[group] * LEVELS**4 + _levels(seen).ravel()[group * 2 + block.bit[some.some]] * LEVELS**3
+                alone = _gates(some.n - 1, SEEN_AFTER) * LEVELS**4 + _levels(own)[:, 1] * LEVELS**3
+                np.add.at(total, cell[at] + 2 * some.each(last, alone, counted), np.repeat(some.n.astype(float), some.sizes))
         cells = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], ["cell", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells].astype(np.int64))], ["cell", "n"])
 
     return run
 
@@ -227,33 +361,50 @@ def _held_out(doc_id: str) -> Column:
     return F.coalesce(F.pmod(F.crc32(F.col(doc_id).cast("string").cast("binary")), F.lit(10)) == 0, F.lit(False))
 
 
+def _tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
+    """The words of every text and its end (the empty word), the ending of the word before each, and the texts' offsets."""
+    words, offsets = split_words(texts)
+    known = pa.concat_arrays([words.dictionary.cast(pa.string()), pa.array([""])])
+    token = np.insert(words.indices.to_numpy(), offsets[1:], len(known) - 1)
+    offsets = offsets + np.arange(len(offsets))
+    edges = np.frombuffer(known.buffers()[1], dtype=np.int32)[: len(known) + 1]
+    data = np.concatenate([np.zeros(2, dtype=np.int32), np.frombuffer(known.buffers()[2] or b"", dtype=np.uint8)[: edges[-1]]])
+    ending = data[edges[1:] + 1] * 256 + np.where(np.diff(edges) > 1, data[edges[1:]], 0)
+    after = np.roll(ending[token], 1)
+    after[offsets[:-1]] = 0
+    return pa.DictionaryArray.from_arrays(pa.array(token), known), after, offsets
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in blocks(batches):
-        words, offsets = split_words(batch.column("text"))
-        learnt = ~batch.column("held_out").to_numpy(zero_copy_only=False)
-        n = np.bincount(words.indices.to_numpy(), np.repeat(learnt, np.diff(offsets)), len(words.dictionary))
-        yield pa.RecordBatch.from_arrays(  # the empty word is the end of a text
-            [pa.concat_arrays([words.dictionary.cast(pa.string()), pa.array([""])]), pa.array([*n.astype(int), int(learnt.sum())])], ["word", "n"])
+    for batch in blocks(batches, size=8 << 20):
+        words, after, offsets = _tokens(batch.column("text"))
+        learnt = np.repeat(~batch.column("held_out").to_numpy(zero_copy_only=False), np.diff(offsets))
+        row, found = pd.factorize(after * np.int64(len(words.dictionary)) + words.indices.to_numpy())
+        n = np.bincount(row, learnt, len(found)).astype(np.int64)
+        word, after = found % len(words.dictionary), (found // len(words.dictionary)).astype(np.int32)
+        yield pa.RecordBatch.from_arrays([words.dictionary.take(pa.array(word)), pa.array(after), pa.array(n)], ["word", "after", "n"])
 
 
-def _chances(mixer, tokens: int, distinct: int, discount: float):
-    """The probability of every word: its discounted count, and its spelling's part of all discounts."""
+def _chances(mixer):
+    """The probability of every word after each ending, and how often the word was learnt from."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row, bits in _each_block(batches):
-            hashed = pd.util.hash_array(np.array(row["words"], dtype=object), categorize=False).view(np.int64)
-            spelt = 10 ** np.maximum(mixer.value.log10(bits, row), -250)
-            chance = (np.maximum(row["n"] - discount, 0) + discount * max(distinct, 1) * spelt) / max(tokens, 1)
-            yield pa.RecordBatch.from_arrays([pa.array(hashed), pa.array(row["n"]), pa.array(chance)], ["hash", "n", "chance"])
+        for block in _each_block(batches):
+            hashed = pd.util.hash_array(np.array(block.words, dtype=object), categorize=False)[block.word] ^ _salt(block.after)
+            chance = 10 ** np.maximum(mixer.value.log10(block), -250)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hashed.view(np.int64)), pa.array(block.total[block.word].astype(np.int64)), pa.array(block.n), pa.array(chance)],
+                ["hash", "n", "uses", "chance"])
 
     return run
 
 
-def _spelling(words: DataFrame) -> tuple[DataFrame, Mixer]:
-    """Blocks of all ``words(word, n)`` in order, and a mixer that has learnt from those with a count."""
+def _spelling(words: DataFrame, block_rows: int = BLOCK_ROWS) -> tuple[DataFrame, Mixer]:
+    """Blocks of all ``words(word, after, n)`` in order, and a mixer that has learnt from those with a count."""
     ended = F.concat("word", F.lit(" "))  # as the words are coded
-    ordered = words.repartitionByRange(ended).sortWithinPartitions(ended)
-    rows = saved(ordered.mapInArrow(_sort_words, "block long, words array<string>, n array<long>"), "blocks")
+    ordered = words.select("word", "after", "n").repartitionByRange(ended).sortWithinPartitions(ended)
+    shape = "block long, words array<string>, items array<long>, after array<int>, n array<long>, tokens long, distinct long"
+    rows = saved(ordered.mapInArrow(_sort_words(block_rows), shape), "blocks")
     counted = saved(rows.mapInArrow(_count_bits, "block long, key long, zeros double, ones double"), "bits")
     sums = [F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones")]
     pairs = counted.where("block IS NULL").groupBy("key").agg(*sums).toArrow()  # bounded by the alphabet
@@ -284,8 +435,8 @@ def _scores(head):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, values = head.value  # sorted hashes; known, log10(n + 0.1) and chance of each
         for batch in blocks(batches):
-            words, offsets = split_words(batch.column("text"))
-            hashed, sizes = hash_words(words).view(np.int64), np.diff(offsets)
+            words, after, offsets = _tokens(batch.column("text"))
+            hashed, sizes = (hash_words(words) ^ _salt(after)).view(np.int64), np.diff(offsets)
             at = np.minimum(np.searchsorted(known, hashed), max(len(known) - 1, 0))
             hit = known[at] == hashed if len(known) else np.zeros(len(hashed), dtype=bool)
             owner = np.repeat(np.arange(len(sizes)), sizes)
@@ -298,7 +449,7 @@ def _scores(head):
             rest = pa.ListArray.from_arrays(edges, rest)
             n_bytes = pc.fill_null(pc.binary_length(batch.column("text")), 0).cast(pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("held_out"), n_bytes, pa.array(sizes + 1), *map(pa.array, sums), rest],
+                [batch.column("doc_id"), batch.column("held_out"), n_bytes, pa.array(sizes), *map(pa.array, sums), rest],
                 ["doc_id", "held_out", "n_bytes", "n_tokens", "known", "base", "cost", "rest"])
 
     return run
@@ -315,19 +466,14 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"), _held_out("doc_id").alias("held_out"))
-    words = texts.mapInArrow(_count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    words = saved(words, "words")
-    learnt = words.where("n > 0")
-    tokens, distinct, once, twice = learnt.agg(
-        F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
-    discount = (once + 1) / (once + 2 * twice + 2)  # what words seen once or twice say about new ones
-
+    words = texts.mapInArrow(_count, "word string, after int, n long").groupBy("word", "after").agg(F.sum("n").alias("n"))
     spelling, mixer = _spelling(words)
-    chance = _chances(spark.sparkContext.broadcast(mixer), tokens, distinct, discount)
-    costs = saved(spelling.mapInArrow(chance, "hash long, n long, chance double"), "costs")
+    tokens, distinct = spelling.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
+    chance = _chances(spark.sparkContext.broadcast(mixer))
+    costs = saved(spelling.mapInArrow(chance, "hash long, n long, uses long, chance double"), "costs")
 
     log = F.log10(F.col("n") + 0.1)
-    head = costs.orderBy(F.desc("n"), "hash").limit(HEAD_WORDS).select("hash", (F.col("n") > 0).cast("double").alias("known"), log.alias("base"), "chance")
+    head = costs.orderBy(F.desc("uses"), "hash").limit(HEAD_WORDS).select("hash", (F.col("n") > 0).cast("double").alias("known"), log.alias("base"), "chance")
     top = head.toPandas().sort_values("hash")
     held = spark.sparkContext.broadcast((top["hash"].to_numpy(), top[["known", "base", "chance"]].to_numpy()))
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -337,8 +483,6 @@ def score_texts(docs: DataFrame) -> DataFrame:
     rare = parts.select("row", F.inline("rest")).join(costs, "hash").groupBy("row").agg(
         F.sum((F.col("n") > 0).cast("double")).alias("known2"), F.sum(log).alias("base2"),
         F.sum(F.log10(F.col("own") + (1 - OWN_WORDS) * F.col("chance"))).alias("cost2"))
-    ends = costs.where(F.col("hash") == int(pd.util.hash_array(np.array([""], dtype=object), categorize=False).view(np.int64)[0]))
-    end = ends.select("n", "chance").first() or (0, 1.0)
     all_ = parts.drop("rest").join(saved(rare, "rare"), "row", "left")
 
     def total(name: str) -> Column:
@@ -346,9 +490,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     smooth = float(np.log10(tokens + 0.1 * (distinct + 1)))
     scored = all_.select(
-        "doc_id", "held_out", "n_tokens", (total("known") + int(end[0] > 0)).cast("long").alias("n_known"),
+        "doc_id", "held_out", "n_tokens", total("known").cast("long").alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (total("base") + float(np.log10(end[0] + 0.1)) - F.col("n_tokens") * smooth).alias("base_score"),
-        (total("cost") + float(np.log10(end[1]))).alias("score"), "n_bytes")
+        (total("base") - F.col("n_tokens") * smooth).alias("base_score"),
+        total("cost").alias("score"), "n_bytes")
     bits = -F.col("score") * float(np.log2(10)) / F.col("n_bytes")
     return scored.withColumn("bits_per_byte", F.when(F.col("n_bytes") > 0, bits))
