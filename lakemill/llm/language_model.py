@@ -32,7 +32,7 @@ from lakemill.llm.tables import saved
 from lakemill.llm.words import blocks, hash_words, mix, split_words
 
 #: How often the word so far has been seen: the least counts of the classes, alone and after the word before.
-SEEN, SEEN_AFTER = (1, 2, 4, 16, 256), (1, 3)
+SEEN, SEEN_AFTER = (1, 2, 4, 16, 256), (1, 2, 4, 16)
 GATES = (len(SEEN) + 1) * (len(SEEN_AFTER) + 1)
 #: Steps that a prediction's log odds are counted in, the largest log odds that these tell apart,
 #: and the steps of the refinement.
