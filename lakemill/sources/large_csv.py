@@ -33,8 +33,9 @@ BATCH_ROWS = 4096
 Quotes = dict[str, tuple[list[int], list[bool]]]
 
 _ROWS = pa.schema([
-    ("file", pa.string()), ("part", pa.int64()), ("place", pa.int64()), ("fields", pa.list_(pa.string())), ("piece", pa.string())])
-_ROWS_DDL = "file string, part bigint, place bigint, fields array<string>, piece string"
+    ("file", pa.string()), ("part", pa.int64()), ("place", pa.int64()), ("fields", pa.list_(pa.string())), ("piece", pa.string()),
+    ("records", pa.int64())])
+_ROWS_DDL = "file string, part bigint, place bigint, fields array<string>, piece string, records bigint"
 
 
 def _lines(text: str) -> list[str]:
@@ -75,7 +76,8 @@ def _open_quotes(lines: DataFrame) -> Quotes:
 
 
 def _record_reader(quotes: Quotes):
-    """The records of each part.  A record's ``piece`` is its text, where another part has the rest."""
+    """The records of each part.  A record's ``piece`` is its text, where another part has the rest.
+    After them comes a row with only ``records``: how many begin in this part."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         csv.field_size_limit(sys.maxsize)
@@ -86,19 +88,25 @@ def _record_reader(quotes: Quotes):
             """Note the record whose lines are complete, or what a part has of it."""
             nonlocal place, leading, text
             if leading or (last and text):
-                rows.append((*here, -1 if leading else place, None, "".join(text)))
+                rows.append((*here, -1 if leading else place, None, "".join(text), None))
+                place += not leading
             else:
                 for fields in csv.reader([piece for line in text for piece in _lines(line)]):
                     if fields:
-                        rows.append((*here, place, fields, None))
+                        rows.append((*here, place, fields, None, None))
                         place += 1
             leading, text = False, []
 
+        def end() -> None:
+            if text:
+                add(last=True)
+            rows.append((*here, place, None, None, place))
+
         for batch in batches:
             for file, part, line in zip(*[c.to_pylist() for c in batch.columns]):
                 if (file, part) != here:
-                    if text:
-                        add(last=True)
+                    if here:
+                        end()
                     here, place = (file, part), 0
                     parts, ends = quotes.get(file, ([], []))
                     before = bisect_left(parts, part)
@@ -114,8 +122,8 @@ def _record_reader(quotes: Quotes):
                 if len(rows) >= BATCH_ROWS:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _ROWS.types)], schema=_ROWS)
                     rows = []
-        if text:
-            add(last=True)
+        if here:
+            end()
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _ROWS.types)], schema=_ROWS)
 
@@ -153,12 +161,14 @@ def read_large_csv(spark: SparkSession, path: str, part_bytes: int = 128 << 20)
     texts = F.transform(F.sort_array(F.collect_list(F.struct("part", "place", "piece"))), lambda p: p["piece"])
     joined = owned.groupBy("file", "owner").agg(F.array_join(texts, "").alias("piece")).select("file", "owner.part", "owner.place", "piece")
     joined = joined.mapInArrow(_joined, "file string, part bigint, place bigint, fields array<string>")
-    records = rows.filter("piece IS NULL").drop("piece").unionByName(joined)
+    records = rows.filter("fields IS NOT NULL").drop("piece", "records").unionByName(joined)
 
-    # One row for each part: how many records come before it.
-    counts = rows.filter("place >= 0").groupBy("file", "part").agg(F.count(F.lit(1)).alias("n"))
+    # One row for each part: how many records come before it.  Few pages of the Parquet files hold such
+    # rows, first records or pieces, and the scan skips the others.  What is found is kept, not found again.
+    counts = rows.filter("records IS NOT NULL")
     earlier = Window.partitionBy("file").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("file", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    offsets = counts.select("file", "part", F.coalesce(F.sum("records").over(earlier), F.lit(0)).alias("before")).checkpoint()
     numbered = records.join(broadcast_if_small(offsets), ["file", "part"]).withColumn("record_no", F.col("before") + F.col("place"))
-    heads = numbered.filter("record_no = 0").select("file", F.col("fields").alias("header"), normalise_names(F.col("fields")).alias("names"))
+    heads = numbered.filter("place = 0 AND before = 0").select(
+        "file", F.col("fields").alias("header"), normalise_names(F.col("fields")).alias("names")).checkpoint()
     return numbered.join(broadcast_if_small(heads), "file").select("file", "record_no", "fields", "header", "names")

@@ -41,3 +41,10 @@ def test_cuts_change_nothing(spark, scratch, size):
             mine[-1] = (mine[-1][0], [*mine[-1][1][:-1], mine[-1][1][-1].removesuffix("\n")])
         assert mine == list(enumerate(want)), name
         assert all(r.header == want[0] and r.names == brute.names(want[0]) for r in rows if r.file.endswith(f"/{name}.csv"))
+
+
+def test_records_are_read_once_to_be_numbered(spark, scratch):
+    with open(os.path.join(scratch, "one.csv"), "w") as out:
+        out.write("a,b\n1,2\n")
+    plan = read_large_csv(spark, scratch)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 2  # whole records, and the pieces of those that were cut
