@@ -46,7 +46,7 @@ def _not_outdated(outputs: DataFrame, out: str) -> DataFrame:
 
 def convert_event_batch(events: DataFrame, objects: DataFrame, out: str, batch_id: int) -> None:
     """Convert the object versions named by one batch of events."""
-    parsed = ingest.parse_events(events)
+    parsed = ingest.parse_events(events).persist()
     bad = parsed.filter(F.col("records").isNull()).select("event_id", "received_at", "payload")
     write_batch_partition(bad, f"{out}/quarantine", batch_id)
 
@@ -54,6 +54,7 @@ def convert_event_batch(events: DataFrame, objects: DataFrame, out: str, batch_i
     versions = ingest.csv_versions(objects)
     outputs = ingest.version_outputs(ingest.event_versions(records, versions))
     outputs = _not_outdated(outputs, out).checkpoint()  # the manifest it reads is replaced below
+    parsed.unpersist()
     first, last = outputs.agg(F.min("upload_id"), F.max("upload_id")).first()
     if first is None:
         return
@@ -61,7 +62,8 @@ def convert_event_batch(events: DataFrame, objects: DataFrame, out: str, batch_i
     named = near.join(broadcast_if_small(outputs.select("upload_id", "output_key", "source_key")), "upload_id")
     converted = ingest.converted_records(ingest.parsed_versions(named, keep=["output_key", "source_key"]))
     converted = converted.select("source_key", "record_no", "record", "output_key").persist()
-    counts = converted.groupBy("output_key").agg(F.count(F.lit(1)).alias("rows"))
+    # Counted first, on their own: a job that reads the records in several places would convert them in each.
+    counts = converted.groupBy("output_key").agg(F.count(F.lit(1)).alias("rows")).checkpoint()
     manifest = outputs.join(counts, "output_key", "left").withColumn("rows", F.coalesce("rows", F.lit(0)))
     # A partition is only replaced by a row: an output that lost all its rows gets a null record.
     emptied = manifest.filter((F.col("rows") == 0) & (F.col("rows_before") > 0)).select(

@@ -170,6 +170,25 @@ def test_later_upload_stays_in_any_event_order(spark, scratch, order, newer_body
     assert [(r.upload_id, r.rows) for r in spark.read.parquet(f"{scratch}/manifest").collect()] == [(5, len(lines))]
 
 
+def test_the_events_of_a_batch_are_read_once(spark, scratch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    # Made-up events and upload for the test; one event comes twice, one is no JSON.
+    event = _event(1, "in/a.csv", "2026-08-03T07:00:00Z")
+    events = spark.createDataFrame([event, event, (2, event[1], "{")], "event_id long, received_at timestamp, payload string")
+    upload = (1, "b", "in/a.csv", event[1], 4, b"k\nv\n")
+    uploads = spark.createDataFrame([upload], "upload_id long, bucket string, object_key string, uploaded_at timestamp, size long, body binary")
+    convert_event_batch(events.mapInArrow(count, events.schema), uploads, scratch, 0)
+    assert seen.value == 3
+    assert [r.event_id for r in spark.read.parquet(f"{scratch}/quarantine").collect()] == [2]
+    assert [r.record for r in spark.read.parquet(f"{scratch}/records").collect()] == ['{"k":"v"}']
+
+
 def test_uploads_that_come_while_the_stream_runs_are_found(spark, scratch):
     schema = "upload_id long, bucket string, object_key string, uploaded_at timestamp, size long, body binary"
     time = dt.datetime(2026, 8, 3, 7, tzinfo=dt.timezone.utc)
