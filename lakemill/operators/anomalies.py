@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lakemill.functions.draws import bernoulli, uniform, uniform_int
 from lakemill.operators.joins import broadcast_if_small
 from lakemill.operators.sequence import group_medians, positions_within_groups
+from lakemill.session import shared_dir
 from lakemill.sources.tables import copies_once
 
 SCORED_COLUMNS = ["reading_id", "device_id", "event_time", "received_at", "reading", "delay_minutes", "z_score"]
@@ -144,6 +145,22 @@ def hourly_series(scored: DataFrame, z: float = 3.0, minutes: float = 5.0) -> Da
     )
 
 
+def reporting_gaps(times: DataFrame, days: DataFrame) -> DataFrame:
+    """The time from each distinct event time of a device (``silent_from``) to the next (``silent_until``).
+
+    ``times`` has the ``day`` of each event time, and ``days`` the ``first`` and ``last`` event time of each
+    device's day.  Neighbours meet in one shuffle by device and day, so a device with most of the rows is still
+    spread over many tasks.  Copies are neighbours without a gap.  Only the gaps between a device's days are
+    found per device.
+    """
+    in_day = Window.partitionBy("device_id", "day").orderBy("silent_from")
+    within = times.select("device_id", "day", F.col("event_time").alias("silent_from")).withColumn(
+        "silent_until", F.lead("silent_from").over(in_day))
+    next_day = F.lead("first").over(Window.partitionBy("device_id").orderBy("day"))
+    between = days.select("device_id", "day", F.col("last").alias("silent_from"), next_day.alias("silent_until"))
+    return within.filter(F.col("silent_until") > F.col("silent_from")).unionByName(between)
+
+
 def silences(df: DataFrame, factor: float = 10.0) -> DataFrame:
     """When each device reported nothing for more than ``factor`` times its usual (median) gap.
 
@@ -151,15 +168,15 @@ def silences(df: DataFrame, factor: float = 10.0) -> DataFrame:
     arrival matter.  The time from a device's last reading to the latest of all readings is
     judged too, with a null end.  A device needs two event times to have a usual gap.
     """
-    latest = df.agg(F.max("event_time")).first()[0]
-    times = df.filter(F.col("device_id").isNotNull()).select("device_id", "event_time").distinct()
-    placed = positions_within_groups(times, ["device_id"], ["event_time"])
-    following = placed.select("device_id", (F.col("pos") - 1).alias("pos"), F.col("event_time").alias("silent_until"))
-    gaps = placed.join(following, ["device_id", "pos"], "left").select(
-        "device_id", F.col("event_time").alias("silent_from"), "silent_until",
-        F.timestamp_diff("MICROSECOND", F.col("event_time"), F.coalesce("silent_until", F.lit(latest).cast("timestamp_ntz"))).alias("micros"),
+    shared_dir(df.sparkSession)  # checkpoint() needs the shared folder
+    times = df.filter(F.col("event_time").isNotNull()).select("device_id", "event_time", F.to_date("event_time").alias("day"))
+    days = times.groupBy("device_id", "day").agg(F.min("event_time").alias("first"), F.max("event_time").alias("last")).checkpoint()
+    latest = days.agg(F.max("last")).first()[0]
+    known = F.col("device_id").isNotNull()
+    gaps = reporting_gaps(times.filter(known), days.filter(known)).withColumn(
+        "micros", F.timestamp_diff("MICROSECOND", F.col("silent_from"), F.coalesce("silent_until", F.lit(latest).cast("timestamp_ntz")))
     ).checkpoint(eager=True)
-    usual = group_medians(gaps.filter(F.col("silent_until").isNotNull()), "device_id", "micros", "silent_from", "usual")
+    usual = group_medians(gaps.filter(F.col("silent_until").isNotNull()), "device_id", "micros", "day", "usual")
     return gaps.join(broadcast_if_small(usual), "device_id").filter(F.col("micros") > F.lit(factor) * F.col("usual")).select(
         "device_id", "silent_from", "silent_until",
         (F.col("micros") / F.lit(MICROS_PER_MINUTE)).alias("minutes"), (F.col("usual") / F.lit(MICROS_PER_MINUTE)).alias("usual_minutes"),

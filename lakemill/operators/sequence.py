device_silences: one shuffle finds the gaps between readings

Symptom: Finding the time between a device's neighbouring readings shuffled every reading four times, and a fifth time to find the median gap.
Evidence: 0.06 GB of readings caused 254 MB of shuffle writes: copies were removed, the rest was numbered in order, and the numbered rows were joined to themselves.
Fix: Readings are shuffled once by device and day, and a window takes the next event time; gaps between days come from a small table with one row for each device's day. Ties in the median are spread by day, which takes less room than the time.
Effect: at 1 GB of input CPU 1411 -> 870 s, shuffle 2.69 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.56 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 403 -> 336 MB; at 6 GB of input CPU 4553 -> 3512 s, shuffle 16.30 -> 4.42 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 3.36 GB, longest task 11 -> 18 s, peak JVM execution memory of a task 537 -> 638 MB; with hot keys, at 1 GB of input CPU 894 -> 915 s, shuffle 2.63 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.55 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 403 -> 336 MB.

@@ -73,8 +73,8 @@ def group_medians(df: DataFrame, group: str, value: str, tie: str, name: str = "
     """The exact median of ``value`` per ``group``: the mean of the two middle rows for an even count.
 
     The rows are numbered in order and only the middle ones kept, so no task holds a
-    group's values.  ``tie`` orders equal values and must differ among them; it lets a value
-    that most rows share be spread over many tasks.  Null values are left out.
+    group's values.  ``tie`` orders equal values, so that a value that most rows share is spread
+    over many tasks; where it is equal, too, any order will do.  Null values are left out.
     """
     placed = positions_within_groups(df.filter(F.col(value).isNotNull()).select(group, value, tie), [group], [value, tie], "_at")
     sizes = broadcast_if_small(placed.groupBy(F.col(group).alias("_group")).agg(F.max("_at").alias("_n")))

@@ -190,6 +190,25 @@ def test_a_device_is_silent_by_its_own_rhythm(spark):
     assert [tuple(r) for r in got] == [("fast", *at(2, 13), 11.0, 1.0), ("fast", *at(24), None, 111.0, 1.0)]
 
 
+def test_silences_may_last_over_midnight(spark):
+    # "odd" has an event time twice and one that is missing; one reading a day is a gap between days each time.
+    hours = {"odd": [0, 1, 2, None, 2, 3, 28, 29, 100], "daily": [*range(0, 240, 24), 1000], "none": [None]}
+    rows = [(i, d, h if h is None else T0 + dt.timedelta(hours=h), T0, None) for d, all_ in hours.items() for i, h in enumerate(all_)]
+    got = an.silences(spark.createDataFrame(rows, SCHEMA).repartition(5)).collect()
+    want = [("odd", 3, 28, 1), ("odd", 29, 100, 1), ("odd", 100, None, 1), ("daily", 216, 1000, 24)]
+    assert {tuple(r) for r in got} == {
+        (d, T0 + dt.timedelta(hours=a), None if b is None else T0 + dt.timedelta(hours=b), ((b or 1000) - a) * 60.0, usual * 60.0)
+        for d, a, b, usual in want}
+
+
+def test_gaps_take_one_shuffle_of_the_readings(spark):
+    days = spark.range(9).selectExpr("string(id % 2) AS device_id", "date_add(DATE'2026-08-03', int(id)) AS day")
+    days = days.withColumns({"first": F.col("day").cast("timestamp_ntz"), "last": F.col("day").cast("timestamp_ntz")})
+    times = days.select("device_id", F.col("first").alias("event_time"), "day")
+    plan = an.reporting_gaps(times, days)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 2 and "Join" not in plan  # one of the readings, one of the days
+
+
 def test_medians_of_a_group_over_many_partitions(spark):
     rows = [("hot", 5 if i % 3 else i, i) for i in range(3000)] + [("pair", 1, 0), ("pair", 2, 1), ("none", None, 0)]
     df = spark.createDataFrame(rows, "device string, gap long, at long")
